@@ -223,3 +223,12 @@ def feedback_labels(sentiment_a: DataFrame, sentiment_b: DataFrame) -> DataFrame
                          F.col("re_rating").cast("double").alias("rating_label"),
                          namespace_id(prefix, F.col("rating_id").cast("string")).alias("rating_id"), ORD)
     return union_all([one(sentiment_a, R.PRIMARY_REVIEW_PREFIX), one(sentiment_b, R.SECONDARY_REVIEW_PREFIX)])
+
+
+# DuckDB statement stating the food-type dimension, over the raw category feed.
+FOOD_TYPES_SQL = (
+    "SELECT DISTINCT coalesce(TRY_CAST(trunc(n) AS BIGINT), 0) AS food_type_id, food_type_name FROM ("
+    "SELECT DISTINCT CASE WHEN regexp_matches(regexp_replace(merchant_category_id, "
+    "'^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    "THEN TRY_CAST(regexp_replace(merchant_category_id, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') "
+    "AS DOUBLE) END AS n, merchant_category_name AS food_type_name FROM a_restaurant_categories)")

@@ -51,6 +51,8 @@ class RestaurantModel:
         self.categories = categories
         self.sentiment_a = sentiment_a
         self.sentiment_b = sentiment_b
+        self.as_of = DEFAULT_AS_OF
+        self.raw: dict[str, DataFrame] = {}
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> "RestaurantModel":
@@ -58,6 +60,7 @@ class RestaurantModel:
         model = cls(spark, clean_feeds(raw, as_of), raw["a_restaurant_categories"],
                     raw["a_sentiment"], raw["b_sentiment"])
         model.raw = raw
+        model.as_of = as_of
         return model
 
     # ---- stage one -------------------------------------------------------------------

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from feedlink.sources.tables import ORD, split_order
 
+# Quoted empty fields (`""`) are read as this marker and turned back into empty strings;
+# unquoted empty fields are nulls. Spark's reader otherwise makes both null.
+_EMPTY_MARK = "\u0000feedlink-empty\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -56,9 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, src: int = 0,
               .option("ignoreTrailingWhiteSpace", "false"))
     for key, value in _COMMON.items():
         reader = reader.option(key, value)
-    reader = reader.option("encoding", encoding)
+    reader = reader.option("encoding", encoding).option("emptyValue", _EMPTY_MARK)
     df = reader.csv(path)
-    cols = [F.col(f"`{c}`") for c in schema.fieldNames()]
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(field.name)
+        cols.append(c)
     if with_order:
         return df.select(*cols, split_order(src))
     return df.select(*cols)
