@@ -36,9 +36,21 @@ def first_order(df: DataFrame, keys: Sequence[str], order_col: str = ORD) -> Dat
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``columns`` (default: all public columns)."""
+    """Drop rows with a null (or NaN) in any of ``columns`` (default: all public columns).
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``na.drop``) so the optimiser
+    can push the null tests into the Parquet scan."""
     cols = list(columns) if columns is not None else [c for c in df.columns if not c.startswith("_")]
-    return df.na.drop(how="any", subset=cols)
+    if not cols:
+        return df
+    cond = None
+    for name in cols:
+        c = F.col(f"`{name}`")
+        test = c.isNotNull()
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            test = test & ~F.isnan(c)
+        cond = test if cond is None else (cond & test)
+    return df.where(cond)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
