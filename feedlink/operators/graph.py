@@ -4,8 +4,8 @@ Records and key values form a bipartite graph (one edge per record-key occurrenc
 a key shared by a third of all records costs that many edges, not the square of it.
 Labels (the smallest record id of a component) propagate by alternating min-aggregates:
 key label = min over its records, record label = min over its keys. Each round is two
-partially-aggregated group-bys and joins; the label table is checkpointed every round
-to cut lineage, and rounds continue until no label changes.
+partially-aggregated group-bys and joins; the label table is written to the shared
+checkpoint folder every round to cut lineage, and rounds continue until no label changes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlink.session import checkpoint_root
+from feedlink.session import materialize
 
 
 def connected_components(edges: DataFrame, node_col: str = "node", key_col: str = "key",
@@ -26,18 +26,16 @@ def connected_components(edges: DataFrame, node_col: str = "node", key_col: str
     component. Raises if it has not converged after ``max_rounds`` rounds (a safety net
     against a bug, far above the graph diameter of real data).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.select(F.col(node_col).alias("n"), F.col(key_col).alias("k")).where(F.col("n").isNotNull())
-    linked = e.where(F.col("k").isNotNull()).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("c", F.col("n")).checkpoint(eager=True)
+    linked = materialize(e.where(F.col("k").isNotNull()).distinct(), "components-edges")
+    labels = materialize(e.select("n").distinct().withColumn("c", F.col("n")), "components-labels")
     for _ in range(max_rounds):
         key_labels = linked.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
         pulled = linked.join(key_labels, "k").groupBy("n").agg(F.min("kc").alias("nc"))
         updated = (labels.join(pulled, "n", "left")
                    .select("n", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c"),
                            (F.col("nc") < F.col("c")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated, "components-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("n", "c")
         if changed == 0:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlink.session import checkpoint_root
+from feedlink.session import materialize
 
 
 def number_values(values: DataFrame, order: Sequence[Column], id_col: str, start: int = 1) -> DataFrame:
@@ -35,18 +35,17 @@ def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int
     range-partitioned and sorted by ``order``; each row's position inside its partition
     comes from ``monotonically_increasing_id`` (partition index in the upper bits); the
     per-partition counts (one small row per partition) give running offsets, joined
-    back by broadcast. The ranged table is checkpointed to the shared checkpoint folder
+    back by broadcast. The ranged table is written once to the shared checkpoint folder
     first, so counts and positions come from one materialisation and survive lost
     executors.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "sequential-ids")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

@@ -35,6 +35,18 @@ def first_order(df: DataFrame, keys: Sequence[str], order_col: str = ORD) -> Dat
     return df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
 
 
+def drop_incomplete_condition(df: DataFrame, columns: Sequence[str]) -> Column:
+    """True where none of ``columns`` is null (or NaN for floating columns)."""
+    cond = F.lit(True)
+    for name in columns:
+        c = F.col(f"`{name}`")
+        test = c.isNotNull()
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            test = test & ~F.isnan(c)
+        cond = test if name == columns[0] else (cond & test)
+    return cond
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null (or NaN) in any of ``columns`` (default: all public columns).
 
@@ -43,14 +55,7 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     cols = list(columns) if columns is not None else [c for c in df.columns if not c.startswith("_")]
     if not cols:
         return df
-    cond = None
-    for name in cols:
-        c = F.col(f"`{name}`")
-        test = c.isNotNull()
-        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-            test = test & ~F.isnan(c)
-        cond = test if cond is None else (cond & test)
-    return df.where(cond)
+    return df.where(drop_incomplete_condition(df, cols))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

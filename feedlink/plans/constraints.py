@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlink.operators.integrity import reference_status
-from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_referenced, keep_first,
-                                           keep_referenced, union_all)
+from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_incomplete_condition,
+                                           drop_referenced, keep_first, keep_referenced, union_all)
 from feedlink.plans import rules as R
 
 
@@ -62,26 +62,27 @@ def final_users(users: DataFrame) -> DataFrame:
 
 def cleaning_report(stage_one: dict[str, DataFrame], food_types_named: DataFrame) -> DataFrame:
     """Per keyed table: original_rows, null_dropped, duplicate_dropped, final_rows,
-    repeated_keys. Each table is one count and one keyed aggregate; the parts are
-    combined by union and a per-table aggregate (no cross join)."""
+    repeated_keys.
+
+    One keyed aggregate per table: rows are grouped by key with a completeness flag
+    (partial aggregation first), and a second, small aggregate over the keys gives all
+    five numbers."""
     parts = []
     for table, key in R.PRIMARY_KEYS.items():
         if table == "Food_type":
-            before = food_types_named
-            complete = food_types_named
+            df, complete = food_types_named, F.lit(True)
         else:
-            before = stage_one[table]
-            complete = drop_incomplete(before)
-        totals = before.agg(F.count(F.lit(1)).cast("long").alias("original_rows"))
-        per_key = complete.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        keyed = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_complete"),
-                            F.count(F.lit(1)).cast("long").alias("final_rows"),
-                            count_rows_if(F.col("_n") > 1).alias("repeated_keys"))
-        parts.append(totals.select(F.lit(table).alias("table_name"), "original_rows"))
-        parts.append(keyed.select(F.lit(table).alias("table_name"), "_complete", "final_rows", "repeated_keys"))
-    merged = union_all(parts).groupBy("table_name").agg(
-        F.max("original_rows").alias("original_rows"), F.max("_complete").alias("_complete"),
-        F.max("final_rows").alias("final_rows"), F.max("repeated_keys").alias("repeated_keys"))
+            df = stage_one[table]
+            cols = [c for c in df.columns if not c.startswith("_")]
+            complete = drop_incomplete_condition(df, cols)
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_all"), count_rows_if(complete).alias("_complete"))
+        parts.append(per_key.agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("_all"), F.lit(0)).cast("long").alias("original_rows"),
+            F.coalesce(F.sum("_complete"), F.lit(0)).cast("long").alias("_complete"),
+            count_rows_if(F.col("_complete") > 0).alias("final_rows"),
+            count_rows_if(F.col("_complete") > 1).alias("repeated_keys")))
+    merged = union_all(parts)
     return merged.select(
         "table_name", "original_rows",
         (F.col("original_rows") - F.col("_complete")).alias("null_dropped"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedlink.operators.relational import count_rows_if
 from feedlink.plans import rules as R
 from feedlink.plans.model import RestaurantModel
-from feedlink.session import checkpoint_root, scratch_dir
+from feedlink.session import materialize, scratch_dir
 
 HASH_FEATURES = 1 << 14
 
@@ -66,8 +66,7 @@ def labelled_examples(m: RestaurantModel, require: str) -> DataFrame:
     examples = m.final_reviews.select("rating_id", "feedback", "rating").join(single, "rating_id")
     # Training makes many passes (IDF fits, optimiser iterations): materialise the
     # examples once in the shared checkpoint folder instead of re-deriving them per pass.
-    checkpoint_root(examples.sparkSession)
-    return examples.checkpoint(eager=True)
+    return materialize(examples, "labelled-examples")
 
 
 def train_label_classifier(train: DataFrame) -> PipelineModel:

@@ -73,3 +73,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan a single time (an
+    eager ``checkpoint`` computes it for its count and again for the write) and leaves
+    a table that survives lost executors.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
