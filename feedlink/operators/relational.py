@@ -30,11 +30,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ORD) -> Data
     return out.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in [order_col] + rest])
 
 
-def first_order(df: DataFrame, keys: Sequence[str], order_col: str = ORD) -> DataFrame:
-    """Distinct key tuples with the order value of their first occurrence."""
-    return df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-
-
 def drop_incomplete_condition(df: DataFrame, columns: Sequence[str]) -> Column:
     """True where none of ``columns`` is null (or NaN for floating columns)."""
     cond = F.lit(True)
@@ -110,6 +105,3 @@ def rank_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "ra
 def count_rows_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
 
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

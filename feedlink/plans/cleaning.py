@@ -28,9 +28,6 @@ SECONDARY_RESTAURANT_COLUMNS = [
 REVIEW_COLUMNS = [
     "rating_id", "restaurant_id", "user_id", "user_name", "platform_id", "rating",
     "review_text", "review_time", "review_date"]
-PRIMARY_DISH_COLUMNS = ["dish_id", "item_name", "restaurant_id", "category_id", "category_name", "price"]
-SECONDARY_DISH_COLUMNS = ["restaurant_id", "category_id", "category_name", "dish_id", "item_name",
-                          "price", "platform_id"]
 
 
 def city_of_district(district: Column) -> Column:

@@ -27,7 +27,6 @@ RESTAURANT_COLUMNS = ["restaurant_id", "restaurant_name", "latitude", "longitude
                       "restaurant_rating", "review_count", "city_id", "district_id", "food_type_id"]
 DISH_COLUMNS = ["dish_id", "item_name", "restaurant_id", "category_id", "category_name", "price"]
 REVIEW_COLUMNS = ["rating_id", "restaurant_id", "user_id", "rating", "feedback", "review_time"]
-LABEL_COLUMNS = ["feedback_label_id", "label", "rating_label", "rating_id"]
 
 
 def scoped_primary(clean_a: DataFrame) -> DataFrame:

@@ -44,15 +44,6 @@ def build_session(app_name: str = "feedlink", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings of an already running session stay as they are
-            pass
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; one is made only if none is set."""
     sc = spark.sparkContext
