@@ -53,6 +53,16 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(drop_incomplete_condition(df, cols))
 
 
+def conform_columns(df: DataFrame, keep: Sequence[str], rename: dict[str, str] | None = None,
+                    constants: dict[str, object] | None = None) -> DataFrame:
+    """Select ``keep`` in that order (plus helper columns), rename some and add constants."""
+    rename = rename or {}
+    cols = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in keep]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    cols += [F.col(f"`{c}`") for c in df.columns if c.startswith("_")]
+    return df.select(*cols)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL by column name; columns missing on one side are null."""
     out = frames[0]

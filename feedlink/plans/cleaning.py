@@ -15,7 +15,7 @@ from feedlink.functions.dates import (DEFAULT_AS_OF, primary_review_time, review
                                       secondary_review_time)
 from feedlink.functions.values import map_lookup, namespace_id, strip_ws, to_count, to_number
 from feedlink.operators.keys import ids_by_first_seen, number_values
-from feedlink.operators.relational import drop_incomplete
+from feedlink.operators.relational import conform_columns, drop_incomplete
 from feedlink.plans import rules as R
 from feedlink.sources.tables import ORD, RAW_SCHEMAS
 
@@ -171,15 +171,11 @@ def clean_primary_dishes(raw: DataFrame) -> DataFrame:
 
 def clean_secondary_dishes(raw: DataFrame) -> DataFrame:
     """Platform B menu items in platform A's layout, tagged with platform code `1`."""
-    return raw.select(
-        "restaurant_id",
-        F.col("dish_type_id").alias("category_id"),
-        F.col("dish_type_name").alias("category_name"),
-        "dish_id",
-        F.col("dish_name").alias("item_name"),
-        to_number("price").alias("price"),
-        F.lit("1").alias("platform_id"),
-        ORD)
+    renamed = conform_columns(
+        raw, ["restaurant_id", "dish_type_id", "dish_type_name", "dish_id", "dish_name", "price"],
+        rename={"dish_type_id": "category_id", "dish_type_name": "category_name", "dish_name": "item_name"},
+        constants={"platform_id": "1"})
+    return renamed.withColumn("price", to_number("price"))
 
 
 # DuckDB statements stating what the dish cleaners return, over the raw feeds registered

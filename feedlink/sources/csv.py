@@ -109,3 +109,24 @@ def read_csv_fallback(spark: SparkSession, path: str, schema: T.StructType,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_catalog(spark: SparkSession, folder: str, schemas: dict[str, T.StructType],
+                 exclude: tuple[str, ...] = ()) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Read ``<folder>/<name>`` for every declared table as ordered CSV.
+
+    Returns the tables that could be read and, separately, the names that could not
+    with the reason, so one missing or unreadable table does not stop the others.
+    """
+    tables: dict[str, DataFrame] = {}
+    failures: dict[str, str] = {}
+    for name, schema in schemas.items():
+        if name in exclude:
+            continue
+        try:
+            df = read_csv(spark, f"{folder.rstrip('/')}/{name}", schema)
+            df.schema  # resolves the path now, so a missing table fails here
+            tables[name] = df
+        except Exception as err:  # reported to the caller, who decides what to do
+            failures[name] = str(err).splitlines()[0]
+    return tables, failures

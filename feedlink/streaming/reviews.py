@@ -7,8 +7,8 @@ written in overwrite mode: when a batch is replayed after a failure it replaces
 earlier partial output, so no row is written twice.
 
 - Review ingest: clean, prefix and remap (static duplicate mapping), drop incomplete
-  rows, keep the first arrival per review id (earliest in the batch by table order, and
-  absent from what earlier batches wrote).
+  rows, keep the first arrival per review id with keyed state (earliest in its batch by
+  table order; ids seen in earlier batches are ignored).
 - Distinct review counts: a streaming ``dropDuplicates`` on (restaurant, review) pairs
   (state store), then per-batch count increments; the running count is their sum.
 - Label routing: each label batch is split into accepted and pending by whether its
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from feedlink.functions.dates import DEFAULT_AS_OF
-from feedlink.operators.relational import drop_incomplete, keep_first, keep_referenced, remap_key
+from feedlink.operators.relational import drop_incomplete, keep_referenced, remap_key
 from feedlink.plans import cleaning as C
 from feedlink.plans import integration as I
 from feedlink.plans.model import RestaurantModel
 from feedlink.session import materialize, scratch_dir
-from feedlink.sources.tables import FEED_RANK, RAW_SCHEMAS, parquet_order
+from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, parquet_order
 
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}
 LABEL_SOURCES = {"A": "a_sentiment", "B": "b_sentiment"}
@@ -97,11 +97,34 @@ def _batch_dir(base: str, source: str, batch_id: int) -> str:
     return f"{base}/source={source}/batch={batch_id}"
 
 
-def _earlier(spark: SparkSession, base: str, source: str, batch_id: int) -> DataFrame | None:
-    df = _read_or_none(spark, base)
-    if df is None:
-        return None
-    return df.where(~((F.col("source") == source) & (F.col("batch") == batch_id)))
+REVIEW_SCHEMA = ("rating_id string, restaurant_id string, user_id string, rating double, feedback string, "
+                 "review_time string")
+_ORDER_FIELDS = ["_src", "_file", "_block", "_pos"]
+
+
+def _first_arrival(key, frames, state):
+    """Keyed state per review id: emit the earliest row of the first batch that holds
+    the id, then remember the id so later copies (exact or edited) are ignored."""
+    import pandas as pd
+    if state.exists:
+        return
+    rows = pd.concat(list(frames), ignore_index=True)
+    state.update((True,))
+    first = rows.sort_values(_ORDER_FIELDS, kind="stable").head(1)
+    yield first[I.REVIEW_COLUMNS]
+
+
+def first_arrivals(reviews: DataFrame) -> DataFrame:
+    """Streaming keep-first per review id with the state store (one small state per id).
+
+    Within a micro-batch the earliest row in table order wins; across batches the
+    earlier batch wins. State is checkpointed with the query, so a restart neither
+    forgets ids nor emits one twice."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    flat = reviews.select(*I.REVIEW_COLUMNS, *[F.col(f"{ORD}.{f[1:]}").alias(f) for f in _ORDER_FIELDS])
+    return flat.groupBy("rating_id").applyInPandasWithState(
+        _first_arrival, outputStructType=REVIEW_SCHEMA, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
 def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping: DataFrame,
@@ -109,18 +132,15 @@ def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping:
                    as_of: str = DEFAULT_AS_OF) -> None:
     """Run the review stream of one platform until its available input is consumed."""
     feed = SOURCES[source]
+    raw = read_stream(spark, source_path, feed, files_per_batch)
+    firsts = first_arrivals(drop_incomplete(prepared_reviews(raw, source, mapping, as_of)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = keep_first(drop_incomplete(prepared_reviews(batch, source, mapping, as_of)), ["rating_id"])
-        seen = _earlier(spark, folders.review, source, batch_id)
-        if seen is not None:
-            rows = rows.join(seen.select("rating_id"), "rating_id", "left_anti")
         out = _batch_dir(folders.review, source, batch_id)
-        rows.select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
+        batch.select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
         _promote_pending(spark, folders, spark.read.parquet(out).select("rating_id"), source, batch_id)
 
-    query = (read_stream(spark, source_path, feed, files_per_batch).writeStream
-             .foreachBatch(write_batch)
+    query = (firsts.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", folders.checkpoint(f"review_{source}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -51,3 +51,14 @@ def test_latin1_file_falls_back_whole(spark):
     df = read_csv_fallback(spark, f"{folder}/in", RAW_SCHEMAS["a_restaurant_categories"])
     got = {r["restaurant_id"]: (r["merchant_category_name"], r["source_encoding"]) for r in df.collect()}
     assert got == {"1": ("Cơm", "UTF-8"), "2": ("Café", "ISO-8859-1"), "4": ("Plain", "ISO-8859-1")}
+
+
+def test_catalog_scan_reports_missing_tables(spark):
+    from feedlink.sources.csv import read_catalog
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    write_csv(df, f"{folder}/present")
+    schemas = {"present": df.schema, "absent": df.schema}
+    tables, failures = read_catalog(spark, folder, schemas)
+    assert list(tables) == ["present"] and list(failures) == ["absent"]
+    assert [tuple(r) for r in public(tables["present"]).collect()] == [(1, "a")]

@@ -165,3 +165,25 @@ def test_entity_clusters_cover_every_id(spark, small):
 def catalog_clusters(spark, root):
     from feedlink.plans.clusters import restaurant_entity_clusters
     return restaurant_entity_clusters(spark, root)
+
+
+def test_review_stream_survives_restart(spark, odd, tmp_path):
+    """Part of the feed arrives, the query stops, the rest arrives, the query restarts from
+    its checkpoint: the result equals the batch Review table, with no id twice."""
+    m = RestaurantModel.from_feeds(spark, odd)
+    mapping = m.mapping.checkpoint(eager=True)
+    folders = S.StreamFolders(str(tmp_path / "restart"))
+    for source, feed in S.SOURCES.items():
+        raw = spark.read.parquet(f"{odd}/{feed}.parquet").withColumn("_i", F.monotonically_increasing_id())
+        path = str(tmp_path / f"in_{feed}")
+        first_half = raw.where(F.col("_i") % 2 == 0).drop("_i").coalesce(1)
+        second_half = raw.where(F.col("_i") % 2 == 1).drop("_i").coalesce(1)
+        first_half.write.parquet(f"{path}/part=0")
+        S.ingest_reviews(spark, path + "/*", source, mapping, folders, files_per_batch=1)
+        second_half.write.parquet(f"{path}/part=1")
+        S.ingest_reviews(spark, path + "/*", source, mapping, folders, files_per_batch=1)
+        S.ingest_reviews(spark, path + "/*", source, mapping, folders, files_per_batch=1)
+    streamed = S.review_table(spark, folders)
+    assert streamed.groupBy("rating_id").count().where("count > 1").count() == 0
+    want = public(m.final_reviews).select("rating_id")
+    assert _multiset(streamed.select("rating_id").collect()) == _multiset(want.collect())
