@@ -7,8 +7,8 @@ written in overwrite mode: when a batch is replayed after a failure it replaces
 earlier partial output, so no row is written twice.
 
 - Review ingest: clean, prefix and remap (static duplicate mapping), drop incomplete
-  rows, keep the first arrival per review id with keyed state (earliest in its batch by
-  table order; ids seen in earlier batches are ignored).
+  rows, keep the first arrival per review id on the state store (earliest in its batch
+  by table order; ids seen in earlier batches are ignored).
 - Distinct review counts: a streaming ``dropDuplicates`` on (restaurant, review) pairs
   (state store), then per-batch count increments; the running count is their sum.
 - Label routing: each label batch is split into accepted and pending by whether its
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -97,34 +97,26 @@ def _batch_dir(base: str, source: str, batch_id: int) -> str:
     return f"{base}/source={source}/batch={batch_id}"
 
 
-REVIEW_SCHEMA = ("rating_id string, restaurant_id string, user_id string, rating double, feedback string, "
-                 "review_time string")
-_ORDER_FIELDS = ["_src", "_file", "_block", "_pos"]
-
-
-def _first_arrival(key, frames, state):
-    """Keyed state per review id: emit the earliest row of the first batch that holds
-    the id, then remember the id so later copies (exact or edited) are ignored."""
-    import pandas as pd
-    if state.exists:
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    state.update((True,))
-    first = rows.sort_values(_ORDER_FIELDS, kind="stable").head(1)
-    yield first[I.REVIEW_COLUMNS]
+def _order_key(order: Column) -> Column:
+    """``_ord`` as one string that sorts the same way (fixed-width numbers)."""
+    return F.concat(F.lpad(order["src"].cast("string"), 3, "0"), F.lit("\u0001"), order["file"], F.lit("\u0001"),
+                    F.lpad(order["block"].cast("string"), 20, "0"), F.lpad(order["pos"].cast("string"), 20, "0"))
 
 
 def first_arrivals(reviews: DataFrame) -> DataFrame:
-    """Streaming keep-first per review id with the state store (one small state per id).
+    """Streaming keep-first per review id on the state store (JVM, no Python).
 
-    Within a micro-batch the earliest row in table order wins; across batches the
-    earlier batch wins. State is checkpointed with the query, so a restart neither
-    forgets ids nor emits one twice."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    flat = reviews.select(*I.REVIEW_COLUMNS, *[F.col(f"{ORD}.{f[1:]}").alias(f) for f in _ORDER_FIELDS])
-    return flat.groupBy("rating_id").applyInPandasWithState(
-        _first_arrival, outputStructType=REVIEW_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    ``current_timestamp()`` is the micro-batch's time in a stream (restored on replay).
+    Per id the state keeps ``min(struct(batch time, table order, row))`` — the earliest
+    row of the earliest batch — and the latest batch time that touched the id. The
+    update-mode output holds every id touched by the batch; an id is new exactly when
+    its first batch time equals its latest, and only those rows are passed on, so each
+    review is written once and later copies (exact or edited) are ignored."""
+    stamped = reviews.withColumn("_at", F.current_timestamp()).withColumn("_key", _order_key(F.col(ORD)))
+    first = F.min(F.struct("_at", "_key", *[c for c in I.REVIEW_COLUMNS if c != "rating_id"])).alias("_first")
+    agg = stamped.groupBy("rating_id").agg(first, F.max("_at").alias("_last"))
+    return agg.select("rating_id", *[F.col(f"_first.{c}").alias(c) for c in I.REVIEW_COLUMNS if c != "rating_id"],
+                      (F.col("_first._at") == F.col("_last")).alias("_new"))
 
 
 def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping: DataFrame,
@@ -137,10 +129,10 @@ def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = _batch_dir(folders.review, source, batch_id)
-        batch.select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
+        batch.where("_new").select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
         _promote_pending(spark, folders, spark.read.parquet(out).select("rating_id"), source, batch_id)
 
-    query = (firsts.writeStream.foreachBatch(write_batch)
+    query = (firsts.writeStream.foreachBatch(write_batch).outputMode("update")
              .option("checkpointLocation", folders.checkpoint(f"review_{source}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
