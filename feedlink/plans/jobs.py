@@ -23,7 +23,7 @@ from feedlink.plans.rules import PRIMARY_KEYS
 from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, read_raw_feeds
 from feedlink.session import scratch_dir
 from feedlink.sources.csv import read_csv, write_csv
-from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, RAW_SCHEMAS, read_feed
+from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, ORD, RAW_SCHEMAS, read_feed
 
 S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
 
@@ -109,29 +109,42 @@ def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str
 
 
 # ---- stage one ------------------------------------------------------------------------
-def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str) -> DataFrame:
+def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
+                      table_dirs: dict[str, str] | None = None) -> DataFrame:
     """Stage one: link duplicates once, build and write the eleven tables; return counts.
 
     The mapping is written first and read back, so dishes, reviews and Temp reuse one
-    materialised linkage instead of recomputing it."""
+    materialised linkage instead of recomputing it. The nine keyed tables are written in
+    table order (stage two keeps the first row per key); the side outputs are not.
+    ``table_dirs`` sends chosen tables to another folder (the final one) instead of
+    ``out_dir``, so no table is copied later."""
+    dirs = table_dirs or {}
+
+    def where(name: str) -> str:
+        return f"{dirs.get(name, out_dir)}/{name}"
+
     model = RestaurantModel(spark, read_cleaned(spark, cleaned_dir), categories)
-    mapping_path = f"{out_dir}/duplicate_restaurant_mapping"
-    write_csv(model.mapping, mapping_path)
-    model.mapping = read_csv(spark, mapping_path, TABLE_SCHEMAS["duplicate_restaurant_mapping"])
+    write_csv(model.mapping, where("duplicate_restaurant_mapping"), order_col=None)
+    model.mapping = read_csv(spark, where("duplicate_restaurant_mapping"), TABLE_SCHEMAS["duplicate_restaurant_mapping"])
     for name, df in model.stage_one().items():
-        if name != "duplicate_restaurant_mapping":
-            write_csv(df, f"{out_dir}/{name}")
+        if name == "duplicate_restaurant_mapping":
+            continue
+        write_csv(df, where(name), order_col=ORD if name in KEYED_TABLES else None)
     write_csv(K.remap_report(model.dishes_before_remap, model.reviews_before_remap, model.mapping),
-              f"{out_dir}/_reports/remap_report")
+              f"{out_dir}/_reports/remap_report", order_col=None)
     names = KEYED_TABLES + SIDE_OUTPUTS
-    return _written_counts(spark, {n: (f"{out_dir}/{n}", TABLE_SCHEMAS[n]) for n in names})
+    return _written_counts(spark, {n: (where(n), TABLE_SCHEMAS[n]) for n in names})
 
 
 # ---- stage two ------------------------------------------------------------------------
-def enforce_constraints(spark: SparkSession, stage_one_dir: str, out_dir: str) -> DataFrame:
+def enforce_constraints(spark: SparkSession, stage_one_dir: str, out_dir: str,
+                        table_dirs: dict[str, str] | None = None) -> DataFrame:
     """Stage two: unknown food type, null drop, keep-first per key, food-type repair.
 
-    Rewrites the nine keyed tables and writes the cleaning report, which it returns."""
+    Rewrites the nine keyed tables (to ``out_dir``, or the folder ``table_dirs`` names for
+    a table) and writes the cleaning report, which it returns. Later stages only test
+    membership in these tables, so they are written without a global sort."""
+    dirs = table_dirs or {}
     tables = read_tables(spark, stage_one_dir, KEYED_TABLES)
     named = K.name_unknown_food_type(tables["Food_type"])
     food_types = K.final_food_types(tables["Food_type"])
@@ -143,7 +156,7 @@ def enforce_constraints(spark: SparkSession, stage_one_dir: str, out_dir: str) -
         out[name] = K.complete_unique(tables[name], key)
     out["Restaurant"] = K.repair_food_types(out["Restaurant"], food_types)
     for name, df in out.items():
-        write_csv(df, f"{out_dir}/{name}")
+        write_csv(df, f"{dirs.get(name, out_dir)}/{name}", order_col=None)
     report = K.cleaning_report(tables, named)
     write_csv(report, f"{out_dir}/_reports/cleaning_report", order_col=None)
     return read_csv(spark, f"{out_dir}/_reports/cleaning_report", report.schema, with_order=False)
@@ -164,22 +177,23 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
 
     def stage1():
         categories = read_feed(spark, raw_root, "a_restaurant_categories")
-        integrate_sources(spark, cleaned_dir, categories, s1)
-        for name in ["City", "Platform"] + SIDE_OUTPUTS:
-            write_csv(read_tables(spark, s1, [name])[name], f"{final}/{name}")
+        to_final = {name: final for name in ["City", "Platform"] + SIDE_OUTPUTS}
+        integrate_sources(spark, cleaned_dir, categories, s1, to_final)
+        # City and Platform are final already; stage two also reads them from stage1.
+        for name in ["City", "Platform"]:
+            write_csv(read_tables(spark, final, [name])[name], f"{s1}/{name}", order_col=None)
         write_csv(read_csv(spark, f"{s1}/_reports/remap_report", _remap_schema(), with_order=False),
                   f"{reports}/remap_report", order_col=None)
 
     def stage2():
-        report = enforce_constraints(spark, s1, s2)
+        to_final = {name: final for name in ["District", "Food_type", "Restaurant", "Review", "User", "Temp"]}
+        report = enforce_constraints(spark, s1, s2, to_final)
         write_csv(report, f"{reports}/cleaning_report", order_col=None)
-        for name in ["District", "Food_type", "Restaurant", "Review", "User", "Temp"]:
-            write_csv(read_tables(spark, s2, [name])[name], f"{final}/{name}")
 
     def stage3():
-        tables = read_tables(spark, s2, ["Dish", "Review"])
-        mapping = read_tables(spark, final, ["duplicate_restaurant_mapping"])["duplicate_restaurant_mapping"]
-        write_csv(K.residual_mapped_keys(tables["Dish"], tables["Review"], mapping),
+        dish = read_tables(spark, s2, ["Dish"])["Dish"]
+        t = read_tables(spark, final, ["Review", "duplicate_restaurant_mapping"])
+        write_csv(K.residual_mapped_keys(dish, t["Review"], t["duplicate_restaurant_mapping"]),
                   f"{reports}/residual_mapped_keys", order_col=None)
 
     def stage4():
@@ -187,13 +201,13 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         changed = dish.agg(count_rows_if(ends_with_float_suffix("dish_id")).alias("dish_ids_changed"),
                            count_rows_if(ends_with_float_suffix("category_id")).alias("category_ids_changed"))
         write_csv(changed, f"{reports}/dish_id_fixes", order_col=None)
-        write_csv(fix_dish_ids(dish), f"{s4}/Dish")
+        write_csv(fix_dish_ids(dish), f"{s4}/Dish", order_col=None)
 
     def stage5():
         dish = read_tables(spark, s4, ["Dish"])["Dish"]
         restaurants = read_tables(spark, final, ["Restaurant"])["Restaurant"]
-        write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish")
-        write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes")
+        write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish", order_col=None)
+        write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes", order_col=None)
 
     def stage6():
         t = read_tables(spark, final, ["User", "Review"])
@@ -209,8 +223,8 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         labels = feedback_labels(read_feed(spark, raw_root, "a_sentiment"), read_feed(spark, raw_root, "b_sentiment"))
         reviews = read_tables(spark, final, ["Review"])["Review"]
         accepted, rejected = K.split_labels(labels, reviews)
-        write_csv(accepted, f"{final}/Feedback_label")
-        write_csv(rejected, f"{final}/rejected_feedback_label")
+        write_csv(accepted, f"{final}/Feedback_label", order_col=None)
+        write_csv(rejected, f"{final}/rejected_feedback_label", order_col=None)
 
     stages: list[Callable[[], None]] = [stage1, stage2, stage3, stage4, stage5, stage6, stage7]
     for number, stage in enumerate(stages, start=1):
@@ -275,7 +289,7 @@ def csv_export_roundtrip(spark: SparkSession, feed: DataFrame, schema: T.StructT
     """Write a feed as headed UTF-8 CSV and read it back with its declared schema.
 
     Empty strings are written like nulls, so they come back null."""
-    write_csv(feed, path, keep_empty_strings=False)
+    write_csv(feed, path, keep_empty_strings=False, order_col=None)
     return read_csv(spark, path, schema, with_order=False)
 
 

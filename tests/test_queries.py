@@ -187,3 +187,19 @@ def test_review_stream_survives_restart(spark, odd, tmp_path):
     assert streamed.groupBy("rating_id").count().where("count > 1").count() == 0
     want = public(m.final_reviews).select("rating_id")
     assert _multiset(streamed.select("rating_id").collect()) == _multiset(want.collect())
+
+
+def test_staged_run_writes_the_final_tables(spark, small, tmp_path):
+    """Every table written by the seven-stage CSV run equals the in-memory query result."""
+    from feedlink.plans import jobs
+    cleaned, out = str(tmp_path / "cleaned"), str(tmp_path / "run")
+    jobs.clean_source_feeds(spark, small, cleaned)
+    counts = {r["table_name"]: r["row_count"] for r in jobs.run_integration(spark, cleaned, small, out).collect()}
+    m = RestaurantModel.from_feeds(spark, small)
+    expected = m.final_tables()
+    assert set(counts) == set(expected)
+    written = jobs.read_tables(spark, f"{out}/final", list(expected))
+    for name, df in expected.items():
+        got = _multiset(public(written[name]).collect())
+        assert got == _multiset(public(df).collect()), name
+        assert counts[name] == len(got)
