@@ -44,9 +44,25 @@ def _epoch_seconds(as_of: str) -> int:
     return int(dt.timestamp())
 
 
+# Cheap shape tests, one per layout above: a loose superset of the text each layout can
+# parse. A layout is tried only on text of its shape, so most rows skip the failing
+# parses (which throw inside the date parser) without changing any result.
+_TIME = r"( [0-9]+:[0-9]+(:[0-9]+)?)?"
+DATE_SHAPES = [
+    rf"^[0-9]+-[0-9]+-[0-9]+{_TIME}$",
+    rf"^[0-9]+/[0-9]+/[0-9]+{_TIME}$",
+    rf"^[0-9]+/[0-9]+/[0-9]+{_TIME}$",
+    rf"^[0-9]+/[0-9]+/[0-9]+{_TIME}$",
+    rf"^[0-9]+-[0-9]+-[0-9]+{_TIME}$",
+    rf"^[0-9]+-[0-9]+-[0-9]+{_TIME}$",
+    r"^[0-9]+-[0-9]+-[0-9]+T[0-9]+:[0-9]+(:[0-9]+)?$",
+]
+
+
 def parse_mixed_date(c: Column) -> Column:
     """Timestamp from the first layout of ``DATE_FORMATS`` that parses; else null."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(fmt)))
+                        for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)])
 
 
 def format_mixed_date(c: Column) -> Column:
