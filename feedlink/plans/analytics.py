@@ -87,6 +87,21 @@ def top_food_types(m: RestaurantModel) -> DataFrame:
     return rank_top(kept, [F.col("restaurant_count").desc(), F.col("food_type_name").asc()], TOP_K)
 
 
+def dish_price_by_category(m: RestaurantModel) -> DataFrame:
+    """Menu prices per dish category of the final Dish table: dishes, restaurants, and
+    the minimum, median (linear interpolation) and maximum of non-null prices.
+
+    Prices keep one counter per distinct value inside the exact percentile, which merges
+    partially, so a category holding most dishes does not gather them in one task."""
+    dishes = m.final_dishes.where(F.col("category_name").isNotNull())
+    return (dishes.groupBy("category_name")
+            .agg(F.count(F.lit(1)).cast("long").alias("dishes"),
+                 F.count_distinct("restaurant_id").cast("long").alias("restaurants"),
+                 F.min("price").alias("min_price"),
+                 F.percentile("price", 0.5).alias("median_price"),
+                 F.max("price").alias("max_price")))
+
+
 def _labelled_reviews(m: RestaurantModel) -> DataFrame:
     labels = m.accepted_labels.select("rating_id", "label", "rating_label")
     return m.final_reviews.select("rating_id", "rating").join(labels, "rating_id")

@@ -222,4 +222,5 @@ secondary_district_dictionary = _analytic(Q.secondary_district_dictionary)
 primary_district_dictionary = _analytic(Q.primary_district_dictionary)
 approx_distinct_reviewers_by_restaurant = _analytic(Q.approx_distinct_reviewers_by_restaurant)
 approx_rating_quantiles_by_food_type = _analytic(Q.approx_rating_quantiles_by_food_type)
+dish_price_by_category = _analytic(Q.dish_price_by_category)
 

@@ -203,3 +203,18 @@ def test_staged_run_writes_the_final_tables(spark, small, tmp_path):
         got = _multiset(public(written[name]).collect())
         assert got == _multiset(public(df).collect()), name
         assert counts[name] == len(got)
+
+
+def test_dish_price_by_category_against_pandas(spark, odd):
+    import numpy as np
+    m = RestaurantModel.from_feeds(spark, odd)
+    dishes = public(m.final_dishes).toPandas()
+    dishes = dishes[dishes["category_name"].notna()]
+    got = {r["category_name"]: r for r in catalog.dish_price_by_category(spark, odd).collect()}
+    assert set(got) == set(dishes["category_name"])
+    for name, group in dishes.groupby("category_name"):
+        r = got[name]
+        prices = group["price"].dropna().to_numpy()
+        assert r["dishes"] == len(group) and r["restaurants"] == group["restaurant_id"].nunique()
+        assert np.isclose(r["median_price"], np.percentile(prices, 50))
+        assert r["min_price"] == prices.min() and r["max_price"] == prices.max()
