@@ -180,15 +180,15 @@ def clean_secondary_dishes(raw: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the dish cleaners return, over the raw feeds registered
 # as views under their names; tests compare them with the Spark results.
-_NUMBER_SQL = (
+NUMBER_SQL = (
     "CASE WHEN regexp_matches(regexp_replace({c}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), "
     "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
     "THEN TRY_CAST(regexp_replace({c}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS DOUBLE) END")
 
 PRIMARY_DISHES_CLEANED_SQL = (
     "SELECT dish_id, item_name, restaurant_id, category_id, category_name, "
-    + _NUMBER_SQL.format(c="price") + " AS price FROM a_dishes")
+    + NUMBER_SQL.format(c="price") + " AS price FROM a_dishes")
 
 SECONDARY_DISHES_CLEANED_SQL = (
     "SELECT restaurant_id, dish_type_id AS category_id, dish_type_name AS category_name, dish_id, "
-    "dish_name AS item_name, " + _NUMBER_SQL.format(c="price") + " AS price, '1' AS platform_id FROM b_dishes")
+    "dish_name AS item_name, " + NUMBER_SQL.format(c="price") + " AS price, '1' AS platform_id FROM b_dishes")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.functions.values import namespace_id, strip_float_suffix
+from feedlink.plans.cleaning import NUMBER_SQL
 from feedlink.operators.relational import keep_first, union_all
 from feedlink.plans import rules as R
 from feedlink.sources.tables import ORD
@@ -64,8 +65,7 @@ def fix_dish_ids(dishes: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the dish merge returns (see cleaning.py for the number rule).
 def _merged_dishes_sql() -> str:
-    from feedlink.plans.cleaning import _NUMBER_SQL
-    price = _NUMBER_SQL.format(c="price")
+    price = NUMBER_SQL.format(c="price")
     return (
         "SELECT 'B_' || dish_id AS dish_id, item_name, 'B_' || restaurant_id AS restaurant_id, category_id, "
         f"category_name, {price} AS price FROM a_dishes "
