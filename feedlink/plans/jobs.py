@@ -23,7 +23,7 @@ from feedlink.plans.merge import fix_dish_ids
 from feedlink.plans.rules import PRIMARY_KEYS
 from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, read_raw_feeds
 from feedlink.session import scratch_dir
-from feedlink.sources.csv import read_csv, write_csv
+from feedlink.sources.csv import read_csv, write_csv, write_csv_by_split
 from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, ORD, RAW_SCHEMAS, read_feed
 
 S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
@@ -100,12 +100,20 @@ def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str,
 
 
 # ---- cleaning job ---------------------------------------------------------------------
+# Cleaned tables that are narrow projections of their feed's scan: they keep table order
+# split by split, without the global sort the listing tables need (their dictionaries
+# are joined back after a shuffle).
+NARROW_CLEANED = ["reviews_a_cleaned", "reviews_b_cleaned", "dishes_a_cleaned", "dishes_b_cleaned"]
+
 def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Read the six raw feeds, write the six cleaned tables as CSV, return their row counts."""
     raw = read_raw_feeds(spark, root)
     cleaned = clean_feeds(raw, as_of)
     for name in CLEANED_NAMES:
-        write_csv(cleaned[name], f"{out_dir}/{name}")
+        if name in NARROW_CLEANED:
+            write_csv_by_split(cleaned[name], f"{out_dir}/{name}")
+        else:
+            write_csv(cleaned[name], f"{out_dir}/{name}")
     return _written_counts(spark, {n: (f"{out_dir}/{n}", CLEANED_SCHEMAS[n]) for n in CLEANED_NAMES})
 
 
