@@ -73,7 +73,7 @@ def train_label_classifier(train: DataFrame) -> PipelineModel:
     """Multinomial logistic regression; the saved pipeline maps text and stars to a label."""
     indexer = StringIndexer(inputCol="label", outputCol="_y").fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="_y", predictionCol="_pred",
-                            maxIter=40, regParam=0.02, family="multinomial")
+                            maxIter=40, regParam=0.3, family="multinomial")
     fitted = Pipeline(stages=_feature_stages() + [lr]).fit(indexer.transform(train))
     decode = IndexToString(inputCol="_pred", outputCol="predicted", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages + [decode])

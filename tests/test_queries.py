@@ -218,3 +218,22 @@ def test_dish_price_by_category_against_pandas(spark, odd):
         assert r["dishes"] == len(group) and r["restaurants"] == group["restaurant_id"].nunique()
         assert np.isclose(r["median_price"], np.percentile(prices, 50))
         assert r["min_price"] == prices.min() and r["max_price"] == prices.max()
+
+
+def test_learned_jobs_beat_naive_baselines(spark, odd):
+    """Held-out accuracy above the majority label; held-out MAE below the training mean's."""
+    from feedlink.plans import learning as L
+    m = RestaurantModel.from_feeds(spark, odd)
+    predicted = L.sentiment_label_classifier(m)
+    examples = L.labelled_examples(m, "label")
+    majority = (examples.where(~L.held_out()).groupBy("label").count()
+                .orderBy(F.desc("count"), "label").first()["label"])
+    scores = predicted.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("acc"),
+                           F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("base")).first()
+    assert predicted.count() == examples.where(L.held_out()).count()
+    assert scores["acc"] > scores["base"]
+    regressed = L.re_rating_regressor(m)
+    train_mean = L.labelled_examples(m, "rating_label").where(~L.held_out()).agg(F.avg("rating_label")).first()[0]
+    errors = regressed.agg(F.avg(F.abs(F.col("predicted") - F.col("rating_label"))).alias("mae"),
+                           F.avg(F.abs(F.lit(train_mean) - F.col("rating_label"))).alias("base")).first()
+    assert errors["mae"] < errors["base"]
