@@ -6,6 +6,7 @@ yields null instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,9 +116,23 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip_ws(c) == "", F.lit(True))
 
 
+# Literal map columns built once per Spark application and rule table: a rule table of
+# many entries costs one driver round trip per literal to build.
+_LITERAL_MAPS: dict[tuple, Column] = {}
+
+
+def _literal_map(mapping: dict) -> Column:
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else "", tuple(mapping.items()))
+    cached = _LITERAL_MAPS.get(key)
+    if cached is None:
+        pairs = []
+        for k, v in mapping.items():
+            pairs.extend([F.lit(k), F.lit(v)])
+        cached = _LITERAL_MAPS[key] = F.create_map(*pairs)
+    return cached
+
+
 def map_lookup(mapping: dict, c: Column | str) -> Column:
     """Exact lookup in a literal map; a miss or null key gives null."""
-    pairs = []
-    for key, value in mapping.items():
-        pairs.extend([F.lit(key), F.lit(value)])
-    return F.try_element_at(F.create_map(*pairs), _col(c))
+    return F.try_element_at(_literal_map(mapping), _col(c))

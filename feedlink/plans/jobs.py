@@ -18,7 +18,7 @@ from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.functions.values import ends_with_float_suffix
 from feedlink.operators.relational import count_rows_if, drop_referenced, keep_referenced, union_all
 from feedlink.plans import constraints as K
-from feedlink.plans.integration import feedback_labels
+from feedlink.plans.integration import feedback_labels, link_restaurants
 from feedlink.plans.merge import fix_dish_ids
 from feedlink.plans.rules import PRIMARY_KEYS
 from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, read_raw_feeds
@@ -133,7 +133,8 @@ def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFra
         return f"{dirs.get(name, out_dir)}/{name}"
 
     model = RestaurantModel(spark, read_cleaned(spark, cleaned_dir), categories)
-    write_csv(model.mapping, where("duplicate_restaurant_mapping"), order_col=None)
+    write_csv(link_restaurants(model.scoped_a, model.scoped_b), where("duplicate_restaurant_mapping"),
+              order_col=None)
     model.mapping = read_csv(spark, where("duplicate_restaurant_mapping"), TABLE_SCHEMAS["duplicate_restaurant_mapping"])
     for name, df in model.stage_one().items():
         if name == "duplicate_restaurant_mapping":

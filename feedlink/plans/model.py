@@ -8,6 +8,7 @@ through exchange reuse, or materialised by the whole jobs in ``feedlink.plans.jo
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,48 +18,84 @@ from feedlink.operators.relational import drop_referenced, keep_first, keep_refe
 from feedlink.plans import cleaning as C
 from feedlink.plans import constraints as K
 from feedlink.plans import integration as I
+from feedlink.session import materialize
 from feedlink.sources.tables import read_feed
 
 CLEANED_NAMES = ["restaurants_a_cleaned", "restaurants_b_cleaned", "reviews_a_cleaned",
                  "reviews_b_cleaned", "dishes_a_cleaned", "dishes_b_cleaned"]
 
 
-def read_raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    names = ["a_restaurants", "b_restaurants", "a_restaurant_categories", "a_dishes", "b_dishes",
-             "a_reviews", "b_reviews", "a_sentiment", "b_sentiment"]
-    return {name: read_feed(spark, root, name) for name in names}
+FEED_NAMES = ["a_restaurants", "b_restaurants", "a_restaurant_categories", "a_dishes", "b_dishes",
+              "a_reviews", "b_reviews", "a_sentiment", "b_sentiment"]
 
 
-def clean_feeds(raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The six cleaned tables (with ``_ord``) from the raw feeds."""
-    return {
-        "restaurants_a_cleaned": C.clean_primary_restaurants(raw["a_restaurants"]),
-        "restaurants_b_cleaned": C.clean_secondary_restaurants(raw["b_restaurants"]),
-        "reviews_a_cleaned": C.clean_primary_reviews(raw["a_reviews"], as_of),
-        "reviews_b_cleaned": C.clean_secondary_reviews(raw["b_reviews"]),
-        "dishes_a_cleaned": C.clean_primary_dishes(raw["a_dishes"]),
-        "dishes_b_cleaned": C.clean_secondary_dishes(raw["b_dishes"]),
-    }
+class LazyTables(Mapping):
+    """A read-only mapping whose DataFrames are built on first access, then kept.
+
+    Building a DataFrame costs driver-side round trips to the JVM; a query that needs
+    one cleaned table should not pay for the other five."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def read_raw_feeds(spark: SparkSession, root: str) -> LazyTables:
+    return LazyTables({name: (lambda n=name: read_feed(spark, root, n)) for name in FEED_NAMES})
+
+
+def clean_feeds(raw: Mapping[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> LazyTables:
+    """The six cleaned tables (with ``_ord``) from the raw feeds, built on first use."""
+    return LazyTables({
+        "restaurants_a_cleaned": lambda: C.clean_primary_restaurants(raw["a_restaurants"]),
+        "restaurants_b_cleaned": lambda: C.clean_secondary_restaurants(raw["b_restaurants"]),
+        "reviews_a_cleaned": lambda: C.clean_primary_reviews(raw["a_reviews"], as_of),
+        "reviews_b_cleaned": lambda: C.clean_secondary_reviews(raw["b_reviews"]),
+        "dishes_a_cleaned": lambda: C.clean_primary_dishes(raw["a_dishes"]),
+        "dishes_b_cleaned": lambda: C.clean_secondary_dishes(raw["b_dishes"]),
+    })
 
 
 class RestaurantModel:
     """Every table of the integrated model as a lazily built DataFrame."""
 
-    def __init__(self, spark: SparkSession, cleaned: dict[str, DataFrame], categories: DataFrame,
+    def __init__(self, spark: SparkSession, cleaned: Mapping[str, DataFrame], categories: DataFrame | None,
                  sentiment_a: DataFrame | None = None, sentiment_b: DataFrame | None = None):
         self.spark = spark
         self.cleaned = cleaned
-        self.categories = categories
-        self.sentiment_a = sentiment_a
-        self.sentiment_b = sentiment_b
+        self._categories = categories
+        self._sentiment_a = sentiment_a
+        self._sentiment_b = sentiment_b
         self.as_of = DEFAULT_AS_OF
-        self.raw: dict[str, DataFrame] = {}
+        self.raw: Mapping[str, DataFrame] = {}
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._categories if self._categories is not None else self.raw["a_restaurant_categories"]
+
+    @property
+    def sentiment_a(self) -> DataFrame:
+        return self._sentiment_a if self._sentiment_a is not None else self.raw["a_sentiment"]
+
+    @property
+    def sentiment_b(self) -> DataFrame:
+        return self._sentiment_b if self._sentiment_b is not None else self.raw["b_sentiment"]
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> "RestaurantModel":
         raw = read_raw_feeds(spark, root)
-        model = cls(spark, clean_feeds(raw, as_of), raw["a_restaurant_categories"],
-                    raw["a_sentiment"], raw["b_sentiment"])
+        model = cls(spark, clean_feeds(raw, as_of), None)
         model.raw = raw
         model.as_of = as_of
         return model
@@ -78,7 +115,10 @@ class RestaurantModel:
 
     @cached_property
     def mapping(self) -> DataFrame:
-        return I.link_restaurants(self.scoped_a, self.scoped_b)
+        """The duplicate mapping, computed once and written to the checkpoint folder: dishes,
+        reviews, Temp, the flagged list and reports all reuse it, and their plans stay
+        shallow."""
+        return materialize(I.link_restaurants(self.scoped_a, self.scoped_b), "duplicate-mapping")
 
     @cached_property
     def flagged(self) -> DataFrame:

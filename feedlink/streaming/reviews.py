@@ -28,7 +28,7 @@ from feedlink.operators.relational import drop_incomplete, keep_referenced, rema
 from feedlink.plans import cleaning as C
 from feedlink.plans import integration as I
 from feedlink.plans.model import RestaurantModel
-from feedlink.session import materialize, scratch_dir
+from feedlink.session import scratch_dir
 from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, parquet_order
 
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}
@@ -214,7 +214,7 @@ def label_split(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # ---- queries over a feed folder ---------------------------------------------------------
 def _static_mapping(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(RestaurantModel.from_feeds(spark, root).mapping, "duplicate-mapping")
+    return RestaurantModel.from_feeds(spark, root).mapping
 
 
 def _feed_path(root: str, feed: str) -> str:
