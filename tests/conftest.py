@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the folder of test tables.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment
-variable.
+The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the TEST_DATA_DIR
+environment variable.
 """
 
 from __future__ import annotations
@@ -46,5 +46,5 @@ def medium(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
