@@ -134,13 +134,17 @@ def review_count_vs_rating(m: RestaurantModel) -> DataFrame:
 def restaurant_review_summary(m: RestaurantModel) -> DataFrame:
     """Per final restaurant: reviews, mean review rating and distinct reviewers.
 
-    Reviews are aggregated per restaurant before meeting the restaurant table; the
-    distinct count first reduces (restaurant, user) pairs map-side, so a restaurant
-    holding a large share of all reviews does not concentrate raw rows in one task."""
-    per = (m.final_reviews.groupBy("restaurant_id")
-           .agg(F.count(F.lit(1)).cast("long").alias("reviews"),
-                F.avg("rating").alias("mean_review_rating"),
-                F.count_distinct("user_id").cast("long").alias("distinct_reviewers")))
+    Two aggregation levels instead of a distinct aggregate (which Spark plans by
+    duplicating every review row): first per (restaurant, user) — a restaurant holding a
+    large share of all reviews is spread over its users and reduced map-side — then per
+    restaurant over those partial rows, whose count is the distinct-reviewer count."""
+    per_user = (m.final_reviews.groupBy("restaurant_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"),
+                     F.count("rating").alias("_rated")))
+    per = (per_user.groupBy("restaurant_id")
+           .agg(F.sum("_n").cast("long").alias("reviews"),
+                F.try_divide(F.sum("_sum"), F.sum("_rated")).alias("mean_review_rating"),
+                F.count("user_id").cast("long").alias("distinct_reviewers")))
     rest = m.final_restaurants.select("restaurant_id")
     out = rest.join(per, "restaurant_id", "left")
     return out.select("restaurant_id", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
