@@ -166,10 +166,16 @@ def monthly_review_volume(m: RestaurantModel) -> DataFrame:
                             ["rating_id"])
         parts.append(firsts.where(F.col("review_date").isNotNull())
                      .select(F.lit(platform).alias("platform"), "restaurant_id", "rating", "review_date"))
-    reviews = union_all(parts)
-    return (reviews.groupBy("platform", F.trunc("review_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).cast("long").alias("reviews"), F.avg("rating").alias("mean_rating"),
-                 F.count_distinct("restaurant_id").cast("long").alias("distinct_restaurants")))
+    reviews = union_all(parts).withColumn("month", F.trunc("review_date", "month"))
+    # Two aggregation levels (per restaurant, then per month) instead of a distinct
+    # aggregate, which would duplicate every review row.
+    per_restaurant = (reviews.groupBy("platform", "month", "restaurant_id")
+                      .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"),
+                           F.count("rating").alias("_rated")))
+    return (per_restaurant.groupBy("platform", "month")
+            .agg(F.sum("_n").cast("long").alias("reviews"),
+                 F.try_divide(F.sum("_sum"), F.sum("_rated")).alias("mean_rating"),
+                 F.count("restaurant_id").cast("long").alias("distinct_restaurants")))
 
 
 def rating_gap_by_link(m: RestaurantModel) -> DataFrame:
