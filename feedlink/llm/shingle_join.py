@@ -27,8 +27,8 @@ from feedlink.session import materialize
 
 SHINGLE = 5  # words
 PERCENT = 75  # of the union that two sets must share
-ORDERING_DOCUMENTS = 10_000  # about as many documents, chosen by hash, tell which shingles are frequent
-FREQUENT_SHINGLES = 200_000  # at most so many get a place at the end of the order
+ORDERING_SHARE = 8  # every so many documents, chosen by hash, one tells which shingles are frequent
+FREQUENT_SHINGLES = 2_000_000  # at most so many, the most frequent, get a place at the end of the order
 
 
 def shingles_of(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -46,6 +46,7 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, sorted, of shingles in several sampled documents, and in how many.
 
     They only order the index: any order finds the same pairs, a good one with short lists.
+    A fixed share of the documents keeps lists about as short however many documents there are.
     """
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,9 +54,7 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             if sets:
                 yield pa.record_batch([pa.array(np.concatenate(sets))], ["shingle"])
 
-    buckets = 1_000_000
-    taken = min(buckets, buckets * ORDERING_DOCUMENTS // max(1, documents.count()))
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < taken).select("text")
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(ORDERING_SHARE)) == 0).select("text")
     counts = sample.mapInArrow(explode, "shingle long").groupBy("shingle").count().where("count > 2")
     rows = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle")
     return rows["shingle"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
