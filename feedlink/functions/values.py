@@ -45,9 +45,9 @@ def to_count(c: Column | str) -> Column:
 
 
 def to_integral(c: Column | str) -> Column:
-    """Number rule truncated toward zero, null when not a number (`5.0`→5)."""
+    """Number rule truncated toward zero, null when not a number (`5.0`→5, `12.9999999`→12)."""
     t = trim_ascii(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,6)").try_cast("long"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)").try_cast("long"))
 
 
 def integral_text(c: Column | str) -> Column:

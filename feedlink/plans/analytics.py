@@ -236,7 +236,7 @@ def secondary_district_dictionary(m: RestaurantModel) -> DataFrame:
 
 def primary_district_dictionary(m: RestaurantModel) -> DataFrame:
     a = m.cleaned["restaurants_a_cleaned"]
-    return a.select("district_name", "district_id").distinct()
+    return a.select("district_name", "district_id").distinct().orderBy("district_id", "district_name")
 
 
 # Raw text id columns profiled for artefacts, per feed.

@@ -171,7 +171,8 @@ def build_platform_ratings(restaurants: DataFrame, scoped_a: DataFrame, scoped_b
     link (by secondary id) the B rating and the A rating under the A id; numbered 1..n in
     that order without gaps."""
     ord_type = restaurants.schema[ORD].dataType
-    is_a = F.col("restaurant_id").startswith(R.PRIMARY_PREFIX)
+    # A listing whose id is no number has a null id; its place in the feeds still tells its platform.
+    is_a = F.coalesce(F.col("restaurant_id").startswith(R.PRIMARY_PREFIX), F.col(ORD)["row"]["src"] == 0)
     rest = restaurants.select("restaurant_id", "restaurant_rating", ORD, is_a.alias("_is_a"))
     a_rows = rest.where("_is_a").select(
         F.lit(0).alias("_sec"), F.col(ORD).alias("_rord"), F.lit(None).cast("string").alias("_sid"),

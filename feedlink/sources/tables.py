@@ -87,11 +87,21 @@ CLEANED_SCHEMAS: dict[str, T.StructType] = {
 CLEANED_RANK = {name: (0 if "_a_" in name else 1) for name in CLEANED_SCHEMAS}
 
 
+def file_order() -> Column:
+    """The file's path as text that sorts in writing order.
+
+    Part numbers have five digits until they need more, so among part files the shorter
+    name comes first: ``part-99999`` before ``part-100000``.
+    """
+    path = F.col("_metadata.file_path")
+    return F.when(path.contains("/part-"), F.concat(F.lpad(F.length(path).cast("string"), 6, "0"), path)).otherwise(path)
+
+
 def parquet_order(src: int) -> Column:
     """``_ord`` for a Parquet scan: file path and the row's index inside the file."""
     return F.struct(
         F.lit(src).alias("src"),
-        F.col("_metadata.file_path").alias("file"),
+        file_order().alias("file"),
         F.lit(0).cast("long").alias("block"),
         F.col("_metadata.row_index").alias("pos"),
     ).alias(ORD)
@@ -101,7 +111,7 @@ def split_order(src: int) -> Column:
     """``_ord`` for formats without a row index (CSV): split start plus position in it."""
     return F.struct(
         F.lit(src).alias("src"),
-        F.col("_metadata.file_path").alias("file"),
+        file_order().alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
     ).alias(ORD)
