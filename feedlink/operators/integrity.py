@@ -71,3 +71,17 @@ def reference_status(child_keys: DataFrame, parent_keys: DataFrame, key: str,
     both = c.join(p, key, "full_outer")
     return (both.where(F.col("_c").isNull() | F.col("_p").isNull())
             .select(key, F.when(F.col("_p").isNull(), F.lit(missing)).otherwise(F.lit(unused)).alias("status")))
+
+
+def reference_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count`` of the child, ``matched_rows`` whose key the parent has, and
+    ``orphan_rows`` and ``orphan_keys`` of non-null keys that it lacks.
+
+    Child rows are counted per key first, so a key on many rows meets the parent once."""
+    keys = child.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    known = parent.select(F.col(key).alias("_key"), F.lit(True).alias("_known")).distinct()
+    joined = keys.join(known, "_key", "left")
+    orphan = F.col("_known").isNull() & F.col("_key").isNotNull()
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
+    return joined.agg(total(F.lit(True)).alias("row_count"), total(F.col("_known")).alias("matched_rows"),
+                      total(orphan).alias("orphan_rows"), count_rows_if(orphan).alias("orphan_keys"))

@@ -37,9 +37,9 @@ def city_of_district(district: Column) -> Column:
             .otherwise(F.lit(R.OTHER_CITY)))
 
 
-def clean_primary_restaurants(raw: DataFrame) -> DataFrame:
-    """Platform A listings: drop incomplete rows, coerce numbers, correct districts,
-    derive district id, city name and city id (numbered by first appearance)."""
+def primary_listings(raw: DataFrame) -> DataFrame:
+    """Platform A listings without a city id: drop incomplete rows, coerce numbers, correct
+    districts, derive district id and city name."""
     raw_cols = RAW_SCHEMAS["a_restaurants"].fieldNames()
     df = drop_incomplete(raw, raw_cols)
     renames = {k: v for k, v in R.PRIMARY_DISTRICT_CORRECTIONS.items() if v is not None}
@@ -52,8 +52,13 @@ def clean_primary_restaurants(raw: DataFrame) -> DataFrame:
               to_count("review_count").alias("review_count"),
               district.alias("district_name"),
               "platform_id", ORD))
-    df = (df.withColumn("district_id", map_lookup(R.DISTRICT_IDS, "district_name").cast("long"))
-          .withColumn("city_name", city_of_district(F.col("district_name"))))
+    return (df.withColumn("district_id", map_lookup(R.DISTRICT_IDS, "district_name").cast("long"))
+            .withColumn("city_name", city_of_district(F.col("district_name"))))
+
+
+def clean_primary_restaurants(raw: DataFrame) -> DataFrame:
+    """Platform A listings with a city id, numbered by first appearance."""
+    df = primary_listings(raw)
     # At most three city names exist, so the dictionary is a tiny broadcast.
     cities = ids_by_first_seen(df, "city_name", "city_id")
     df = df.join(F.broadcast(cities), "city_name", "left")
@@ -119,17 +124,22 @@ def secondary_district_ids(df: DataFrame) -> DataFrame:
     return known.where(F.col("district_id").isNotNull()).unionByName(new)
 
 
-def clean_secondary_restaurants(raw: DataFrame) -> DataFrame:
-    """Platform B listings: remove foreign places, standardise city and district, assign
-    city and district ids, coerce numbers. Rows with nulls stay."""
+def secondary_listings(raw: DataFrame) -> DataFrame:
+    """Platform B listings without ids of places: remove foreign places, standardise city and
+    district, coerce numbers. Rows with nulls stay."""
     df = raw.where(F.coalesce(~F.col("city").isin(R.FOREIGN_PLACES), F.lit(True)))
     df = df.withColumn("city_name", standard_city(F.col("city")))
     df = df.withColumn("district_name", standard_district(F.col("district_raw"), F.col("city_name")))
-    df = df.select(
+    return df.select(
         "restaurant_id", "restaurant_name", "latitude", "longitude", "address",
         to_number("restaurant_rating").alias("restaurant_rating"),
         to_count("review_count").alias("review_count"),
         "city_name", "district_name", "platform_id", ORD)
+
+
+def clean_secondary_restaurants(raw: DataFrame) -> DataFrame:
+    """Platform B listings with city and district ids from the names in the feed."""
+    df = secondary_listings(raw)
     # Both dictionaries hold one row per distinct place name; AQE broadcasts them.
     cities = secondary_city_ids(df).select("city_name", "city_id")
     districts = secondary_district_ids(df)

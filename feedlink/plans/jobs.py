@@ -8,7 +8,7 @@ every output of the stage that was interrupted, so nothing is appended twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,18 @@ from pyspark.sql import types as T
 
 from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.functions.values import ends_with_float_suffix
-from feedlink.operators.relational import count_rows_if, drop_referenced, keep_referenced, union_all
+from feedlink.operators.integrity import reference_counts
+from feedlink.operators.relational import (count_rows_if, drop_referenced, keep_referenced, rank_top, remap_key,
+                                           union_all)
 from feedlink.plans import constraints as K
-from feedlink.plans.integration import feedback_labels, link_restaurants
-from feedlink.plans.merge import fix_dish_ids
+from feedlink.plans.integration import feedback_labels, link_restaurants, primary_dishes, primary_reviews
+from feedlink.plans.merge import (fix_dish_ids, merge_dishes, merge_restaurants, merge_reviews, platform_ratings,
+                                  platforms, users_first_seen)
 from feedlink.plans.rules import PRIMARY_KEYS
 from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, read_raw_feeds
-from feedlink.session import scratch_dir
-from feedlink.sources.csv import read_csv, write_csv, write_csv_by_split
-from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, ORD, RAW_SCHEMAS, read_feed
+from feedlink.session import materialize, scratch_dir
+from feedlink.sources.csv import read_catalog, read_csv, read_exported_csv, write_csv, write_csv_by_split
+from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, FEED_RANK, ORD, RAW_SCHEMAS, public, read_feed
 
 S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
 
@@ -103,6 +106,7 @@ def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str,
 # Cleaned tables that are narrow projections of their feed's scan: they keep table order
 # split by split, without the global sort the listing tables need (their dictionaries
 # are joined back after a shuffle).
+CLEANED_FEEDS = ["a_restaurants", "b_restaurants", "a_reviews", "b_reviews", "a_dishes", "b_dishes"]
 NARROW_CLEANED = ["reviews_a_cleaned", "reviews_b_cleaned", "dishes_a_cleaned", "dishes_b_cleaned"]
 
 def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -117,6 +121,41 @@ def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str
     return _written_counts(spark, {n: (f"{out_dir}/{n}", CLEANED_SCHEMAS[n]) for n in CLEANED_NAMES})
 
 
+def clean_exported_feeds(spark: SparkSession, csv_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean the six feeds from headed CSV (``<csv_dir>/<feed>``) and write the six cleaned tables.
+
+    Returns ``table_name``, ``row_count`` and ``null_cells``, the nulls in all columns."""
+    raw = {name: read_exported_csv(spark, f"{csv_dir}/{name}", RAW_SCHEMAS[name], FEED_RANK[name])
+           for name in CLEANED_FEEDS}
+    cleaned = clean_feeds(raw, as_of)
+    counts = []
+    for name in CLEANED_NAMES:
+        write_csv(cleaned[name], f"{out_dir}/{name}")
+        table = read_csv(spark, f"{out_dir}/{name}", CLEANED_SCHEMAS[name], with_order=False)
+        nulls = sum((F.col(c).isNull().cast("long") for c in table.columns), F.lit(0).cast("long"))
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"))
+                      .select(F.lit(name).alias("table_name"), "row_count", "null_cells"))
+    return union_all(counts)
+
+
+# ---- simple merge -----------------------------------------------------------------------
+def merge_sources(spark: SparkSession, cleaned: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write both platforms' cleaned tables as six merged ones, without linkage; return their row counts."""
+    restaurants, reviews, dishes = ((cleaned[f"{kind}_a_cleaned"], cleaned[f"{kind}_b_cleaned"])
+                                    for kind in ("restaurants", "reviews", "dishes"))
+    tables = {
+        "platform_table": platforms(spark),
+        "restaurants_table": merge_restaurants(*restaurants),
+        "temp_table": platform_ratings(*restaurants),
+        "dishes_table": merge_dishes(*dishes),
+        "users_table": users_first_seen(*reviews),
+        "reviews_table": merge_reviews(*reviews),
+    }
+    for name, table in tables.items():
+        write_csv(table, f"{out_dir}/{name}", order_col=None)
+    return _written_counts(spark, {name: (f"{out_dir}/{name}", public(table).schema) for name, table in tables.items()})
+
+
 # ---- stage one ------------------------------------------------------------------------
 def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
                       table_dirs: dict[str, str] | None = None) -> DataFrame:
@@ -218,6 +257,7 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         restaurants = read_tables(spark, final, ["Restaurant"])["Restaurant"]
         write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish", order_col=None)
         write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes", order_col=None)
+        write_csv(kept_and_removed("Dish", dish, restaurants, "restaurant_id"), f"{reports}/removed_dishes", order_col=None)
 
     def stage6():
         t = read_tables(spark, final, ["User", "Review"])
@@ -234,6 +274,8 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         accepted, rejected = K.split_labels(labels, reviews)
         write_csv(accepted, f"{final}/Feedback_label", order_col=None)
         write_csv(rejected, f"{final}/rejected_feedback_label", order_col=None)
+        write_csv(kept_and_removed("Feedback_label", labels, reviews, "rating_id"), f"{reports}/removed_labels",
+                  order_col=None)
 
     stages: list[Callable[[], None]] = [stage1, stage2, stage3, stage4, stage5, stage6, stage7]
     for number, stage in enumerate(stages, start=1):
@@ -249,6 +291,74 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
     return counts
 
 
+# ---- jobs on stored tables --------------------------------------------------------------
+REPLACEMENTS_SHOWN = 10
+
+
+def apply_mapping(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Point the stored Dish and Review at the restaurants of the stored duplicate mapping.
+
+    Reads ``Dish``, ``Review`` and ``duplicate_restaurant_mapping`` in ``tables_dir`` and writes
+    both tables to ``out_dir``, with the largest replacements of each in ``_reports``. Without a
+    stored mapping the tables stay as they are. Returns, per table, its rows, the distinct ids
+    replaced, the rows changed and the mapped ids still left."""
+    name = "duplicate_restaurant_mapping"
+    if path_exists(spark, f"{tables_dir}/{name}"):
+        mapping = read_csv(spark, f"{tables_dir}/{name}", TABLE_SCHEMAS[name], with_order=False)
+    else:
+        mapping = spark.createDataFrame([], TABLE_SCHEMAS[name])
+    ids = mapping.select(F.col("secondary_id").alias("restaurant_id"))
+    reports, largest = [], []
+    for table in ("Dish", "Review"):
+        facts = read_csv(spark, f"{tables_dir}/{table}", TABLE_SCHEMAS[table], with_order=False)
+        write_csv(remap_key(facts, "restaurant_id", mapping, "secondary_id", "primary_id"), f"{out_dir}/{table}")
+        rewritten = read_csv(spark, f"{out_dir}/{table}", TABLE_SCHEMAS[table], with_order=False)
+        replaced = facts.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("rows_changed")).join(ids, "restaurant_id")
+        largest.append(rank_top(replaced, [F.col("rows_changed").desc(), F.col("restaurant_id")], REPLACEMENTS_SHOWN)
+                       .withColumn("fact_table", F.lit(table)))
+        before = replaced.agg(F.count(F.lit(1)).alias("ids_replaced"),
+                              F.coalesce(F.sum("rows_changed"), F.lit(0)).alias("rows_changed"))
+        left = rewritten.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n")).join(
+            ids.withColumn("mapped", F.lit(True)), "restaurant_id", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), count_rows_if(F.col("mapped")).alias("ids_left"))
+        reports.append(left.join(F.broadcast(before)).select(  # one row each
+            F.lit(table).alias("fact_table"), "row_count", "ids_replaced", "rows_changed", "ids_left"))
+    write_csv(union_all(largest), f"{out_dir}/_reports/largest_replacements", order_col=None)
+    return union_all(reports)
+
+
+REFERENCES = [
+    ("Restaurant", "city_id", "City"), ("Restaurant", "district_id", "District"),
+    ("Restaurant", "food_type_id", "Food_type"), ("Dish", "restaurant_id", "Restaurant"),
+    ("Review", "restaurant_id", "Restaurant"), ("Review", "user_id", "User"), ("User", "platform_id", "Platform"),
+    ("Temp", "restaurant_id", "Restaurant"), ("Temp", "platform_id", "Platform"),
+    ("Feedback_label", "rating_id", "Review")]
+
+
+def audit_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct keys of every reference between the written tables that point nowhere.
+
+    A reference with a table that can't be read has null counts; the others are still checked."""
+    tables, _ = read_catalog(spark, folder, {n: TABLE_SCHEMAS[n] for n in [*KEYED_TABLES, "Feedback_label"]})
+    rows = []
+    for child, column, parent in REFERENCES:
+        names = [F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table")]
+        if child in tables and parent in tables:
+            counts = reference_counts(tables[child], tables[parent], column)
+            rows.append(counts.select(*names, F.col("row_count").alias("child_rows"), "orphan_rows", "orphan_keys"))
+        else:
+            rows.append(spark.range(1).select(*names, *[F.lit(None).cast("long").alias(c) for c in
+                                                        ("child_rows", "orphan_rows", "orphan_keys")]))
+    return union_all(rows)
+
+
+def kept_and_removed(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One row: rows of a table, and how many a reference check keeps and removes."""
+    return reference_counts(child, parent, key).select(
+        F.lit(name).alias("table_name"), F.col("row_count").alias("input_rows"), F.col("matched_rows").alias("kept_rows"),
+        (F.col("row_count") - F.col("matched_rows")).alias("removed_rows"))
+
+
 def _remap_schema() -> T.StructType:
     return _schema(("fact_table", S), ("secondary_id", S), ("primary_id", S), ("rows_affected", L))
 
@@ -294,6 +404,36 @@ def integration_end_to_end_query(spark: SparkSession, root: str) -> DataFrame:
     return run_integration(spark, cleaned_dir, root, scratch_dir(spark, "integration"))
 
 
+def merge_sources_query(spark: SparkSession, root: str) -> DataFrame:
+    return merge_sources(spark, clean_feeds(read_raw_feeds(spark, root)), scratch_dir(spark, "merged"))
+
+
+def apply_mapping_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store Dish and Review under their own restaurants, and the mapping, then apply it."""
+    stored, model = scratch_dir(spark, "before-mapping"), RestaurantModel.from_feeds(spark, root)
+    write_csv(model.mapping, f"{stored}/duplicate_restaurant_mapping", order_col=None)
+    write_csv(union_all([primary_dishes(model.cleaned["dishes_a_cleaned"]), model.dishes_before_remap]),
+              f"{stored}/Dish", order_col=None)
+    write_csv(union_all([primary_reviews(model.cleaned["reviews_a_cleaned"]), model.reviews_before_remap]),
+              f"{stored}/Review", order_col=None)
+    return apply_mapping(spark, stored, scratch_dir(spark, "after-mapping"))
+
+
+def audit_references_query(spark: SparkSession, root: str) -> DataFrame:
+    cleaned_dir, out_dir = scratch_dir(spark, "cleaned"), scratch_dir(spark, "integration")
+    clean_source_feeds(spark, root, cleaned_dir)
+    run_integration(spark, cleaned_dir, root, out_dir)
+    return audit_references(spark, f"{out_dir}/final")
+
+
+def removed_row_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Dishes and labels that integration keeps and removes, written as a report."""
+    model = RestaurantModel.from_feeds(spark, root)
+    return materialize(union_all([
+        kept_and_removed("Dish", model.unique_dishes, model.final_restaurants, "restaurant_id"),
+        kept_and_removed("Feedback_label", model.labels, model.final_reviews, "rating_id")]), "removed-rows")
+
+
 def csv_export_roundtrip(spark: SparkSession, feed: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     """Write a feed as headed UTF-8 CSV and read it back with its declared schema.
 

@@ -6,7 +6,7 @@ artefacts stay (`B_12.0`). ``fix_dish_ids`` removes them from a merged dish tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.functions.values import namespace_id, strip_float_suffix
@@ -18,6 +18,12 @@ from feedlink.sources.tables import ORD
 A, B = R.PRIMARY_PREFIX, R.SECONDARY_PREFIX
 
 
+def platforms(spark: SparkSession) -> DataFrame:
+    """Both platforms under the codes that the raw feeds use."""
+    return spark.createDataFrame([(str(i), name) for i, (_, name) in enumerate(R.PLATFORM_ROWS)],
+                                 "platform_id string, platform_name string")
+
+
 def merge_restaurants(clean_a: DataFrame, clean_b: DataFrame) -> DataFrame:
     cols = ["restaurant_name", "latitude", "longitude", "address", "restaurant_rating", "review_count",
             "city_id", "district_id"]

@@ -101,13 +101,17 @@ class RestaurantModel:
         return model
 
     # ---- stage one -------------------------------------------------------------------
+    # Integration numbers places itself, so listings straight from the feeds skip the ids that
+    # the cleaned tables carry, and with them several scans of the feeds.
     @cached_property
     def scoped_a(self) -> DataFrame:
-        return I.scoped_primary(self.cleaned["restaurants_a_cleaned"])
+        return I.scoped_primary(C.primary_listings(self.raw["a_restaurants"]) if self.raw
+                                else self.cleaned["restaurants_a_cleaned"])
 
     @cached_property
     def scoped_b(self) -> DataFrame:
-        return I.scoped_secondary(self.cleaned["restaurants_b_cleaned"])
+        return I.scoped_secondary(C.secondary_listings(self.raw["b_restaurants"]) if self.raw
+                                  else self.cleaned["restaurants_b_cleaned"])
 
     @cached_property
     def linkage_keys(self) -> DataFrame:

@@ -19,6 +19,10 @@ from feedlink.sources.tables import ORD, split_order
 # unquoted empty fields are nulls. Spark's reader otherwise makes both null.
 _EMPTY_MARK = "\u0000feedlink-empty\u0000"
 
+# Fields that mean "missing" in exported feeds, next to empty ones.
+MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                  "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -102,6 +106,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, src: int = 0,
     return df.select(*cols)
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, src: int = 0) -> DataFrame:
+    """Read headed CSV in which empty fields and ``MISSING_TOKENS``, quoted or not, are nulls.
+
+    Fields are read as text first, so that a token in a numeric column is a null as well."""
+    text = T.StructType([T.StructField(name, T.StringType()) for name in schema.fieldNames()])
+    df = read_csv(spark, path, text, src)
+    return df.select(*[F.when(~F.col(f"`{f.name}`").isin("", *MISSING_TOKENS), F.col(f"`{f.name}`"))
+                       .try_cast(f.dataType).alias(f.name) for f in schema.fields], ORD)
+
+
 def file_encodings(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file`` and ``utf8`` (all lines valid UTF-8).
 
