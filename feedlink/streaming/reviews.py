@@ -21,18 +21,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedlink.functions.dates import DEFAULT_AS_OF
-from feedlink.operators.relational import drop_incomplete, keep_referenced, remap_key
+from feedlink.operators.relational import drop_incomplete, drop_referenced, keep_referenced, remap_key
 from feedlink.plans import cleaning as C
 from feedlink.plans import integration as I
+from feedlink.plans.jobs import path_exists
 from feedlink.plans.model import RestaurantModel
 from feedlink.session import scratch_dir
 from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, parquet_order
 
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}
 LABEL_SOURCES = {"A": "a_sentiment", "B": "b_sentiment"}
+LABEL_COLUMNS = ["feedback_label_id", "label", "rating_label", "rating_id"]
 
 
 def read_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,10 +59,7 @@ def prepared_reviews(raw: DataFrame, source: str, mapping: DataFrame, as_of: str
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 @dataclass
@@ -85,10 +83,22 @@ class StreamFolders:
     def accepted(self) -> str:
         return f"{self.root}/labels_accepted"
 
+    @property
+    def accepted_late(self) -> str:
+        return f"{self.root}/labels_accepted_late"
+
     @property
     def pending(self) -> str:
         return f"{self.root}/labels_pending"
 
+    @property
+    def accepted_table(self) -> str:
+        return f"{self.root}/Feedback_label"
+
+    @property
+    def rejected_table(self) -> str:
+        return f"{self.root}/rejected_feedback_label"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -144,7 +154,7 @@ def _promote_pending(spark: SparkSession, folders: StreamFolders, new_reviews: D
     if pending is None:
         return
     late = keep_referenced(pending.drop("source", "batch"), new_reviews, "rating_id")
-    late.write.mode("overwrite").parquet(_batch_dir(f"{folders.accepted}_late", source, batch_id))
+    late.write.mode("overwrite").parquet(_batch_dir(folders.accepted_late, source, batch_id))
 
 
 def count_reviews(spark: SparkSession, source_path: str, source: str, mapping: DataFrame,
@@ -203,13 +213,24 @@ def review_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return inc.groupBy("restaurant_id").agg(F.sum("reviews").cast("long").alias("reviews"))
 
 
+def write_label_tables(spark: SparkSession, folders: StreamFolders) -> None:
+    """Write the accepted and the rejected labels as routed so far, each to its own table.
+
+    A label that waited for its review counts as accepted once a review batch promoted it."""
+    accepted, pending = (spark.read.parquet(path).select(*LABEL_COLUMNS) for path in (folders.accepted, folders.pending))
+    late = _read_or_none(spark, folders.accepted_late)
+    if late is not None:
+        accepted = accepted.unionByName(late.select(*LABEL_COLUMNS))
+        pending = drop_referenced(pending, late, "rating_id")
+    accepted.write.mode("overwrite").parquet(folders.accepted_table)
+    pending.write.mode("overwrite").parquet(folders.rejected_table)
+
+
 def label_split(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Every label row with ``accepted``: true when its review is in Review."""
-    labels = spark.read.parquet(folders.labels).drop("source", "batch")
-    reviews = spark.read.parquet(folders.review).select(F.col("rating_id").alias("_rid")).distinct()
-    flagged = labels.join(reviews, labels["rating_id"] == reviews["_rid"], "left")
-    return flagged.select("feedback_label_id", "label", "rating_label", "rating_id",
-                          F.col("_rid").isNotNull().alias("accepted"))
+    """Every label row with ``accepted``, from the two written tables."""
+    write_label_tables(spark, folders)
+    return (spark.read.parquet(folders.accepted_table).withColumn("accepted", F.lit(True))
+            .unionByName(spark.read.parquet(folders.rejected_table).withColumn("accepted", F.lit(False))))
 
 
 # ---- queries over a feed folder ---------------------------------------------------------

@@ -237,3 +237,16 @@ def test_learned_jobs_beat_naive_baselines(spark, odd):
     errors = regressed.agg(F.avg(F.abs(F.col("predicted") - F.col("rating_label"))).alias("mae"),
                            F.avg(F.abs(F.lit(train_mean) - F.col("rating_label"))).alias("base")).first()
     assert errors["mae"] < errors["base"]
+
+
+def test_written_label_tables_match_batch(spark, odd, tmp_path):
+    """Half of the reviews come before the labels and half after; whole rows of both tables are compared."""
+    model, folders = RestaurantModel.from_feeds(spark, odd), S.StreamFolders(str(tmp_path))
+    S.ingest_reviews(spark, f"{odd}/a_reviews.parquet", "A", model.mapping, folders)
+    for source, feed in S.LABEL_SOURCES.items():
+        S.route_labels(spark, f"{odd}/{feed}.parquet", source, folders)
+    S.ingest_reviews(spark, f"{odd}/b_reviews.parquet", "B", model.mapping, folders)
+    S.write_label_tables(spark, folders)
+    for path, want in ((folders.accepted_table, model.accepted_labels), (folders.rejected_table, model.rejected_labels)):
+        got = spark.read.parquet(path).select(*S.LABEL_COLUMNS)
+        assert _multiset(got.collect()) == _multiset(want.select(*S.LABEL_COLUMNS).collect())
