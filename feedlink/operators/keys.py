@@ -10,24 +10,14 @@ from pyspark.sql import functions as F
 from feedlink.session import materialize
 
 
-def number_values(values: DataFrame, order: Sequence[Column], id_col: str, start: int = 1) -> DataFrame:
-    """Number the rows of a dictionary (one row per distinct value) start, start+1, ...
-
-    Meant for dictionaries such as cities or districts whose size is the number of
-    distinct names, not the number of rows; the numbering window runs in one task.
-    """
-    w = Window.orderBy(*order)
-    return values.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
-
-
 def ids_by_first_seen(df: DataFrame, col: str, id_col: str, order_col: str = "_ord") -> DataFrame:
     """Dictionary of ``col`` values numbered 1..n by first appearance (nulls excluded)."""
     firsts = (df.where(F.col(col).isNotNull()).groupBy(col)
               .agg(F.min(order_col).alias("_first")))
-    return number_values(firsts, [F.col("_first")], id_col).drop("_first")
+    return sequential_ids(firsts, ["_first"], id_col).drop("_first")
 
 
-def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 1,
+def sequential_ids(df: DataFrame, order: Sequence[Column | str], id_col: str, start: int = 1,
                    num_partitions: int | None = None) -> DataFrame:
     """Add gap-free ids start..start+n-1 following ``order`` (which must be a total order).
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlink.session import materialize
 from feedlink.sources.tables import ORD
 
 
@@ -30,6 +31,21 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ORD) -> Data
     return out.select(*keys, *[F.col(f"_first.`{c}`").alias(c) for c in [order_col] + rest])
 
 
+def drop_later_copies(df: DataFrame, key: str, order_col: str = ORD) -> DataFrame:
+    """As ``keep_first`` on one key without nulls, for wide rows whose keys seldom repeat.
+
+    Repeated keys are found from key and order alone and stored. While that table is small
+    enough to broadcast, the wide rows are filtered where they are, without shuffle or sort.
+    ``df`` is read twice, so its order must not depend on how a scan is split: Parquet's
+    row index qualifies, positions in CSV splits do not.
+    """
+    repeated = materialize(df.groupBy(F.col(key).alias("_key"))
+                           .agg(F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                           .where("_n > 1").drop("_n"), "repeated-keys")
+    joined = df.join(repeated, F.col(key) == F.col("_key"), "left")
+    return joined.where(F.col("_key").isNull() | (F.col(order_col) == F.col("_first"))).select(*df.columns)
+
+
 def drop_incomplete_condition(df: DataFrame, columns: Sequence[str]) -> Column:
     """True where none of ``columns`` is null (or NaN for floating columns)."""
     cond = F.lit(True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.operators.relational import count_rows_if
@@ -38,9 +38,6 @@ def suppress_dominant(counts: DataFrame, name_col: str, count_col: str, label: s
                       factor: float = 5.0) -> DataFrame:
     """Drop the row named ``label`` when its count exceeds ``factor`` times the largest
     other count; keep it when it is the only row. ``counts`` has one row per name."""
-    whole = Window.partitionBy(F.lit(1))
-    max_other = F.max(F.when(F.col(name_col) != F.lit(label), F.col(count_col))).over(whole)
-    flagged = counts.withColumn("_max_other", max_other)
-    dominant = ((F.col(name_col) == F.lit(label)) & F.col("_max_other").isNotNull()
-                & (F.col(count_col) > F.lit(factor) * F.col("_max_other")))
-    return flagged.where(~F.coalesce(dominant, F.lit(False))).drop("_max_other")
+    largest_other = counts.where(F.col(name_col) != F.lit(label)).agg(F.max(count_col)).scalar()
+    dominant = (F.col(name_col) == F.lit(label)) & (F.col(count_col) > F.lit(factor) * largest_other)
+    return counts.where(~F.coalesce(dominant, F.lit(False)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlink.functions.dates import (DEFAULT_AS_OF, primary_review_time, review_date,
                                       secondary_review_time)
 from feedlink.functions.values import map_lookup, namespace_id, strip_ws, to_count, to_number
-from feedlink.operators.keys import ids_by_first_seen, number_values
+from feedlink.operators.keys import ids_by_first_seen, sequential_ids
 from feedlink.operators.relational import conform_columns, drop_incomplete
 from feedlink.plans import rules as R
 from feedlink.sources.tables import ORD, RAW_SCHEMAS
@@ -106,8 +106,8 @@ def secondary_city_ids(df: DataFrame) -> DataFrame:
     other names by falling row count, ties by name; Unknown is 0. One row per name seen."""
     counts = df.groupBy("city_name").agg(F.count(F.lit(1)).alias("row_count"))
     others = counts.where(~F.col("city_name").isin(R.PINNED_CITIES + [R.UNKNOWN]))
-    numbered = number_values(others, [F.col("row_count").desc(), F.col("city_name")], "city_id",
-                             start=len(R.PINNED_CITIES) + 1)
+    numbered = sequential_ids(others, [F.col("row_count").desc(), F.col("city_name")], "city_id",
+                              start=len(R.PINNED_CITIES) + 1)
     pinned_ids = {name: i + 1 for i, name in enumerate(R.PINNED_CITIES)}
     pinned = (counts.where(F.col("city_name").isin(R.PINNED_CITIES + [R.UNKNOWN]))
               .withColumn("city_id", F.coalesce(map_lookup(pinned_ids, "city_name"), F.lit(0)).cast("long")))
@@ -119,8 +119,8 @@ def secondary_district_ids(df: DataFrame) -> DataFrame:
     then unseen names numbered from FIRST_NEW_DISTRICT_ID in ascending name order."""
     keys = df.select(F.lower("district_name").alias("district_key")).where(F.col("district_key").isNotNull()).distinct()
     known = keys.withColumn("district_id", map_lookup(R.DISTRICT_IDS, "district_key").cast("long"))
-    new = number_values(known.where(F.col("district_id").isNull()).select("district_key"),
-                        [F.col("district_key")], "district_id", start=R.FIRST_NEW_DISTRICT_ID)
+    new = sequential_ids(known.where(F.col("district_id").isNull()).select("district_key"),
+                         ["district_key"], "district_id", start=R.FIRST_NEW_DISTRICT_ID)
     return known.where(F.col("district_id").isNotNull()).unionByName(new)
 
 

@@ -7,7 +7,7 @@ food types that are 0 or dangling at the default member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlink.operators.integrity import reference_status
@@ -19,19 +19,14 @@ from feedlink.plans import rules as R
 def name_unknown_food_type(food_types: DataFrame) -> DataFrame:
     """Member 0 is named Unknown, then deleted if member 1 exists, else renumbered to 1.
 
-    The existence test is a window over the whole food-type dimension (one row per
-    category pair), not over a fact table.
+    The existence test is a subquery with one value, so no task sees the whole dimension.
     """
-    whole = Window.partitionBy(F.lit(1))
-    has_default = F.max((F.col("food_type_id") == R.DEFAULT_FOOD_TYPE_ID).cast("int")).over(whole) == 1
+    has_default = food_types.where(F.col("food_type_id") == R.DEFAULT_FOOD_TYPE_ID).exists()
     is_unknown = F.col("food_type_id") == R.UNKNOWN_FOOD_TYPE_ID
-    df = (food_types.withColumn("_has_default", has_default)
-          .withColumn("food_type_name",
-                      F.when(is_unknown, F.lit(R.UNKNOWN)).otherwise(F.col("food_type_name"))))
-    df = df.where(~(is_unknown & F.col("_has_default")))
-    df = df.withColumn("food_type_id",
-                       F.when(is_unknown, F.lit(R.DEFAULT_FOOD_TYPE_ID).cast("long")).otherwise(F.col("food_type_id")))
-    return df.drop("_has_default")
+    return (food_types.where(~(is_unknown & has_default))
+            .withColumn("food_type_name", F.when(is_unknown, F.lit(R.UNKNOWN)).otherwise(F.col("food_type_name")))
+            .withColumn("food_type_id", F.when(is_unknown, F.lit(R.DEFAULT_FOOD_TYPE_ID).cast("long"))
+                        .otherwise(F.col("food_type_id"))))
 
 
 def final_food_types(food_types: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from feedlink.functions.values import (integral_text, is_number, map_lookup, namespace_id,
                                        normalize_address, normalize_name, strip_float_suffix,
                                        to_integral, to_number)
-from feedlink.operators.keys import number_values, sequential_ids
+from feedlink.operators.keys import sequential_ids
 from feedlink.operators.linkage import link_records
 from feedlink.operators.relational import keep_first, remap_key, union_all
 from feedlink.plans import rules as R
@@ -81,9 +81,9 @@ def build_food_types(categories: DataFrame) -> DataFrame:
 
 def build_districts(scoped_a: DataFrame, scoped_b: DataFrame) -> DataFrame:
     """District dimension: distinct names of both platforms numbered 1..n in descending
-    code-point order, a null name last. One row per district name (a small dictionary)."""
+    code-point order, a null name last."""
     names = scoped_a.select("district_name").unionByName(scoped_b.select("district_name")).distinct()
-    numbered = number_values(names, [F.col("district_name").desc_nulls_last()], "district_id")
+    numbered = sequential_ids(names, [F.col("district_name").desc_nulls_last()], "district_id")
     return numbered.select("district_id", "district_name")
 
 

@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlink.functions.dates import DEFAULT_AS_OF
-from feedlink.operators.relational import drop_referenced, keep_first, keep_referenced
+from feedlink.operators.relational import (drop_incomplete, drop_later_copies, drop_referenced, keep_first,
+                                           keep_referenced)
 from feedlink.plans import cleaning as C
 from feedlink.plans import constraints as K
 from feedlink.plans import integration as I
@@ -196,7 +197,7 @@ class RestaurantModel:
 
     @cached_property
     def final_reviews(self) -> DataFrame:
-        return K.complete_unique(self.reviews, "rating_id")
+        return drop_later_copies(drop_incomplete(self.reviews), "rating_id")
 
     @cached_property
     def final_users(self) -> DataFrame:
@@ -213,7 +214,7 @@ class RestaurantModel:
     @cached_property
     def unique_dishes(self) -> DataFrame:
         """Dish after the null drop and key dedupe, before the restaurant check."""
-        return K.complete_unique(self.dishes, "dish_id")
+        return drop_later_copies(drop_incomplete(self.dishes), "dish_id")
 
     @cached_property
     def final_dishes(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlink.operators.keys import number_values
+from feedlink.operators.keys import sequential_ids
 from feedlink.sources.tables import ORD, split_order
 
 # Quoted empty fields (`""`) are read as this marker and turned back into empty strings;
@@ -66,7 +66,7 @@ def write_csv_by_split(df: DataFrame, path: str, order_col: str = ORD, keep_empt
     """
     o = F.col(order_col)
     files = df.select(o["src"].alias("_s"), o["file"].alias("_f")).distinct()
-    ranks = number_values(files, [F.col("_s"), F.col("_f")], "_rank")
+    ranks = sequential_ids(files, ["_s", "_f"], "_rank")
     keyed = df.join(F.broadcast(ranks), (o["src"] == F.col("_s")) & (o["file"] == F.col("_f")))
     split = F.concat(F.lpad(F.col("_rank").cast("string"), 12, "0"), F.lit("-"),
                      F.lpad(o["block"].cast("string"), 20, "0"))
