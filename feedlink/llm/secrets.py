@@ -30,7 +30,10 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Keys in JSON or source strings have their line breaks, and sometimes slashes, written with backslashes.
+ESCAPE = re.compile(r"\\+(?:[nrt]|(?=/))")
+KEY_BLOCK = re.compile(
+    rf"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|{ESCAPE.pattern})+)-----END \1-----")
 ENCODED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9A-Z])[A-Za-z0-9+/_-]{24,}={0,2}")
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -109,7 +112,7 @@ def structure_spans(text: str) -> list[tuple[str, int, int]]:
         spans += [("token", *match.span()) for match in SIGNED_TOKEN.finditer(text)
                   if is_token_header(match[0].split(".")[0])]
     if "PRIVATE KEY-----" in text:
-        spans += [("key", *match.span()) for match in KEY_BLOCK.finditer(text) if is_key(decoded(match[2]))]
+        spans += [("key", *match.span()) for match in KEY_BLOCK.finditer(text) if is_key(decoded(ESCAPE.sub("", match[2])))]
     for match in ENCODED_RUN.finditer(text):
         start, end = match.span()
         if any(a < end and start < b for _, a, b in spans):

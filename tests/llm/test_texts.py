@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -120,6 +121,16 @@ def test_secrets():
     assert secrets.is_key(der) and not secrets.is_key(der[:-1]) and not secrets.is_key(der + b"x")
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\\\\n"])
+def test_keys_with_written_line_breaks(line_break):
+    # An invented key without any secret in it.
+    body = base64.b64encode(bytes([0x30, 68, 2, 1, 0, 4, 63]) + bytes([255] * 63)).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", body[:64], body[64:], "-----END PRIVATE KEY-----"]
+    for key in (line_break.join(lines), line_break.join(lines).replace("/", "\\/")):
+        text = f'{{"private_key": "{key}{line_break}"}}'
+        assert secrets.find_secrets(text) == [("key", text.index(key), text.index(key) + len(key))]
+
+
 def test_redacting_nulls_and_overlaps(spark):
     rows = frame(spark, [None, "", "a password=0123456789abcdef b"]).select(secrets.redact("text").alias("t")).collect()
     assert [r["t"] for r in rows] == [None, "", "a [secret] b"]
