@@ -7,13 +7,16 @@ length). A field is constant where most lines agree and variable elsewhere; toge
 are the leaf's template.
 
 Licence notes, navigation and other boilerplate recur in documents that have nothing else
-in common. Copies of one document share all their lines instead, so they count as one
-family: documents with the same longest word. All steps are built-in Spark expressions.
+in common. Copies of one document share most of their text instead, so they count as one
+family. Copies are told by min-hashes over the word pairs of the whole document: sharing a
+few lines doesn't make documents copies. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import random
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.session import materialize
@@ -24,28 +27,48 @@ ALIKE = 6  # fields that a line must share with its leaf's template
 LEAST_FAMILIES = 10  # unrelated documents that make a template recurring
 FAMILY_SHARE = 5  # at least every fifth document with the template must be unrelated to the others
 
+# Documents with four fifths of their word pairs in common share a band almost always (98 %), those with a third rarely (4 %).
+BANDS, BAND_SIZE = 10, 5
+SAMPLED_PAIRS = 64  # about as many word pairs of a document are compared
+SAMPLE_RANGE = 1 << 20
+_SEEDED = random.Random(1)
+ORDERS = [[_SEEDED.getrandbits(63) for _ in range(BAND_SIZE)] for _ in range(BANDS)]
+
 DIGIT_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
-def longest_word(text: Column) -> Column:
-    """Length and spelling of the longest word, the last in order among equally long ones."""
-    return F.array_max(F.transform(F.split(text, r"\s"), lambda w: F.struct(F.length(w), w)))
+def document_bands(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``bands`` of its word pairs: hashes that near copies mostly have one of in common."""
+    # Exploding, unlike selecting, computes each array only once.
+    words = documents.where("trim(text) <> ''").select("doc_id", F.explode(F.array(F.split("text", " "))).alias("words"))
+    pairs = words.select("doc_id", F.explode(F.array(F.transform(
+        "words", lambda word, i: F.xxhash64(word, F.get("words", i + 1))))).alias("pairs"))
+    chosen = F.filter("pairs", lambda pair: pair.bitwiseAND(SAMPLE_RANGE - 1) * F.size("pairs") <= SAMPLED_PAIRS * SAMPLE_RANGE)
+    sampled = pairs.select("doc_id", F.explode(F.array(chosen)).alias("pairs"))
+    orders = F.array(*[F.array(*map(F.lit, band)) for band in ORDERS])
+    return sampled.select("doc_id", F.transform(orders, lambda band, i: F.xxhash64(i, F.transform(
+        band, lambda order: F.array_min(F.transform("pairs", lambda pair: pair.bitwiseXOR(order)))))).alias("bands"))
+
+
+def copy_families(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``family`` of documents that have near copies; the others are families of their own."""
+    bands = materialize(document_bands(documents), "document-bands").select("doc_id", F.explode("bands").alias("band"))
+    shared = (bands.groupBy("band").agg(F.min(F.xxhash64("doc_id")).alias("family"), F.count("*").alias("documents"))
+              .where("documents > 1").select("band", "family"))
+    return bands.join(materialize(shared, "shared-bands"), "band").groupBy("doc_id").agg(F.min("family").alias("family"))
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number, document ``family``, ``leaf`` and ``fields`` of lines with enough tokens."""
-    # Exploding, unlike selecting, computes a document's family and its tokens only once.
-    families = documents.select("doc_id", "text", F.explode(F.array(F.xxhash64(longest_word(F.col("text"))))).alias("family"))
+    """``doc_id``, ``line`` number, ``leaf`` and ``fields`` of lines with enough tokens."""
     parsed = F.transform(F.split("text", "\n"), lambda line: F.split(
         F.regexp_replace(F.trim(line), DIGIT_TOKEN, "<*>"), r"\s+"))
-    tokens = families.select("doc_id", "family", F.posexplode(parsed).alias("line", "tokens"))
+    tokens = documents.select("doc_id", F.posexplode(parsed).alias("line", "tokens"))
     count = F.size("tokens")
     bound = lambda i: F.floor(i * count / FIELDS).cast("int")
     fields = F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)),
                          lambda i: F.xxhash64(F.slice("tokens", bound(i) + 1, bound(i + 1) - bound(i))))
     return tokens.where(count >= LEADING).select(
-        "doc_id", "line", "family", F.xxhash64(count, F.slice("tokens", 1, LEADING)).alias("leaf"),
-        fields.alias("fields"))
+        "doc_id", "line", F.xxhash64(count, F.slice("tokens", 1, LEADING)).alias("leaf"), fields.alias("fields"))
 
 
 def recurring_leaves(lines: DataFrame) -> DataFrame:
@@ -68,8 +91,11 @@ def leaf_templates(lines: DataFrame) -> DataFrame:
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` number of every line with a recurring template."""
     lines = materialize(parsed_lines(documents), "parsed-lines")
-    leaves = materialize(recurring_leaves(lines), "recurring-leaves")
-    candidates = materialize(lines.join(leaves, "leaf"), "candidate-lines")
+    frequent = lines.groupBy("leaf").count().where(F.col("count") >= LEAST_FAMILIES).select("leaf")
+    families = materialize(copy_families(documents), "copy-families")
+    candidates = materialize(
+        lines.join(materialize(frequent, "frequent-leaves"), "leaf").join(families, "doc_id", "left")
+        .withColumn("family", F.coalesce("family", F.xxhash64("doc_id"))), "candidate-lines")
     templates = materialize(leaf_templates(candidates), "line-templates")
     shared = F.aggregate(F.zip_with("fields", "template", lambda x, y: F.coalesce((x == y).cast("int"), F.lit(0))),
                          F.lit(0), lambda total, same: total + same)

@@ -151,6 +151,27 @@ def test_recurring_lines(spark):
         assert rows[i]["n_dropped"] == (i < 20)
 
 
+def own_words(rng, count=12):
+    return " ".join("".join(rng.choice("abcdefghijk") for _ in range(6)) for _ in range(count))
+
+
+def dropped(spark, texts):
+    """Numbers of the documents that lose lines."""
+    rows = line_templates.drop_recurring_lines(frame(spark, texts)).where("n_dropped > 0").collect()
+    return sorted(r["doc_id"] for r in rows)
+
+
+def test_recurring_line_with_the_longest_word(spark):
+    rng = random.Random(3)
+    notice = "See the full terms at https://example.org/terms-of-use-and-privacy"
+    texts = [f"{own_words(rng)}\n{notice}\n{own_words(rng)}" for _ in range(20)]
+    # Near copies of one document, each with another word changed.
+    words = own_words(rng, 120).split()
+    texts += ["\n".join(" ".join((words[:i] + ["changed" * i] + words[i + 1:])[k:k + 12]) for k in range(0, 120, 12))
+              for i in range(60)]
+    assert dropped(spark, texts) == list(range(20))
+
+
 def test_language_held_out_accuracy(spark, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     rows = language.document_languages(spark, medium).join(table.select("doc_id", "lang"), "doc_id").collect()
