@@ -25,10 +25,10 @@ LEADING = 3  # tokens that lead to a leaf; shorter lines are never dropped
 FIELDS = 8
 ALIKE = 6  # fields that a line must share with its leaf's template
 LEAST_FAMILIES = 10  # unrelated documents that make a template recurring
-FAMILY_SHARE = 5  # at least every fifth document with the template must be unrelated to the others
 
-# Documents with four fifths of their word pairs in common share a band almost always (98 %), those with a third rarely (4 %).
-BANDS, BAND_SIZE = 10, 5
+# Documents with four fifths of their word pairs in common nearly always share enough bands (94 %), those with half rarely (2 %).
+BANDS, BAND_SIZE = 16, 5
+SHARED_BANDS = 3
 SAMPLED_PAIRS = 64  # about as many word pairs of a document are compared
 SAMPLE_RANGE = 1 << 20
 _SEEDED = random.Random(1)
@@ -38,7 +38,7 @@ DIGIT_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
 def document_bands(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``bands`` of its word pairs: hashes that near copies mostly have one of in common."""
+    """``doc_id`` and the ``bands`` of its word pairs: hashes of which near copies have several in common."""
     # Exploding, unlike selecting, computes each array only once.
     words = documents.where("trim(text) <> ''").select("doc_id", F.explode(F.array(F.split("text", " "))).alias("words"))
     pairs = words.select("doc_id", F.explode(F.array(F.transform(
@@ -55,7 +55,8 @@ def copy_families(documents: DataFrame) -> DataFrame:
     bands = materialize(document_bands(documents), "document-bands").select("doc_id", F.explode("bands").alias("band"))
     shared = (bands.groupBy("band").agg(F.min(F.xxhash64("doc_id")).alias("family"), F.count("*").alias("documents"))
               .where("documents > 1").select("band", "family"))
-    return bands.join(materialize(shared, "shared-bands"), "band").groupBy("doc_id").agg(F.min("family").alias("family"))
+    alike = bands.join(materialize(shared, "shared-bands"), "band").groupBy("doc_id", "family").count()
+    return alike.where(F.col("count") >= SHARED_BANDS).groupBy("doc_id").agg(F.min("family").alias("family"))
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
@@ -72,11 +73,9 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
 
 
 def recurring_leaves(lines: DataFrame) -> DataFrame:
-    """Leaves whose lines come from enough documents that are no copies of each other."""
-    families = lines.groupBy("leaf", "family").agg(F.count("*").alias("lines"))
-    return (families.groupBy("leaf").agg(F.count("*").alias("families"), F.sum("lines").alias("lines"))
-            .where((F.col("families") >= LEAST_FAMILIES) & (F.col("families") * FAMILY_SHARE >= F.col("lines")))
-            .select("leaf"))
+    """Leaves whose lines come from enough documents that are no copies of each other, however many copies there are."""
+    families = lines.groupBy("leaf", "family").agg(F.lit(1).alias("one"))
+    return families.groupBy("leaf").count().where(F.col("count") >= LEAST_FAMILIES).select("leaf")
 
 
 def leaf_templates(lines: DataFrame) -> DataFrame:

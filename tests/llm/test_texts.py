@@ -172,6 +172,15 @@ def test_recurring_line_with_the_longest_word(spark):
     assert dropped(spark, texts) == list(range(20))
 
 
+def test_recurring_line_in_many_copies(spark):
+    rng = random.Random(4)
+    notice = "This work may be shared under the same terms"
+    texts = [f"{own_words(rng)}\n{notice}\n{own_words(rng)}" for _ in range(13)]
+    texts += texts[-1:] * 150
+    assert dropped(spark, texts) == list(range(len(texts)))
+    assert dropped(spark, [own_words(rng) + f"\n{notice}" * 7 for _ in range(12)]) == list(range(12))
+
+
 def test_language_held_out_accuracy(spark, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     rows = language.document_languages(spark, medium).join(table.select("doc_id", "lang"), "doc_id").collect()
