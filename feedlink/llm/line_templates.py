@@ -1,10 +1,10 @@
 """Removal of lines whose template recurs across unrelated documents.
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of tokens, then
-the leading tokens, with every token that holds a digit counted as variable. In a leaf,
-lines are compared field by field (each line has the same number of fields, whatever its
-length). A field is constant where most lines agree and variable elsewhere; together they
-are the leaf's template.
+the leading tokens, with every token that holds a digit counted as variable. The other
+tokens of a line form up to five fields. A template is a leaf with the values of more than
+half of its fields, and the rest variable. A leaf has any number of templates, and each is
+counted on its own, so lines that differ can't hide each other.
 
 Licence notes, navigation and other boilerplate recur in documents that have nothing else
 in common. Copies of one document share most of their text instead, so they count as one
@@ -15,6 +15,7 @@ few lines doesn't make documents copies. All steps are built-in Spark expression
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from feedlink.session import materialize
 
 LEADING = 3  # tokens that lead to a leaf; shorter lines are never dropped
-FIELDS = 8
-ALIKE = 6  # fields that a line must share with its leaf's template
+FIELDS = 5
+# By number of fields: the sets of fields, as bits, that may vary while most of them agree.
+VARIABLE = [[sum(1 << i for i in chosen) for chosen in combinations(range(size), max(size - 1, 0) // 2)]
+            for size in range(FIELDS + 1)]
 LEAST_FAMILIES = 10  # unrelated documents that make a template recurring
 
 # Documents with four fifths of their word pairs in common nearly always share enough bands (94 %), those with half rarely (2 %).
@@ -65,26 +68,27 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
         F.regexp_replace(F.trim(line), DIGIT_TOKEN, "<*>"), r"\s+"))
     tokens = documents.select("doc_id", F.posexplode(parsed).alias("line", "tokens"))
     count = F.size("tokens")
-    bound = lambda i: F.floor(i * count / FIELDS).cast("int")
-    fields = F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)),
+    rest = F.greatest(count - LEADING, F.lit(0))
+    size = F.least(rest, F.lit(FIELDS))
+    bound = lambda i: LEADING + F.floor(i * rest / size).cast("int")
+    fields = F.transform(F.slice(F.array(*map(F.lit, range(FIELDS))), F.lit(1), size),
                          lambda i: F.xxhash64(F.slice("tokens", bound(i) + 1, bound(i + 1) - bound(i))))
     return tokens.where(count >= LEADING).select(
         "doc_id", "line", F.xxhash64(count, F.slice("tokens", 1, LEADING)).alias("leaf"), fields.alias("fields"))
 
 
-def recurring_leaves(lines: DataFrame) -> DataFrame:
-    """Leaves whose lines come from enough documents that are no copies of each other, however many copies there are."""
-    families = lines.groupBy("leaf", "family").agg(F.lit(1).alias("one"))
-    return families.groupBy("leaf").count().where(F.col("count") >= LEAST_FAMILIES).select("leaf")
+def with_templates(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``family`` of lines, once for every ``template`` that they fit."""
+    variable = F.array(*[F.array(*map(F.lit, sets)) for sets in VARIABLE])
+    templates = F.transform(F.get(variable, F.size("fields")), lambda bits: F.xxhash64("leaf", bits, F.transform(
+        "fields", lambda value, i: F.when(F.getbit(bits, i) == 0, value))))
+    return lines.select("doc_id", "line", "family", F.explode(templates).alias("template"))
 
 
-def leaf_templates(lines: DataFrame) -> DataFrame:
-    """``leaf`` and its ``template``: the commonest value of each field, null where none prevails."""
-    values = lines.select("leaf", F.posexplode("fields").alias("field", "value")).groupBy("leaf", "field", "value").count()
-    constant = F.when(2 * F.max("count") > F.sum("count"), F.max_by("value", "count"))
-    return (values.groupBy("leaf", "field").agg(constant.alias("value"))
-            .groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("field", "value"))).alias("template"))
-            .select("leaf", F.col("template.value").alias("template")))
+def recurring_templates(lines: DataFrame) -> DataFrame:
+    """Templates in enough documents that are no copies of each other, however many copies there are."""
+    families = lines.select("template", "family").distinct()
+    return families.groupBy("template").count().where(F.col("count") >= LEAST_FAMILIES).select("template")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -92,15 +96,10 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     lines = materialize(parsed_lines(documents), "parsed-lines")
     frequent = lines.groupBy("leaf").count().where(F.col("count") >= LEAST_FAMILIES).select("leaf")
     families = materialize(copy_families(documents), "copy-families")
-    candidates = materialize(
+    candidates = with_templates(materialize(
         lines.join(materialize(frequent, "frequent-leaves"), "leaf").join(families, "doc_id", "left")
-        .withColumn("family", F.coalesce("family", F.xxhash64("doc_id"))), "candidate-lines")
-    templates = materialize(leaf_templates(candidates), "line-templates")
-    shared = F.aggregate(F.zip_with("fields", "template", lambda x, y: F.coalesce((x == y).cast("int"), F.lit(0))),
-                         F.lit(0), lambda total, same: total + same)
-    alike = materialize(candidates.join(templates, "leaf").where(shared >= ALIKE)
-                        .select("doc_id", "line", "family", "leaf"), "template-lines")
-    return alike.join(materialize(recurring_leaves(alike), "recurring-templates"), "leaf").select("doc_id", "line")
+        .withColumn("family", F.coalesce("family", F.xxhash64("doc_id"))), "candidate-lines"))
+    return candidates.join(materialize(recurring_templates(candidates), "recurring-templates"), "template").select("doc_id", "line")
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     documents with boilerplate. ``doc_id`` names a document, so it must not repeat.
     """
     dropped = (recurring_lines(documents.select("doc_id", "text")).groupBy("doc_id")
-               .agg(F.collect_list("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc_id"))
+               .agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc_id"))
     lines = F.split("text", "\n")
     joined = (documents.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
               .withColumn("_dropped", F.when(F.size("_dropped") < F.size(lines), F.col("_dropped"))))

@@ -181,6 +181,14 @@ def test_recurring_line_in_many_copies(spark):
     assert dropped(spark, [own_words(rng) + f"\n{notice}" * 7 for _ in range(12)]) == list(range(12))
 
 
+def test_several_templates_in_a_leaf(spark):
+    rng = random.Random(6)
+    notices = ["Licensed under the Apache License, Version 2.0."] * 18 + ["Licensed under the Mozilla Public License, 2.0."] * 12
+    ordinary = [f"Licensed under the {own_words(rng, 4)}" for _ in range(40)]
+    texts = [f"{own_words(rng)}\n{line}\n{own_words(rng)}" for line in notices + ordinary]
+    assert dropped(spark, texts) == list(range(30))
+
+
 def test_language_held_out_accuracy(spark, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     rows = language.document_languages(spark, medium).join(table.select("doc_id", "lang"), "doc_id").collect()
