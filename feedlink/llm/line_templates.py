@@ -4,7 +4,9 @@ Lines are parsed like log messages, by a tree of fixed depth: the number of toke
 the leading tokens, with every token that holds a digit counted as variable. The other
 tokens of a line form up to five fields. A template is a leaf with the values of more than
 half of its fields, and the rest variable. A leaf has any number of templates, and each is
-counted on its own, so lines that differ can't hide each other.
+counted on its own, so lines that differ can't hide each other. Lines of one or two tokens,
+such as any line in a script without spaces, are matched whole, with only their digits
+variable. Lines without a word, such as rules, brackets and numbers, are never dropped.
 
 Licence notes, navigation and other boilerplate recur in documents that have nothing else
 in common. Copies of one document share most of their text instead, so they count as one
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlink.session import materialize
 
-LEADING = 3  # tokens that lead to a leaf; shorter lines are never dropped
+LEADING = 3  # tokens that lead to a leaf
 FIELDS = 5
 # By number of fields: the sets of fields, as bits, that may vary while most of them agree.
 VARIABLE = [[sum(1 << i for i in chosen) for chosen in combinations(range(size), max(size - 1, 0) // 2)]
@@ -37,6 +39,7 @@ SAMPLE_RANGE = 1 << 20
 _SEEDED = random.Random(1)
 ORDERS = [[_SEEDED.getrandbits(63) for _ in range(BAND_SIZE)] for _ in range(BANDS)]
 
+LETTER = r"\p{L}"
 DIGIT_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
@@ -63,18 +66,21 @@ def copy_families(documents: DataFrame) -> DataFrame:
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number, ``leaf`` and ``fields`` of lines with enough tokens."""
-    parsed = F.transform(F.split("text", "\n"), lambda line: F.split(
-        F.regexp_replace(F.trim(line), DIGIT_TOKEN, "<*>"), r"\s+"))
-    tokens = documents.select("doc_id", F.posexplode(parsed).alias("line", "tokens"))
+    """``doc_id``, ``line`` number, ``leaf`` and ``fields`` of lines with a word."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
+        F.col("content").rlike(LETTER))
+    tokens = lines.select("doc_id", "line", "content", F.explode(F.array(F.split(
+        F.regexp_replace(F.trim("content"), DIGIT_TOKEN, "<*>"), r"\s+"))).alias("tokens"))
     count = F.size("tokens")
     rest = F.greatest(count - LEADING, F.lit(0))
     size = F.least(rest, F.lit(FIELDS))
     bound = lambda i: LEADING + F.floor(i * rest / size).cast("int")
     fields = F.transform(F.slice(F.array(*map(F.lit, range(FIELDS))), F.lit(1), size),
                          lambda i: F.xxhash64(F.slice("tokens", bound(i) + 1, bound(i + 1) - bound(i))))
-    return tokens.where(count >= LEADING).select(
-        "doc_id", "line", F.xxhash64(count, F.slice("tokens", 1, LEADING)).alias("leaf"), fields.alias("fields"))
+    leaf = F.when(count < LEADING, F.xxhash64(F.regexp_replace(F.trim("content"), "[0-9]+", "0"))).otherwise(
+        F.xxhash64(count, F.slice("tokens", 1, LEADING)))
+    has_word = (count < LEADING) | F.exists("tokens", lambda token: token.rlike(LETTER))
+    return tokens.where(has_word).select("doc_id", "line", leaf.alias("leaf"), fields.alias("fields"))
 
 
 def with_templates(lines: DataFrame) -> DataFrame:
@@ -112,8 +118,9 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     dropped = (recurring_lines(documents.select("doc_id", "text")).groupBy("doc_id")
                .agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc_id"))
     lines = F.split("text", "\n")
+    filled = F.size(F.filter(lines, lambda line: F.trim(line) != ""))
     joined = (documents.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
-              .withColumn("_dropped", F.when(F.size("_dropped") < F.size(lines), F.col("_dropped"))))
+              .withColumn("_dropped", F.when(F.size("_dropped") < filled, F.col("_dropped"))))
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     return joined.withColumns({
         "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept),

@@ -189,6 +189,16 @@ def test_several_templates_in_a_leaf(spark):
     assert dropped(spark, texts) == list(range(30))
 
 
+def test_short_lines(spark):
+    rng = random.Random(7)
+    endings = "know why. like tea. see him. want it. feel well. go out. eat fish. hear you. sing well. run far. read much. own cats."
+    ordinary = [f"I do not {ending.strip()}." for ending in endings.split(".")[:-1]]
+    texts = [f"{own_words(rng)}\n{line}" for line in ordinary]
+    assert dropped(spark, texts + [f"{own_words(rng)}\n{line}\n{own_words(rng)}" for line in ["}", "---", "12"] * 12]) == []
+    for notice in ("Privacy Policy", "Home", "\u7248\u6743\u6240\u67092020\u5e74"):
+        assert dropped(spark, [f"{text}\n{notice}" for text in texts] + [f"{notice}\n\n"]) == list(range(12))
+
+
 def test_language_held_out_accuracy(spark, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     rows = language.document_languages(spark, medium).join(table.select("doc_id", "lang"), "doc_id").collect()
