@@ -15,8 +15,6 @@ from feedlink.llm import language, line_templates, packing, secrets, shingle_joi
 from feedlink.llm.byte_pairs import rank_file
 from feedlink.session import materialize
 
-LEAST_LANGUAGE_SCORE = 0.3  # below it, no language is likelier than chance among a few
-
 
 def with_text(documents: DataFrame, text: Column | str) -> DataFrame:
     """Replace the text of documents and the length that goes with it."""
@@ -25,11 +23,15 @@ def with_text(documents: DataFrame, text: Column | str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, and those in no language that the labels teach."""
+    """Drop documents without text or letters, and those in no language that the labels teach.
+
+    A labelled document is in a taught language; the others are judged by their n-grams.
+    """
     model = language.fit_language_model(documents)
     found = documents.withColumn("_language", language.identify("text", model))
-    known = (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*documents.columns)
+    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
+    familiar = language.is_familiar(unlabelled, language.fit_familiarity(documents))
+    return found.where((F.col("_language.lang_pred") != language.UNKNOWN) & familiar).select(*documents.columns)
 
 
 def drop_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ into a fixed number of buckets, so a model has the same size whatever the corpus
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ CALIBRATION_SHARE = 5  # every fifth of them only sets the temperature
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1  # learning rate and elastic net of the fit
 UNKNOWN = "und"
+STRANGER = 0.1  # by so much a text may be stranger than the held-back documents of a language
+LEAST_TAUGHT = 10  # with fewer documents of a language, any text may be in it
 
 # Odd multipliers that spread the n-grams of each length over the buckets.
 SPREAD = tuple(np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
@@ -121,6 +124,15 @@ def fit_temperature(scores: np.ndarray, languages: np.ndarray) -> float:
     return float(candidates[int(np.argmin(loss))])
 
 
+def chosen_documents(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """About ``per_language`` documents of each language and their ``position``, by a hash of their text."""
+    buckets = 1_000_000
+    position = F.pmod(F.xxhash64("text"), F.lit(buckets))
+    share = F.create_map(*[F.lit(x) for lang in sizes
+                           for x in (lang, min(buckets, round(buckets * per_language / sizes[lang])))])
+    return labelled.withColumn("position", position).where(F.col("position") < share[F.col("lang")])
+
+
 def fit_language_model(labelled: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows in which either is null are left out.
 
@@ -134,11 +146,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = FITTED_PER_LANGU
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), 1.0)
     idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(labelled))) + 1
 
-    buckets = 1_000_000
-    position = F.pmod(F.xxhash64("text"), F.lit(buckets))
-    share = F.create_map(*[F.lit(x) for lang in languages
-                           for x in (lang, min(buckets, round(buckets * per_language / sizes[lang])))])
-    chosen = labelled.withColumn("position", position).where(F.col("position") < share[F.col("lang")])
+    chosen = chosen_documents(labelled, sizes, per_language)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((row["position"], row["text"], row["lang"]) for batch in batches for row in batch.to_pylist())
@@ -155,6 +163,61 @@ def fit_language_model(labelled: DataFrame, per_language: int = FITTED_PER_LANGU
     return LanguageModel(languages, idf, weights, fitted["temperature"])
 
 
+def letter_counts(text: str) -> np.ndarray:
+    """N-gram counts of a text's words, without digits and punctuation."""
+    return ngram_counts(re.sub(r"[\W\d_]+", " ", text))
+
+
+@dataclass(frozen=True)
+class Familiarity:
+    """How rare each bucket is in each language (0 to 1), and how rare a text's n-grams may be on average."""
+
+    rarity: np.ndarray
+    limits: np.ndarray
+
+    def knows(self, text: str) -> bool:
+        """Whether a text's n-grams are common enough in at least one language."""
+        counts = letter_counts(text)
+        return bool((self.rarity @ counts / counts.sum() <= self.limits).any())
+
+
+def fit_familiarity(labelled: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> Familiarity:
+    """Learn from ``text`` and ``lang`` which texts are in none of the languages.
+
+    The likeliest of a few languages always has a fair share, so a language model's score
+    can't tell. The limits come from documents that are held back.
+    """
+    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return Familiarity(np.zeros((0, BUCKETS)), np.zeros(0))
+
+    def fit(documents: pa.Table) -> pa.Table:
+        texts = [row["text"] for row in sorted(documents.to_pylist(), key=lambda row: (row["position"], row["text"]))]
+        taught = [text for i, text in enumerate(texts) if i % CALIBRATION_SHARE]
+        found = np.zeros(BUCKETS)
+        for text in taught:
+            found += letter_counts(text) > 0
+        rarity = 1 - np.log1p(found) / np.log1p(max(len(taught), 1))
+        held_back = [counts @ rarity / counts.sum() for counts in map(letter_counts, texts[::CALIBRATION_SHARE])]
+        limit = max(held_back) + STRANGER if len(texts) >= LEAST_TAUGHT else 1.0
+        return pa.table({"rarity": [rarity.tobytes()], "limit": [float(limit)]})
+
+    chosen = chosen_documents(labelled, sizes, per_language)
+    rows = chosen.groupBy("lang").applyInArrow(fit, "rarity binary, limit double").collect()
+    return Familiarity(np.array([np.frombuffer(row["rarity"]) for row in rows]).reshape(-1, BUCKETS),
+                       np.array([row["limit"] for row in rows]))
+
+
+def is_familiar(text: Column | str, familiarity: Familiarity) -> Column:
+    """Whether a text is in one of the languages learnt; true for null."""
+    @F.pandas_udf("boolean")
+    def familiar(texts: pd.Series) -> pd.Series:
+        return pd.Series([text is None or familiarity.knows(text) for text in texts], dtype=bool)
+
+    return familiar(text)
+
+
 def identify(text: Column | str, model: LanguageModel) -> Column:
     """``struct<lang_pred, score>`` of a text column."""
     @F.pandas_udf("lang_pred string, score double")
