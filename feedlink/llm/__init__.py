@@ -13,4 +13,7 @@ of Parquet tables:
 - ``byte_pairs``: byte-level tokenising and its inverse.
 - ``vector_join``: vectors within a cosine threshold.
 - ``vector_search``: nearest neighbours of query vectors.
+- ``filter_audit``: what filters of documents remove in every order.
+- ``personal_data``: addresses, numbers and other identifiers of persons in text.
+- ``vector_codes``: compression of vectors to a few bytes.
 """
