@@ -167,6 +167,7 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by form, and where each of them stands."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     by_form = F.filter("spans", lambda s: s["kind"] != OTHER)
     return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

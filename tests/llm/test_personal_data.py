@@ -5,6 +5,7 @@ All names, numbers and addresses are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -72,5 +73,15 @@ def test_trust_spreads_between_introductions(spark):
     assert scores[1] > personal_data.TRUSTED and scores[3] == 0
 
 
+def test_report(spark, tmp_path):
+    texts = ["é a@b.cc, +1 555 010 0000", None, "1.2.3.4, 4111 1111 1111 1111, 5.6.7.8"]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in personal_data.personal_data_report(spark, str(tmp_path)).collect()}
+    listed = {0: "email:2:8,phone:10:25", 1: "", 2: "ip:0:7,card:9:28,ip:30:37"}
+    assert {i: r["spans"] for i, r in rows.items()} == listed
+    assert {i: r["base_sha256"] for i, r in rows.items()} == {i: hashlib.sha256(x.encode()).hexdigest() for i, x in listed.items()}
+    assert [rows[2][f"n_{kind}"] for kind in personal_data.KINDS] == [0, 2, 1, 0]
+
+
 def test_no_documents(spark):
     assert personal_data.find_personal_data(frame(spark, [])).count() == 0
