@@ -205,6 +205,29 @@ def build_platform_ratings(restaurants: DataFrame, scoped_a: DataFrame, scoped_b
                            F.struct("_sec", "_rord", "_sid", "_pp").alias(ORD))
 
 
+def refused_ids(scoped_a: DataFrame, clean_reviews_a: DataFrame, clean_dishes_a: DataFrame) -> DataFrame:
+    """Platform A rows whose restaurant id can't become an integer.
+
+    Integration needs one for listings and reviews (``stops_run``) and leaves dishes without one out."""
+    def refused(table: str, df: DataFrame, row_id: str, id_col: str, stops_run: bool) -> DataFrame:
+        return df.where(~is_number(id_col)).select(
+            F.lit(table).alias("table_name"), F.col(row_id).cast("string").alias("row_id"), F.col(id_col).alias("restaurant_id"),
+            F.when(F.col(id_col).isNull(), "null").otherwise("not a number").alias("reason"), F.lit(stops_run).alias("stops_run"))
+
+    return union_all([refused("a_restaurants", scoped_a, "original_id", "original_id", True),
+                      refused("a_reviews", clean_reviews_a, "rating_id", "restaurant_id", True),
+                      refused("a_dishes", clean_dishes_a, "dish_id", "restaurant_id", False)])
+
+
+def require_integer_ids(refused: DataFrame, path: str) -> None:
+    """Write refused rows to ``path``, and fail if any of them stops the run."""
+    refused.write.mode("overwrite").parquet(path)
+    stopping = refused.sparkSession.read.parquet(path).where("stops_run").groupBy("table_name").count().orderBy("table_name")
+    found = ", ".join(f"{r['table_name']}.restaurant_id: {r['count']} rows" for r in stopping.collect())  # two tables at most
+    if found:
+        raise ValueError(f"restaurant ids that can't become integers ({found}); see {path}")
+
+
 def literal_city(spark) -> DataFrame:
     schema = T.StructType([T.StructField("city_id", T.LongType()), T.StructField("city_name", T.StringType())])
     return spark.createDataFrame(R.CITY_ROWS, schema)

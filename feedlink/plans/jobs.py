@@ -1,13 +1,15 @@
 """Whole jobs: cleaning, integration (stages one to seven), CSV round trip.
 
-Stages hand tables to each other as headed UTF-8 CSV (written in table order, so
-keep-first rules downstream see the same order). The seven-stage run records a marker
-per finished stage; a restarted run skips finished stages and rewrites (overwrites)
-every output of the stage that was interrupted, so nothing is appended twice.
+Every table is written as headed UTF-8 CSV. Those that a later stage reads are stored as typed
+rows with their order as well (``feedlink.sources.stored``), so no stage sorts a table or parses
+CSV. Rows are counted while they are written. The seven-stage run records a marker per finished
+stage, with the row counts of its final tables; a restarted run skips finished stages and
+overwrites every output of the stage that was interrupted, so nothing is appended twice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +22,16 @@ from feedlink.operators.integrity import reference_counts
 from feedlink.operators.relational import (count_rows_if, drop_referenced, keep_referenced, rank_top, remap_key,
                                            union_all)
 from feedlink.plans import constraints as K
-from feedlink.plans.integration import feedback_labels, link_restaurants, primary_dishes, primary_reviews
+from feedlink.plans.integration import (feedback_labels, link_restaurants, primary_dishes, primary_reviews, refused_ids,
+                                        require_integer_ids)
 from feedlink.plans.merge import (fix_dish_ids, merge_dishes, merge_restaurants, merge_reviews, platform_ratings,
                                   platforms, users_first_seen)
 from feedlink.plans.rules import PRIMARY_KEYS
 from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, read_raw_feeds
 from feedlink.session import materialize, scratch_dir
-from feedlink.sources.csv import read_catalog, read_csv, read_exported_csv, write_csv, write_csv_by_split
+from feedlink.sources.csv import read_catalog, read_csv, read_exported_csv, write_csv
+from feedlink.sources.files import folder_bytes, path_exists, read_note, write_note
+from feedlink.sources.stored import load_table, save_table
 from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, FEED_RANK, ORD, RAW_SCHEMAS, public, read_feed
 
 S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
@@ -67,58 +72,26 @@ FINAL_TABLES = ["City", "Platform", "District", "Food_type", "Restaurant", "Dish
                 "flagged_b_restaurants"]
 
 
-# ---- file-system helpers (Hadoop API: works for local, HDFS and object stores) ----------
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _mark_done(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
-def _written_counts(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> DataFrame:
-    """(table_name, row_count) of written CSV tables, counting records, not lines."""
-    parts = [read_csv(spark, path, schema, with_order=False)
-             .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count")
-             for name, (path, schema) in tables.items()]
-    return union_all(parts)
+def row_counts(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_csv(spark, f"{folder}/{name}", CLEANED_SCHEMAS[name], CLEANED_RANK[name])
-            for name in CLEANED_NAMES}
+    return {name: load_table(spark, folder, name, CLEANED_SCHEMAS[name], CLEANED_RANK[name]) for name in CLEANED_NAMES}
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: read_csv(spark, f"{folder}/{name}", TABLE_SCHEMAS[name]) for name in names}
+    return {name: load_table(spark, folder, name, TABLE_SCHEMAS[name]) for name in names}
 
 
 # ---- cleaning job ---------------------------------------------------------------------
-# Cleaned tables that are narrow projections of their feed's scan: they keep table order
-# split by split, without the global sort the listing tables need (their dictionaries
-# are joined back after a shuffle).
 CLEANED_FEEDS = ["a_restaurants", "b_restaurants", "a_reviews", "b_reviews", "a_dishes", "b_dishes"]
-NARROW_CLEANED = ["reviews_a_cleaned", "reviews_b_cleaned", "dishes_a_cleaned", "dishes_b_cleaned"]
+
 
 def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Read the six raw feeds, write the six cleaned tables as CSV, return their row counts."""
-    raw = read_raw_feeds(spark, root)
-    cleaned = clean_feeds(raw, as_of)
-    for name in CLEANED_NAMES:
-        if name in NARROW_CLEANED:
-            write_csv_by_split(cleaned[name], f"{out_dir}/{name}")
-        else:
-            write_csv(cleaned[name], f"{out_dir}/{name}")
-    return _written_counts(spark, {n: (f"{out_dir}/{n}", CLEANED_SCHEMAS[n]) for n in CLEANED_NAMES})
+    """Read the six raw feeds, write the six cleaned tables, return their row counts."""
+    cleaned = clean_feeds(read_raw_feeds(spark, root), as_of)
+    return row_counts(spark, {name: save_table(cleaned[name], out_dir, name) for name in CLEANED_NAMES})
 
 
 def clean_exported_feeds(spark: SparkSession, csv_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -130,8 +103,8 @@ def clean_exported_feeds(spark: SparkSession, csv_dir: str, out_dir: str, as_of:
     cleaned = clean_feeds(raw, as_of)
     counts = []
     for name in CLEANED_NAMES:
-        write_csv(cleaned[name], f"{out_dir}/{name}")
-        table = read_csv(spark, f"{out_dir}/{name}", CLEANED_SCHEMAS[name], with_order=False)
+        save_table(cleaned[name], out_dir, name)
+        table = public(load_table(spark, out_dir, name, CLEANED_SCHEMAS[name]))
         nulls = sum((F.col(c).isNull().cast("long") for c in table.columns), F.lit(0).cast("long"))
         counts.append(table.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"))
                       .select(F.lit(name).alias("table_name"), "row_count", "null_cells"))
@@ -151,144 +124,155 @@ def merge_sources(spark: SparkSession, cleaned: Mapping[str, DataFrame], out_dir
         "users_table": users_first_seen(*reviews),
         "reviews_table": merge_reviews(*reviews),
     }
-    for name, table in tables.items():
-        write_csv(table, f"{out_dir}/{name}", order_col=None)
-    return _written_counts(spark, {name: (f"{out_dir}/{name}", public(table).schema) for name, table in tables.items()})
+    return row_counts(spark, {name: write_csv(table, f"{out_dir}/{name}", order_col=None) for name, table in tables.items()})
 
 
 # ---- stage one ------------------------------------------------------------------------
-def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
-                      table_dirs: dict[str, str] | None = None) -> DataFrame:
-    """Stage one: link duplicates once, build and write the eleven tables; return counts.
+def build_tables(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
+                 table_dirs: Mapping[str, str] | None = None, strict: bool = False) -> dict[str, int]:
+    """Stage one: link duplicates once, build and write the eleven tables; return their row counts.
 
     The mapping is written first and read back, so dishes, reviews and Temp reuse one
-    materialised linkage instead of recomputing it. The nine keyed tables are written in
-    table order (stage two keeps the first row per key); the side outputs are not.
-    ``table_dirs`` sends chosen tables to another folder (the final one) instead of
-    ``out_dir``, so no table is copied later."""
+    materialised linkage instead of recomputing it. ``table_dirs`` sends chosen tables to another
+    folder (the final one) instead of ``out_dir``, so no table is copied later. With ``strict``,
+    nothing is written but a list of refused rows if a restaurant id of a platform A listing or
+    review can't become an integer."""
     dirs = table_dirs or {}
-
-    def where(name: str) -> str:
-        return f"{dirs.get(name, out_dir)}/{name}"
-
     model = RestaurantModel(spark, read_cleaned(spark, cleaned_dir), categories)
-    write_csv(link_restaurants(model.scoped_a, model.scoped_b), where("duplicate_restaurant_mapping"),
-              order_col=None)
-    model.mapping = read_csv(spark, where("duplicate_restaurant_mapping"), TABLE_SCHEMAS["duplicate_restaurant_mapping"])
-    for name, df in model.stage_one().items():
-        if name == "duplicate_restaurant_mapping":
-            continue
-        write_csv(df, where(name), order_col=ORD if name in KEYED_TABLES else None)
+    if strict:
+        require_integer_ids(refused_ids(model.scoped_a, model.cleaned["reviews_a_cleaned"], model.cleaned["dishes_a_cleaned"]),
+                            f"{out_dir}/_reports/refused_ids")
+
+    def save(name: str, table: DataFrame) -> int:
+        if name in KEYED_TABLES and ORD not in table.columns:  # dimensions numbered without gaps or repeats
+            table = table.withColumn(ORD, F.col(PRIMARY_KEYS[name]))
+        return save_table(table, dirs.get(name, out_dir), name)
+
+    mapping = "duplicate_restaurant_mapping"
+    counts = {mapping: save(mapping, link_restaurants(model.scoped_a, model.scoped_b))}
+    model.mapping = load_table(spark, dirs.get(mapping, out_dir), mapping, TABLE_SCHEMAS[mapping])
+    counts |= {name: save(name, table) for name, table in model.stage_one().items() if name != mapping}
     write_csv(K.remap_report(model.dishes_before_remap, model.reviews_before_remap, model.mapping),
               f"{out_dir}/_reports/remap_report", order_col=None)
-    names = KEYED_TABLES + SIDE_OUTPUTS
-    return _written_counts(spark, {n: (where(n), TABLE_SCHEMAS[n]) for n in names})
+    return counts
+
+
+def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
+                      strict: bool = False) -> DataFrame:
+    """Stage one as a job of its own; returns one row per written table with its row count."""
+    return row_counts(spark, build_tables(spark, cleaned_dir, categories, out_dir, strict=strict))
 
 
 # ---- stage two ------------------------------------------------------------------------
-def enforce_constraints(spark: SparkSession, stage_one_dir: str, out_dir: str,
-                        table_dirs: dict[str, str] | None = None) -> DataFrame:
+def constrain_tables(spark: SparkSession, stage_one_dir: str, out_dir: str,
+                     table_dirs: Mapping[str, str] | None = None) -> dict[str, int]:
     """Stage two: unknown food type, null drop, keep-first per key, food-type repair.
 
     Rewrites the nine keyed tables (to ``out_dir``, or the folder ``table_dirs`` names for
-    a table) and writes the cleaning report, which it returns. Later stages only test
-    membership in these tables, so they are written without a global sort."""
+    a table), writes the cleaning report and returns the tables' row counts."""
     dirs = table_dirs or {}
     tables = read_tables(spark, stage_one_dir, KEYED_TABLES)
-    named = K.name_unknown_food_type(tables["Food_type"])
-    food_types = K.final_food_types(tables["Food_type"])
-    out = {"Food_type": food_types}
-    for name in KEYED_TABLES:
-        if name == "Food_type":
-            continue
-        key = PRIMARY_KEYS[name]
-        out[name] = K.complete_unique(tables[name], key)
-    out["Restaurant"] = K.repair_food_types(out["Restaurant"], food_types)
-    for name, df in out.items():
-        write_csv(df, f"{dirs.get(name, out_dir)}/{name}", order_col=None)
-    report = K.cleaning_report(tables, named)
-    write_csv(report, f"{out_dir}/_reports/cleaning_report", order_col=None)
-    return read_csv(spark, f"{out_dir}/_reports/cleaning_report", report.schema, with_order=False)
+    out = {name: K.complete_unique(tables[name], PRIMARY_KEYS[name]) for name in KEYED_TABLES if name != "Food_type"}
+    out["Food_type"] = K.final_food_types(tables["Food_type"])
+    out["Restaurant"] = K.repair_food_types(out["Restaurant"], out["Food_type"])
+    counts = {name: save_table(table, dirs.get(name, out_dir), name) for name, table in out.items()}
+    write_csv(K.cleaning_report(tables, K.name_unknown_food_type(tables["Food_type"])), f"{out_dir}/_reports/cleaning_report",
+              order_col=None)
+    return counts
+
+
+def enforce_constraints(spark: SparkSession, stage_one_dir: str, out_dir: str) -> DataFrame:
+    """Stage two as a job of its own; returns the cleaning report."""
+    constrain_tables(spark, stage_one_dir, out_dir)
+    return _cleaning_report(spark, out_dir)
+
+
+def _cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    schema = _schema(("table_name", S), ("original_rows", L), ("null_dropped", L), ("duplicate_dropped", L),
+                     ("final_rows", L), ("repeated_keys", L))
+    return read_csv(spark, f"{folder}/_reports/cleaning_report", schema, with_order=False)
 
 
 # ---- stages one to seven --------------------------------------------------------------
 def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_dir: str,
-                    stop_after: int | None = None) -> DataFrame:
+                    stop_after: int | None = None, strict: bool = False) -> DataFrame:
     """Run (or resume) stages one to seven; return (table_name, row_count) per final table.
 
     Layout under ``out_dir``: ``stage1``…``stage5`` hold intermediate tables,
     ``final`` every final table (each written once, by the stage that finalises it),
     ``reports`` the reports and ``_done/stageN`` the markers of finished stages.
     ``stop_after`` ends the run after that stage (a planned stop; run again to resume).
+    ``strict`` fails the run before it writes a table if a restaurant id can't become an integer.
     """
     final, reports = f"{out_dir}/final", f"{out_dir}/reports"
     s1, s2, s4 = f"{out_dir}/stage1", f"{out_dir}/stage2", f"{out_dir}/stage4"
 
     def stage1():
         categories = read_feed(spark, raw_root, "a_restaurant_categories")
-        to_final = {name: final for name in ["City", "Platform"] + SIDE_OUTPUTS}
-        integrate_sources(spark, cleaned_dir, categories, s1, to_final)
-        # City and Platform are final already; stage two also reads them from stage1.
-        for name in ["City", "Platform"]:
-            write_csv(read_tables(spark, final, [name])[name], f"{s1}/{name}", order_col=None)
+        counts = build_tables(spark, cleaned_dir, categories, s1, dict.fromkeys(SIDE_OUTPUTS, final), strict)
         write_csv(read_csv(spark, f"{s1}/_reports/remap_report", _remap_schema(), with_order=False),
                   f"{reports}/remap_report", order_col=None)
+        return {name: counts[name] for name in SIDE_OUTPUTS}
 
     def stage2():
-        to_final = {name: final for name in ["District", "Food_type", "Restaurant", "Review", "User", "Temp"]}
-        report = enforce_constraints(spark, s1, s2, to_final)
-        write_csv(report, f"{reports}/cleaning_report", order_col=None)
+        to_final = [name for name in KEYED_TABLES if name != "Dish"]
+        counts = constrain_tables(spark, s1, s2, dict.fromkeys(to_final, final))
+        write_csv(_cleaning_report(spark, s2), f"{reports}/cleaning_report", order_col=None)
+        return {name: counts[name] for name in to_final}
 
     def stage3():
         dish = read_tables(spark, s2, ["Dish"])["Dish"]
         t = read_tables(spark, final, ["Review", "duplicate_restaurant_mapping"])
         write_csv(K.residual_mapped_keys(dish, t["Review"], t["duplicate_restaurant_mapping"]),
                   f"{reports}/residual_mapped_keys", order_col=None)
+        return {}
 
     def stage4():
         dish = read_tables(spark, s2, ["Dish"])["Dish"]
         changed = dish.agg(count_rows_if(ends_with_float_suffix("dish_id")).alias("dish_ids_changed"),
                            count_rows_if(ends_with_float_suffix("category_id")).alias("category_ids_changed"))
         write_csv(changed, f"{reports}/dish_id_fixes", order_col=None)
-        write_csv(fix_dish_ids(dish), f"{s4}/Dish", order_col=None)
+        save_table(fix_dish_ids(dish), s4, "Dish")
+        return {}
 
     def stage5():
         dish = read_tables(spark, s4, ["Dish"])["Dish"]
         restaurants = read_tables(spark, final, ["Restaurant"])["Restaurant"]
-        write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish", order_col=None)
-        write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes", order_col=None)
-        write_csv(kept_and_removed("Dish", dish, restaurants, "restaurant_id"), f"{reports}/removed_dishes", order_col=None)
+        kept = write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish", order_col=None)
+        removed = write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes", order_col=None)
+        write_csv(kept_and_removed_counts(spark, "Dish", kept, removed), f"{reports}/removed_dishes", order_col=None)
+        return {"Dish": kept}
 
     def stage6():
         t = read_tables(spark, final, ["User", "Review"])
         write_csv(K.user_reference_check(t["Review"], t["User"]), f"{reports}/user_reference_check",
                   order_col=None)
         write_csv(K.validation_summary(t["User"], t["Review"]), f"{reports}/validation_summary", order_col=None)
+        return {}
 
     def stage7():
-        present = all(path_exists(spark, f"{raw_root}/{n}.parquet") for n in ("a_sentiment", "b_sentiment"))
-        if not present:
-            return
+        if not all(path_exists(spark, f"{raw_root}/{n}.parquet") for n in ("a_sentiment", "b_sentiment")):
+            return {}
         labels = feedback_labels(read_feed(spark, raw_root, "a_sentiment"), read_feed(spark, raw_root, "b_sentiment"))
-        reviews = read_tables(spark, final, ["Review"])["Review"]
-        accepted, rejected = K.split_labels(labels, reviews)
-        write_csv(accepted, f"{final}/Feedback_label", order_col=None)
-        write_csv(rejected, f"{final}/rejected_feedback_label", order_col=None)
-        write_csv(kept_and_removed("Feedback_label", labels, reviews, "rating_id"), f"{reports}/removed_labels",
-                  order_col=None)
-
-    stages: list[Callable[[], None]] = [stage1, stage2, stage3, stage4, stage5, stage6, stage7]
+        accepted, rejected = K.split_labels(labels, read_tables(spark, final, ["Review"])["Review"])
+        counts = {name: write_csv(table, f"{final}/{name}", order_col=None)
+                  for name, table in (("Feedback_label", accepted), ("rejected_feedback_label", rejected))}
+        write_csv(kept_and_removed_counts(spark, "Feedback_label", *counts.values()), f"{reports}/removed_labels", order_col=None)
+        return counts
+
+    counts: dict[str, int] = {}
+    stages: list[Callable[[], dict[str, int]]] = [stage1, stage2, stage3, stage4, stage5, stage6, stage7]
     for number, stage in enumerate(stages, start=1):
         marker = f"{out_dir}/_done/stage{number}"
-        if not path_exists(spark, marker):
-            stage()
-            _mark_done(spark, marker)
+        note = read_note(spark, marker) if path_exists(spark, marker) else ""
+        if not note:  # a marker cut off while it was written is empty
+            note = json.dumps(stage())
+            write_note(spark, marker, note)
+        counts |= json.loads(note)
         if stop_after is not None and number >= stop_after:
-            return spark.createDataFrame([], "table_name string, row_count bigint")
-    present = [n for n in FINAL_TABLES if path_exists(spark, f"{final}/{n}")]
-    counts = _written_counts(spark, {n: (f"{final}/{n}", TABLE_SCHEMAS[n]) for n in present})
-    write_csv(table_inventory(spark, final, present), f"{reports}/table_inventory", order_col=None)
-    return counts
+            return row_counts(spark, {})
+    write_csv(table_inventory(spark, final, counts), f"{reports}/table_inventory", order_col=None)
+    return row_counts(spark, counts)
 
 
 # ---- jobs on stored tables --------------------------------------------------------------
@@ -359,23 +343,20 @@ def kept_and_removed(name: str, child: DataFrame, parent: DataFrame, key: str) -
         (F.col("row_count") - F.col("matched_rows")).alias("removed_rows"))
 
 
+def kept_and_removed_counts(spark: SparkSession, name: str, kept: int, removed: int) -> DataFrame:
+    """As ``kept_and_removed``, from the numbers of rows written to either side."""
+    return spark.createDataFrame([(name, kept + removed, kept, removed)],
+                                 "table_name string, input_rows bigint, kept_rows bigint, removed_rows bigint")
+
+
 def _remap_schema() -> T.StructType:
     return _schema(("fact_table", S), ("secondary_id", S), ("primary_id", S), ("rows_affected", L))
 
 
-def table_inventory(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Rows (records) and bytes (sum of file sizes) per written table."""
-    parts = []
-    for name in names:
-        df = read_csv(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], with_order=False)
-        rows = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-        files = (spark.read.text(f"{folder}/{name}")
-                 .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-                 .distinct().agg(F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("bytes")))
-        parts.append(rows.select(F.lit(name).alias("table_name"), "row_count", F.lit(None).cast("long").alias("bytes")))
-        parts.append(files.select(F.lit(name).alias("table_name"), F.lit(None).cast("long").alias("row_count"), "bytes"))
-    return union_all(parts).groupBy("table_name").agg(F.max("row_count").alias("row_count"),
-                                                      F.max("bytes").alias("bytes"))
+def table_inventory(spark: SparkSession, folder: str, counts: Mapping[str, int]) -> DataFrame:
+    """Rows, as counted when they were written, and bytes of each CSV table in ``folder``; no table is read."""
+    return spark.createDataFrame([(name, rows, folder_bytes(spark, f"{folder}/{name}")) for name, rows in counts.items()],
+                                 "table_name string, row_count bigint, bytes bigint")
 
 
 # ---- queries over a feed folder ---------------------------------------------------------
@@ -404,6 +385,13 @@ def integration_end_to_end_query(spark: SparkSession, root: str) -> DataFrame:
     return run_integration(spark, cleaned_dir, root, scratch_dir(spark, "integration"))
 
 
+def refused_ids_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that strict integration refuses, written as a report."""
+    model = RestaurantModel.from_feeds(spark, root)
+    return materialize(refused_ids(model.scoped_a, model.cleaned["reviews_a_cleaned"], model.cleaned["dishes_a_cleaned"]),
+                       "refused-ids")
+
+
 def merge_sources_query(spark: SparkSession, root: str) -> DataFrame:
     return merge_sources(spark, clean_feeds(read_raw_feeds(spark, root)), scratch_dir(spark, "merged"))
 

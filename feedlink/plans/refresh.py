@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.operators.relational import drop_incomplete, keep_first, remap_key, union_all
 from feedlink.plans import integration as I
-from feedlink.plans.jobs import path_exists
 from feedlink.plans.model import RestaurantModel, clean_feeds
 from feedlink.session import materialize
+from feedlink.sources.files import path_exists
 from feedlink.sources.tables import ORD, public
 
 REBUILT_FEEDS = ["a_restaurants", "b_restaurants", "a_restaurant_categories", "a_sentiment", "b_sentiment"]

@@ -8,11 +8,10 @@ trims by default).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlink.operators.keys import sequential_ids
 from feedlink.sources.tables import ORD, split_order
 
 # Quoted empty fields (`""`) are read as this marker and turned back into empty strings;
@@ -32,8 +31,8 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, keep_empty_strings: bool = True,
-              order_col: str | None = ORD) -> None:
-    """Overwrite ``path`` with ``df`` as headed UTF-8 CSV.
+              order_col: str | None = ORD) -> int:
+    """Overwrite ``path`` with ``df`` as headed UTF-8 CSV; return the number of rows, counted while writing.
 
     When ``order_col`` is a column of ``df`` the rows are range-partitioned and sorted by
     it, so part files (named by partition index) hold the rows in table order and a
@@ -43,7 +42,9 @@ def write_csv(df: DataFrame, path: str, keep_empty_strings: bool = True,
     """
     if order_col and order_col in df.columns:
         df = df.orderBy(order_col)
-    out = df.select(*[F.col(f"`{c}`") for c in df.columns if not c.startswith("_")])
+    written = Observation()
+    out = df.select(*[F.col(f"`{c}`") for c in df.columns if not c.startswith("_")]).observe(
+        written, F.count(F.lit(1)).alias("rows"))
     writer = (out.write.mode("overwrite")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
@@ -53,34 +54,7 @@ def write_csv(df: DataFrame, path: str, keep_empty_strings: bool = True,
     if not keep_empty_strings:
         writer = writer.option("emptyValue", "")
     writer.csv(path)
-
-
-def write_csv_by_split(df: DataFrame, path: str, order_col: str = ORD, keep_empty_strings: bool = True) -> None:
-    """Overwrite ``path`` with ``df`` as headed UTF-8 CSV, keeping table order without a shuffle.
-
-    For frames that are a narrow projection of an ordered scan (no shuffle since the
-    scan), so every task holds whole input splits in order. Each split is written to its
-    own folder ``split=<file rank><split start>``; folder names sort in table order, and
-    a reader that orders by file path and position gets the rows back in order. The file
-    ranks come from the list of input files (one small row per file, broadcast).
-    """
-    o = F.col(order_col)
-    files = df.select(o["src"].alias("_s"), o["file"].alias("_f")).distinct()
-    ranks = sequential_ids(files, ["_s", "_f"], "_rank")
-    keyed = df.join(F.broadcast(ranks), (o["src"] == F.col("_s")) & (o["file"] == F.col("_f")))
-    split = F.concat(F.lpad(F.col("_rank").cast("string"), 12, "0"), F.lit("-"),
-                     F.lpad(o["block"].cast("string"), 20, "0"))
-    keyed = keyed.withColumn("split", split).sortWithinPartitions("split", order_col)
-    out = keyed.select(*[F.col(f"`{c}`") for c in df.columns if not c.startswith("_")], "split")
-    writer = (out.write.mode("overwrite").partitionBy("split")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("lineSep", "\n"))
-    for key, value in _COMMON.items():
-        writer = writer.option(key, value)
-    if not keep_empty_strings:
-        writer = writer.option("emptyValue", "")
-    writer.csv(path)
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, src: int = 0,

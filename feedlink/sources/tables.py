@@ -90,11 +90,13 @@ CLEANED_RANK = {name: (0 if "_a_" in name else 1) for name in CLEANED_SCHEMAS}
 def file_order() -> Column:
     """The file's path as text that sorts in writing order.
 
-    Part numbers have five digits until they need more, so among part files the shorter
-    name comes first: ``part-99999`` before ``part-100000``.
+    Folders come first. Part numbers have five digits until they need more, so among the part
+    files of a folder the shorter name comes first: ``part-99999`` before ``part-100000``.
     """
     path = F.col("_metadata.file_path")
-    return F.when(path.contains("/part-"), F.concat(F.lpad(F.length(path).cast("string"), 6, "0"), path)).otherwise(path)
+    name = F.substring_index(path, "/", -1)
+    folder = F.substring(path, F.lit(1), F.length(path) - F.length(name))
+    return F.when(name.startswith("part-"), F.concat(folder, F.lpad(F.length(name).cast("string"), 6, "0"), name)).otherwise(path)
 
 
 def parquet_order(src: int) -> Column:

@@ -26,9 +26,9 @@ from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.operators.relational import drop_incomplete, drop_referenced, keep_referenced, remap_key
 from feedlink.plans import cleaning as C
 from feedlink.plans import integration as I
-from feedlink.plans.jobs import path_exists
 from feedlink.plans.model import RestaurantModel
 from feedlink.session import scratch_dir
+from feedlink.sources.files import path_exists
 from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, parquet_order
 
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}

@@ -62,19 +62,3 @@ def test_catalog_scan_reports_missing_tables(spark):
     tables, failures = read_catalog(spark, folder, schemas)
     assert list(tables) == ["present"] and list(failures) == ["absent"]
     assert [tuple(r) for r in public(tables["present"]).collect()] == [(1, "a")]
-
-
-def test_split_layout_keeps_table_order(spark, tmp_path):
-    from feedlink.sources.csv import write_csv_by_split
-    from feedlink.sources.tables import read_parquet
-    src = str(tmp_path / "feed")
-    rows = [(i, f"text {i}, with comma" if i % 3 else "") for i in range(3000)]
-    df = spark.createDataFrame(rows, "id bigint, text string")
-    for part in range(4):
-        df.where(f"id >= {part * 750} and id < {(part + 1) * 750}").coalesce(1).write.parquet(f"{src}/f{part}")
-    scanned = read_parquet(spark, src + "/*")
-    write_csv_by_split(scanned, str(tmp_path / "out"))
-    back = read_csv(spark, str(tmp_path / "out"), df.schema)
-    ordered_ids = [r["id"] for r in back.orderBy("_ord").collect()]
-    assert ordered_ids == list(range(3000))
-    assert {r["text"] for r in back.where("id % 3 = 0").collect()} == {""}

@@ -8,7 +8,9 @@ from feedlink.functions.values import to_integral
 from feedlink.operators.relational import keep_first
 from feedlink.plans import catalog
 from feedlink.plans import integration
-from feedlink.sources.tables import ORD, read_parquet
+from feedlink.sources.csv import read_csv
+from feedlink.sources.stored import load_table, save_table
+from feedlink.sources.tables import ORD, public, read_parquet
 from tests.helpers import ordered
 
 
@@ -20,6 +22,26 @@ def test_first_row_past_99999_part_files(spark, tmp_path):
     assert [r["name"] for r in rows] == ["first"]
 
 
+def test_folders_come_before_part_numbers(spark, tmp_path):
+    for folder, number, name in (("split=1", 100000, "first"), ("split=2", 99999, "second")):
+        (tmp_path / folder).mkdir()
+        part = spark.createDataFrame([(1, name)], "id long, name string").toPandas()
+        part.to_parquet(tmp_path / folder / f"part-{number}-x.parquet")
+    rows = keep_first(read_parquet(spark, str(tmp_path)), ["id"]).collect()
+    assert [r["name"] for r in rows] == ["first"]
+
+
+def test_stored_rows_keep_their_order_however_they_are_split(spark, tmp_path):
+    rows = [(i % 500, f"text {i}\nline", None if i % 7 else "") for i in range(4000)]
+    table = ordered(spark, rows, "id long, text string, note string")
+    assert save_table(table.repartition(7, "text"), str(tmp_path), "t") == 4000
+    back = load_table(spark, str(tmp_path), "t", public(table).schema)
+    first = keep_first(back, ["id"]).collect()
+    assert {(r["id"], r["text"], r["note"]) for r in first} == set(rows[:500])
+    as_csv = read_csv(spark, f"{tmp_path}/t", public(table).schema, with_order=False)
+    assert sorted(map(repr, map(tuple, as_csv.collect()))) == sorted(map(repr, rows))
+
+
 def test_integral_values_are_truncated(spark):
     df = spark.createDataFrame([("12.9999999",), ("-3.9",), ("5.0",), ("9007199254740993",), ("x",)], "v string")
     assert [r[0] for r in df.select(to_integral("v")).collect()] == [12, -3, 5, 9007199254740993, None]
