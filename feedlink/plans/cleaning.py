@@ -60,7 +60,7 @@ def clean_primary_restaurants(raw: DataFrame) -> DataFrame:
     """Platform A listings with a city id, numbered by first appearance."""
     df = primary_listings(raw)
     # At most three city names exist, so the dictionary is a tiny broadcast.
-    cities = ids_by_first_seen(df, "city_name", "city_id")
+    cities = ids_by_first_seen(df, "city_name", [R.HCM_LONG_NAME, R.HANOI, R.OTHER_CITY], "city_id")
     df = df.join(F.broadcast(cities), "city_name", "left")
     return df.select(*PRIMARY_RESTAURANT_COLUMNS, ORD)
 
@@ -101,27 +101,24 @@ def standard_district(raw_district: Column, city_name: Column) -> Column:
             .otherwise(d))
 
 
-def secondary_city_ids(df: DataFrame) -> DataFrame:
-    """City dictionary of cleaned B rows: pinned cities first (1, 2, even if absent), then
-    other names by falling row count, ties by name; Unknown is 0. One row per name seen."""
-    counts = df.groupBy("city_name").agg(F.count(F.lit(1)).alias("row_count"))
-    others = counts.where(~F.col("city_name").isin(R.PINNED_CITIES + [R.UNKNOWN]))
-    numbered = sequential_ids(others, [F.col("row_count").desc(), F.col("city_name")], "city_id",
-                              start=len(R.PINNED_CITIES) + 1)
-    pinned_ids = {name: i + 1 for i, name in enumerate(R.PINNED_CITIES)}
-    pinned = (counts.where(F.col("city_name").isin(R.PINNED_CITIES + [R.UNKNOWN]))
-              .withColumn("city_id", F.coalesce(map_lookup(pinned_ids, "city_name"), F.lit(0)).cast("long")))
-    return numbered.unionByName(pinned)
+def secondary_place_ids(df: DataFrame) -> DataFrame:
+    """``kind``, ``name`` and ``id`` of every city and district (lower-cased) in cleaned B rows.
 
-
-def secondary_district_ids(df: DataFrame) -> DataFrame:
-    """District dictionary of cleaned B rows by lower-cased name: the fixed dictionary,
-    then unseen names numbered from FIRST_NEW_DISTRICT_ID in ascending name order."""
-    keys = df.select(F.lower("district_name").alias("district_key")).where(F.col("district_key").isNotNull()).distinct()
-    known = keys.withColumn("district_id", map_lookup(R.DISTRICT_IDS, "district_key").cast("long"))
-    new = sequential_ids(known.where(F.col("district_id").isNull()).select("district_key"),
-                         ["district_key"], "district_id", start=R.FIRST_NEW_DISTRICT_ID)
-    return known.where(F.col("district_id").isNotNull()).unionByName(new)
+    Pinned cities come first (1, 2, even if absent), then other cities by falling row count, ties
+    by name; Unknown is 0. Districts have the ids of the fixed dictionary, and unseen names are
+    numbered from FIRST_NEW_DISTRICT_ID in ascending order. One pass over the rows counts both.
+    """
+    names = df.select(F.inline(F.array(
+        F.struct(F.lit("city").alias("kind"), F.col("city_name").alias("name")),
+        F.struct(F.lit("district").alias("kind"), F.lower("district_name").alias("name"))))).where("name is not null")
+    is_city = F.col("kind") == "city"
+    pinned = {R.UNKNOWN: 0} | {name: i + 1 for i, name in enumerate(R.PINNED_CITIES)}
+    known = F.when(is_city, map_lookup(pinned, "name")).otherwise(map_lookup(R.DISTRICT_IDS, "name")).cast("long")
+    places = names.groupBy("kind", "name").agg(F.when(is_city, -F.count(F.lit(1))).otherwise(0).alias("_rank"))
+    places = places.withColumns({"_known": known, "_is_new": known.isNull()})
+    numbered = sequential_ids(places, ["kind", "_is_new", "_rank", "name"], "_number", start=0, groups=["kind", "_is_new"])
+    first_new = F.when(is_city, len(R.PINNED_CITIES) + 1).otherwise(R.FIRST_NEW_DISTRICT_ID)
+    return numbered.select("kind", "name", F.coalesce("_known", first_new + F.col("_number")).alias("id"))
 
 
 def secondary_listings(raw: DataFrame) -> DataFrame:
@@ -140,9 +137,10 @@ def secondary_listings(raw: DataFrame) -> DataFrame:
 def clean_secondary_restaurants(raw: DataFrame) -> DataFrame:
     """Platform B listings with city and district ids from the names in the feed."""
     df = secondary_listings(raw)
-    # Both dictionaries hold one row per distinct place name; AQE broadcasts them.
-    cities = secondary_city_ids(df).select("city_name", "city_id")
-    districts = secondary_district_ids(df)
+    # One row per distinct place name, which adaptive execution broadcasts while they are few.
+    places = secondary_place_ids(df)
+    cities = places.where("kind = 'city'").select(F.col("name").alias("city_name"), F.col("id").alias("city_id"))
+    districts = places.where("kind = 'district'").select(F.col("name").alias("district_key"), F.col("id").alias("district_id"))
     df = (df.join(cities, "city_name", "left")
           .withColumn("district_key", F.lower("district_name"))
           .join(districts, "district_key", "left"))

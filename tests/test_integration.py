@@ -63,8 +63,8 @@ def test_restaurants_and_temp_golden(spark):
 
 def test_secondary_city_ids(spark):
     rows = [("Đà Nẵng",)] * 3 + [("Huế",)] * 5 + [("Hà Nội",)] + [("Unknown",)] * 9
-    df = spark.createDataFrame(rows, "city_name string")
-    ids = {r["city_name"]: r["city_id"] for r in C.secondary_city_ids(df).collect()}
+    df = spark.createDataFrame([(*row, None) for row in rows], "city_name string, district_name string")
+    ids = {r["name"]: r["id"] for r in C.secondary_place_ids(df).where("kind = 'city'").collect()}
     assert ids == {"Hà Nội": 2, "Huế": 3, "Đà Nẵng": 4, "Unknown": 0}
 
 
@@ -73,9 +73,10 @@ def test_district_dictionaries(spark):
     b = spark.createDataFrame([("quận 2",), ("quận đống đa",), ("quận 10",)], "district_name string")
     ids = {r["district_name"]: r["district_id"] for r in I.build_districts(a, b).collect()}
     assert ids == {"quận đống đa": 1, "quận 2": 2, "quận 10": 3, "Unknown": 4}
-    names = spark.createDataFrame([("quận 1",), ("huyện củ chi",), ("Unknown",), ("UNKNOWN",)], "district_name string")
-    ids = {r["district_key"]: r["district_id"] for r in C.secondary_district_ids(names).collect()}
-    assert ids == {"quận 1": 2, "huyện củ chi": 42, "unknown": 43}
+    names = spark.createDataFrame([("quận 1",), ("huyện củ chi",), ("Unknown",), ("UNKNOWN",), ("zone",)], "district_name string")
+    places = C.secondary_place_ids(names.withColumn("city_name", F.lit("Huế")))
+    ids = {r["name"]: r["id"] for r in places.where("kind = 'district'").collect()}
+    assert ids == {"quận 1": 2, "huyện củ chi": 42, "unknown": 43, "zone": 44}
 
 
 def test_unknown_food_type(spark):
@@ -164,6 +165,10 @@ def test_keep_first_with_hot_key(spark):
 
 def test_sequential_ids_are_gap_free_in_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(5)
+    grouped = sequential_ids(df.withColumn("g", F.floor(F.col("k") / 37)), ["g", "k"], "n", 5, 4, ["g"]).collect()
+    for group in {r["g"] for r in grouped}:
+        own = sorted((r["k"], r["n"]) for r in grouped if r["g"] == group)
+        assert [n for _, n in own] == list(range(5, 5 + len(own)))
     out = sequential_ids(df, ["k"], "n", num_partitions=4).orderBy("n").collect()
     assert [r["n"] for r in out] == list(range(1, 1001))
     assert [r["k"] for r in out] == sorted(r["k"] for r in out)
