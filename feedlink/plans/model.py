@@ -95,7 +95,11 @@ class RestaurantModel:
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> "RestaurantModel":
-        raw = read_raw_feeds(spark, root)
+        return cls.from_frames(spark, read_raw_feeds(spark, root), as_of)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, raw: Mapping[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> "RestaurantModel":
+        """The model of raw feeds given by name, each with its order."""
         model = cls(spark, clean_feeds(raw, as_of), None)
         model.raw = raw
         model.as_of = as_of
@@ -236,17 +240,21 @@ class RestaurantModel:
     def rejected_labels(self) -> DataFrame:
         return drop_referenced(self.labels, self.final_reviews, "rating_id")
 
-    def final_tables(self) -> dict[str, DataFrame]:
-        """Every final table of the seven stages."""
+    def final_tables_of_listings(self) -> dict[str, DataFrame]:
+        """The final tables that can change as a whole with any new listing or label."""
         return {
             "City": self.city, "Platform": self.platform, "District": self.final_districts,
             "Food_type": self.final_food_types, "Restaurant": self.final_restaurants,
-            "Dish": self.final_dishes, "Review": self.final_reviews, "User": self.final_users,
             "Temp": self.final_platform_ratings, "Feedback_label": self.accepted_labels,
             "rejected_feedback_label": self.rejected_labels,
             "duplicate_restaurant_mapping": self.mapping, "flagged_b_restaurants": self.flagged,
         }
 
+    def final_tables(self) -> dict[str, DataFrame]:
+        """Every final table of the seven stages."""
+        return self.final_tables_of_listings() | {
+            "Dish": self.final_dishes, "Review": self.final_reviews, "User": self.final_users}
+
     def cleaning_report(self) -> DataFrame:
         stage = self.stage_one()
         stage["District"] = self.districts
