@@ -9,15 +9,16 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_left
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The split rule that belongs to the rank files.
@@ -27,6 +28,7 @@ PIECES = regex.compile(PATTERN)
 CHUNK = 1 << 16  # characters of a text that are split into pieces on their own
 OVERLAP = 256  # further characters that a chunk shares with the next one
 LOOKAHEAD = 2  # characters after a piece that can still change where it ends
+DOCUMENTS = 256  # that leave a Python worker at once
 CACHED_PIECES = 400_000  # encoded pieces that a Python worker remembers
 
 
@@ -109,34 +111,25 @@ def split_pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[
     return pieces
 
 
-def encode(text: Column | str, ranks_path: str) -> Column:
-    """Packed token ids of a text column; null and empty texts give no ids."""
-    @F.pandas_udf("binary")
-    def packed_ids(texts: pd.Series) -> pd.Series:
-        encode_text = codec(ranks_path).encode
-        return pd.Series([encode_text(text) for text in texts], dtype=object)
-
-    return packed_ids(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")))
-
-
-def decode(ids: Column | str, ranks_path: str) -> Column:
-    """The bytes that packed token ids stand for; null gives none."""
-    @F.pandas_udf("binary")
-    def token_bytes(packed: pd.Series) -> pd.Series:
-        decode_ids = codec(ranks_path).decode
-        return pd.Series([decode_ids(ids) for ids in packed], dtype=object)
-
-    return token_bytes(F.coalesce(ids if isinstance(ids, Column) else F.col(ids), F.lit(b"")))
-
-
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, packed ``ids`` and the ``decoded`` bytes of every document.
 
     Null texts count as empty, repeated rows are encoded each on their own, and columns
-    other than ``doc_id`` and ``text`` are left out, whatever their names.
+    other than ``doc_id`` and ``text`` are left out, whatever their names. One Python worker per
+    core encodes and decodes, a few documents at a time, so that it holds one vocabulary and little text.
     """
-    encoded = documents.select("doc_id", encode("text", ranks_path).alias("ids"))
-    return encoded.select("doc_id", "ids", decode("ids", ranks_path).alias("decoded"))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(ranks_path)
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS):
+                some = batch.slice(start, DOCUMENTS)
+                ids = [known.encode(text or "") for text in some["text"].to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": some["doc_id"], "ids": pa.array(ids, pa.binary()),
+                    "decoded": pa.array(map(known.decode, ids), pa.binary())})
+
+    schema = documents.select("doc_id").schema.add("ids", "binary").add("decoded", "binary")
+    return documents.select("doc_id", "text").mapInArrow(encoded, schema)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
