@@ -8,7 +8,8 @@ earlier partial output, so no row is written twice.
 
 - Review ingest: clean, prefix and remap (static duplicate mapping), drop incomplete
   rows, keep the first arrival per review id on the state store (earliest in its batch
-  by table order; ids seen in earlier batches are ignored).
+  by table order; ids seen in earlier batches are ignored). The state holds only ids and the
+  place of their first row, on disk (RocksDB); the rows are read again from the batch's files.
 - Distinct review counts: a streaming ``dropDuplicates`` on (restaurant, review) pairs
   (state store), then per-batch count increments; the running count is their sum.
 - Label routing: each label batch is split into accepted and pending by whether its
@@ -17,9 +18,11 @@ earlier partial output, so no row is written twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.functions.dates import DEFAULT_AS_OF
@@ -29,7 +32,7 @@ from feedlink.plans import integration as I
 from feedlink.plans.model import RestaurantModel
 from feedlink.session import scratch_dir
 from feedlink.sources.files import path_exists
-from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, parquet_order
+from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, file_order, parquet_order
 
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}
 LABEL_SOURCES = {"A": "a_sentiment", "B": "b_sentiment"}
@@ -50,6 +53,24 @@ def read_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int
     return df.select(*[F.col(c) for c in RAW_SCHEMAS[feed].fieldNames()], parquet_order(FEED_RANK[feed]))
 
 
+def read_arrived(spark: SparkSession, path: str, feed: str, files: list[str]) -> DataFrame:
+    """The rows of the given ``files`` (as named in ``_ord``) of a feed folder; the others aren't opened."""
+    df = spark.read.schema(RAW_SCHEMAS[feed]).parquet(path).where(file_order().isin(files))
+    return df.select(*RAW_SCHEMAS[feed].fieldNames(), parquet_order(FEED_RANK[feed]))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so it may outgrow an executor's memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def prepared_reviews(raw: DataFrame, source: str, mapping: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw review rows → Review rows (prefixed ids, linked B restaurants remapped)."""
     if source == "A":
@@ -71,6 +92,10 @@ class StreamFolders:
     def review(self) -> str:
         return f"{self.root}/Review"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/_arrivals"
+
     @property
     def counts(self) -> str:
         return f"{self.root}/review_count_increments"
@@ -107,44 +132,44 @@ def _batch_dir(base: str, source: str, batch_id: int) -> str:
     return f"{base}/source={source}/batch={batch_id}"
 
 
-def _order_key(order: Column) -> Column:
-    """``_ord`` as one string that sorts the same way (fixed-width numbers)."""
-    return F.concat(F.lpad(order["src"].cast("string"), 3, "0"), F.lit("\u0001"), order["file"], F.lit("\u0001"),
-                    F.lpad(order["block"].cast("string"), 20, "0"), F.lpad(order["pos"].cast("string"), 20, "0"))
-
-
 def first_arrivals(reviews: DataFrame) -> DataFrame:
     """Streaming keep-first per review id on the state store (JVM, no Python).
 
     ``current_timestamp()`` is the micro-batch's time in a stream (restored on replay).
-    Per id the state keeps ``min(struct(batch time, table order, row))`` — the earliest
-    row of the earliest batch — and the latest batch time that touched the id. The
+    Per id the state keeps ``min(struct(batch time, table order))``, the place of the earliest
+    row of the earliest batch, and the latest batch time that touched the id. The
     update-mode output holds every id touched by the batch; an id is new exactly when
-    its first batch time equals its latest, and only those rows are passed on, so each
-    review is written once and later copies (exact or edited) are ignored."""
-    stamped = reviews.withColumn("_at", F.current_timestamp()).withColumn("_key", _order_key(F.col(ORD)))
-    first = F.min(F.struct("_at", "_key", *[c for c in I.REVIEW_COLUMNS if c != "rating_id"])).alias("_first")
-    agg = stamped.groupBy("rating_id").agg(first, F.max("_at").alias("_last"))
-    return agg.select("rating_id", *[F.col(f"_first.{c}").alias(c) for c in I.REVIEW_COLUMNS if c != "rating_id"],
-                      (F.col("_first._at") == F.col("_last")).alias("_new"))
+    its first batch time equals its latest, so each review is new once and later copies
+    (exact or edited) are ignored."""
+    stamped = reviews.select("rating_id", ORD, F.current_timestamp().alias("_at"))
+    agg = stamped.groupBy("rating_id").agg(F.min(F.struct("_at", ORD)).alias("_first"), F.max("_at").alias("_last"))
+    return agg.select("rating_id", F.col("_first")[ORD].alias(ORD), (F.col("_first._at") == F.col("_last")).alias("_new"))
 
 
 def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping: DataFrame,
                    folders: StreamFolders, files_per_batch: int | None = None,
                    as_of: str = DEFAULT_AS_OF) -> None:
-    """Run the review stream of one platform until its available input is consumed."""
+    """Run the review stream of one platform until its available input is consumed.
+
+    Files must stay in ``source_path`` until their batch is written."""
     feed = SOURCES[source]
     raw = read_stream(spark, source_path, feed, files_per_batch)
     firsts = first_arrivals(drop_incomplete(prepared_reviews(raw, source, mapping, as_of)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = _batch_dir(folders.arrivals, source, batch_id)
+        batch.where("_new").select("rating_id", ORD).write.mode("overwrite").parquet(arrivals)
+        new = spark.read.parquet(arrivals)
+        files = [row["file"] for row in new.select(F.col(ORD)["file"].alias("file")).distinct().collect()]  # of this batch
+        rows = prepared_reviews(read_arrived(spark, source_path, feed, files), source, mapping, as_of)
         out = _batch_dir(folders.review, source, batch_id)
-        batch.where("_new").select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
-        _promote_pending(spark, folders, spark.read.parquet(out).select("rating_id"), source, batch_id)
+        rows.join(new, ["rating_id", ORD], "left_semi").select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
+        _promote_pending(spark, folders, new.select("rating_id"), source, batch_id)
 
-    query = (firsts.writeStream.foreachBatch(write_batch).outputMode("update")
-             .option("checkpointLocation", folders.checkpoint(f"review_{source}"))
-             .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (firsts.writeStream.foreachBatch(write_batch).outputMode("update")
+                 .option("checkpointLocation", folders.checkpoint(f"review_{source}"))
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 

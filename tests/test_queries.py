@@ -183,6 +183,8 @@ def test_review_stream_survives_restart(spark, odd, tmp_path):
         second_half.write.parquet(f"{path}/part=1")
         S.ingest_reviews(spark, path + "/*", source, mapping, folders, files_per_batch=1)
         S.ingest_reviews(spark, path + "/*", source, mapping, folders, files_per_batch=1)
+        state = spark.read.format("statestore").load(folders.checkpoint(f"review_{source}"))
+        assert state.count() > 0 and "feedback" not in state.schema.simpleString()  # ids and places, no texts
     streamed = S.review_table(spark, folders)
     assert streamed.groupBy("rating_id").count().where("count > 1").count() == 0
     want = public(m.final_reviews).select("rating_id")
