@@ -12,8 +12,8 @@ earlier partial output, so no row is written twice.
   place of their first row, on disk (RocksDB); the rows are read again from the batch's files.
 - Distinct review counts: a streaming ``dropDuplicates`` on (restaurant, review) pairs
   (state store), then per-batch count increments; the running count is their sum.
-- Label routing: each label batch is split into accepted and pending by whether its
-  review is in Review; each review batch promotes pending labels whose review it adds.
+- Labels: stored as they arrive, then matched with reviews by a join of both streams. Whichever comes
+  first waits in the state, so new reviews never make stored labels be read again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlink.functions.dates import DEFAULT_AS_OF
-from feedlink.operators.relational import drop_incomplete, drop_referenced, keep_referenced, remap_key
+from feedlink.operators.relational import drop_incomplete, drop_referenced, remap_key, union_all
 from feedlink.plans import cleaning as C
 from feedlink.plans import integration as I
 from feedlink.plans.model import RestaurantModel
@@ -37,6 +37,7 @@ from feedlink.sources.tables import FEED_RANK, ORD, RAW_SCHEMAS, file_order, par
 SOURCES = {"A": "a_reviews", "B": "b_reviews"}
 LABEL_SOURCES = {"A": "a_sentiment", "B": "b_sentiment"}
 LABEL_COLUMNS = ["feedback_label_id", "label", "rating_label", "rating_id"]
+LABEL_SCHEMA = "feedback_label_id bigint, label string, rating_label double, rating_id string"
 
 
 def read_stream(spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -79,10 +80,6 @@ def prepared_reviews(raw: DataFrame, source: str, mapping: DataFrame, as_of: str
     return remap_key(prefixed, "restaurant_id", mapping, "secondary_id", "primary_id")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
 @dataclass
 class StreamFolders:
     """Where a streaming deployment keeps its tables and checkpoints."""
@@ -108,14 +105,6 @@ class StreamFolders:
     def accepted(self) -> str:
         return f"{self.root}/labels_accepted"
 
-    @property
-    def accepted_late(self) -> str:
-        return f"{self.root}/labels_accepted_late"
-
-    @property
-    def pending(self) -> str:
-        return f"{self.root}/labels_pending"
-
     @property
     def accepted_table(self) -> str:
         return f"{self.root}/Feedback_label"
@@ -164,7 +153,6 @@ def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping:
         rows = prepared_reviews(read_arrived(spark, source_path, feed, files), source, mapping, as_of)
         out = _batch_dir(folders.review, source, batch_id)
         rows.join(new, ["rating_id", ORD], "left_semi").select(*I.REVIEW_COLUMNS).write.mode("overwrite").parquet(out)
-        _promote_pending(spark, folders, new.select("rating_id"), source, batch_id)
 
     with state_on_disk(spark):
         query = (firsts.writeStream.foreachBatch(write_batch).outputMode("update")
@@ -173,15 +161,6 @@ def ingest_reviews(spark: SparkSession, source_path: str, source: str, mapping:
     query.awaitTermination()
 
 
-def _promote_pending(spark: SparkSession, folders: StreamFolders, new_reviews: DataFrame, source: str,
-                     batch_id: int) -> None:
-    pending = _read_or_none(spark, folders.pending)
-    if pending is None:
-        return
-    late = keep_referenced(pending.drop("source", "batch"), new_reviews, "rating_id")
-    late.write.mode("overwrite").parquet(_batch_dir(folders.accepted_late, source, batch_id))
-
-
 def count_reviews(spark: SparkSession, source_path: str, source: str, mapping: DataFrame,
                   folders: StreamFolders, files_per_batch: int | None = None) -> None:
     """Distinct reviews per restaurant: state-store dedupe, then per-batch increments."""
@@ -200,35 +179,34 @@ def count_reviews(spark: SparkSession, source_path: str, source: str, mapping: D
     query.awaitTermination()
 
 
-def route_labels(spark: SparkSession, source_path: str, source: str, folders: StreamFolders,
+def store_labels(spark: SparkSession, source_path: str, source: str, folders: StreamFolders,
                  files_per_batch: int | None = None) -> None:
-    """Split each label batch into accepted (review present) and pending."""
-    feed = LABEL_SOURCES[source]
+    """Store newly arrived labels of one platform under prefixed review ids."""
     prefix = I.R.PRIMARY_REVIEW_PREFIX if source == "A" else I.R.SECONDARY_REVIEW_PREFIX
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        labels = batch.select(
-            F.col("feedback_id").alias("feedback_label_id"), F.col("category").alias("label"),
-            F.col("re_rating").alias("rating_label"),
-            F.concat(F.lit(prefix), F.col("rating_id").cast("string")).alias("rating_id"))
-        labels.write.mode("overwrite").parquet(_batch_dir(folders.labels, source, batch_id))
-        stored = spark.read.parquet(_batch_dir(folders.labels, source, batch_id))
-        reviews = _read_or_none(spark, folders.review)
-        if reviews is None:
-            accepted, pending = stored.limit(0), stored
-        else:
-            accepted = keep_referenced(stored, reviews, "rating_id")
-            pending = stored.join(reviews.select("rating_id"), "rating_id", "left_anti")
-        accepted.write.mode("overwrite").parquet(_batch_dir(folders.accepted, source, batch_id))
-        pending.write.mode("overwrite").parquet(_batch_dir(folders.pending, source, batch_id))
-
-    query = (read_stream(spark, source_path, feed, files_per_batch).writeStream
-             .foreachBatch(write_batch)
+    labels = read_stream(spark, source_path, LABEL_SOURCES[source], files_per_batch).select(
+        F.col("feedback_id").alias("feedback_label_id"), F.col("category").alias("label"),
+        F.col("re_rating").alias("rating_label"), F.concat(F.lit(prefix), F.col("rating_id").cast("string")).alias("rating_id"))
+    query = (labels.writeStream.format("parquet").option("path", f"{folders.labels}/{source}")
              .option("checkpointLocation", folders.checkpoint(f"labels_{source}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def accept_labels(spark: SparkSession, source: str, folders: StreamFolders) -> None:
+    """Match labels and reviews of one platform that have arrived since the last call, and all that waited."""
+    labels, reviews = f"{folders.labels}/{source}", f"{folders.review}/source={source}"
+    if not (path_exists(spark, labels) and path_exists(spark, reviews)):
+        return
+    # A review batch that was replayed has new files with the same ids.
+    ids = spark.readStream.schema("rating_id string").parquet(f"{reviews}/*").dropDuplicates(["rating_id"])
+    accepted = spark.readStream.schema(LABEL_SCHEMA).parquet(labels).join(ids, "rating_id").select(*LABEL_COLUMNS)
+    with state_on_disk(spark):
+        query = (accepted.writeStream.format("parquet").option("path", f"{folders.accepted}/{source}")
+                 .option("checkpointLocation", folders.checkpoint(f"accepted_{source}"))
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def review_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return spark.read.parquet(folders.review).select(*I.REVIEW_COLUMNS)
 
@@ -239,16 +217,20 @@ def review_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def write_label_tables(spark: SparkSession, folders: StreamFolders) -> None:
-    """Write the accepted and the rejected labels as routed so far, each to its own table.
+    """Write the accepted and the rejected labels as of now, each to its own table.
+
+    A label is accepted once its review has arrived, however late."""
+    for source in LABEL_SOURCES:
+        accept_labels(spark, source, folders)
+
+    def stored(path: str) -> DataFrame:
+        parts = [spark.read.schema(LABEL_SCHEMA).parquet(f"{path}/{source}") for source in LABEL_SOURCES
+                 if path_exists(spark, f"{path}/{source}")]
+        return union_all([spark.createDataFrame([], LABEL_SCHEMA), *parts])
 
-    A label that waited for its review counts as accepted once a review batch promoted it."""
-    accepted, pending = (spark.read.parquet(path).select(*LABEL_COLUMNS) for path in (folders.accepted, folders.pending))
-    late = _read_or_none(spark, folders.accepted_late)
-    if late is not None:
-        accepted = accepted.unionByName(late.select(*LABEL_COLUMNS))
-        pending = drop_referenced(pending, late, "rating_id")
-    accepted.write.mode("overwrite").parquet(folders.accepted_table)
-    pending.write.mode("overwrite").parquet(folders.rejected_table)
+    stored(folders.accepted).write.mode("overwrite").parquet(folders.accepted_table)
+    accepted = spark.read.parquet(folders.accepted_table)
+    drop_referenced(stored(folders.labels), accepted, "rating_id").write.mode("overwrite").parquet(folders.rejected_table)
 
 
 def label_split(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -289,7 +271,7 @@ def stream_feedback_label_split_query(spark: SparkSession, root: str) -> DataFra
     folders = StreamFolders(scratch_dir(spark, "stream_labels"))
     mapping = _static_mapping(spark, root)
     for source, feed in LABEL_SOURCES.items():
-        route_labels(spark, _feed_path(root, feed), source, folders)
+        store_labels(spark, _feed_path(root, feed), source, folders)
     for source, feed in SOURCES.items():
         ingest_reviews(spark, _feed_path(root, feed), source, mapping, folders)
     return label_split(spark, folders)

@@ -246,7 +246,9 @@ def test_written_label_tables_match_batch(spark, odd, tmp_path):
     model, folders = RestaurantModel.from_feeds(spark, odd), S.StreamFolders(str(tmp_path))
     S.ingest_reviews(spark, f"{odd}/a_reviews.parquet", "A", model.mapping, folders)
     for source, feed in S.LABEL_SOURCES.items():
-        S.route_labels(spark, f"{odd}/{feed}.parquet", source, folders)
+        S.store_labels(spark, f"{odd}/{feed}.parquet", source, folders)
+    S.write_label_tables(spark, folders)
+    assert not spark.read.parquet(folders.accepted_table).where("rating_id LIKE 'FR%'").count()
     S.ingest_reviews(spark, f"{odd}/b_reviews.parquet", "B", model.mapping, folders)
     S.write_label_tables(spark, folders)
     for path, want in ((folders.accepted_table, model.accepted_labels), (folders.rejected_table, model.rejected_labels)):
