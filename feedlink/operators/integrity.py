@@ -7,6 +7,8 @@ repetition is measured); results are small report DataFrames.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +25,25 @@ def _is_missing(df: DataFrame, col: str) -> Column:
     return c.isNull()
 
 
-def null_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows ``(table_name, column_name, null_count, rows_before, rows_after)`` for every
-    column with at least one null (NaN counts as null; empty strings do not)."""
-    cols = list(columns) if columns is not None else [c for c in df.columns if not c.startswith("_")]
-    any_missing = None
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        miss = _is_missing(df, c)
-        any_missing = miss if any_missing is None else (any_missing | miss)
-        aggs.append(count_rows_if(miss).alias(f"_n{i}"))
-    aggs.append(count_rows_if(~any_missing).alias("_complete"))
-    one = df.agg(*aggs)
-    stacked = one.select(
-        F.col("_rows"), F.col("_complete"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-                            for i, c in enumerate(cols)])).alias("_c"))
-    return (stacked.where(F.col("_c.null_count") > 0)
-            .select(F.lit(table_name).alias("table_name"), F.col("_c.column_name"),
-                    F.col("_c.null_count"), F.col("_rows").alias("rows_before"),
-                    F.col("_complete").alias("rows_after")))
+def table_profile(df: DataFrame, table_name: str, key: str, may_hold_nulls: bool = False) -> DataFrame:
+    """One row about a table, from one pass: rows, nulls per column, and what is left without nulls and repeats.
+
+    Columns: ``table_name``, ``row_count``, ``complete_rows`` (no column null; NaN counts as null, empty
+    strings don't), ``complete_keys`` (distinct keys of these), ``repeated_keys`` (keys on several of
+    them) and ``nulls``, an array of (column_name, null_count). With ``may_hold_nulls`` all rows count
+    as complete. Rows are added up per key first, so a very frequent key does no harm."""
+    columns = [c for c in df.columns if not c.startswith("_")]
+    missing = [_is_missing(df, c) for c in columns]
+    complete = F.lit(True) if may_hold_nulls else ~reduce(or_, missing)
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"), count_rows_if(complete).alias("_complete"),
+        *[count_rows_if(is_missing).alias(f"_n{i}") for i, is_missing in enumerate(missing)])
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    return per_key.agg(
+        F.lit(table_name).alias("table_name"), total("_rows").alias("row_count"), total("_complete").alias("complete_rows"),
+        count_rows_if(F.col("_complete") > 0).alias("complete_keys"), count_rows_if(F.col("_complete") > 1).alias("repeated_keys"),
+        F.array(*[F.struct(F.lit(c).alias("column_name"), total(f"_n{i}").alias("null_count"))
+                  for i, c in enumerate(columns)]).alias("nulls"))
 
 
 def key_repetition(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlink.functions.dates import primary_review_time, review_date, secondary_review_time
 from feedlink.functions.values import ends_with_float_suffix, is_number
-from feedlink.operators.integrity import distinct_row_count, key_repetition, null_profile
+from feedlink.operators.integrity import distinct_row_count, key_repetition
 from feedlink.operators.linkage import common_values
 from feedlink.operators.relational import count_rows_if, drop_referenced, keep_first, rank_top, union_all
 from feedlink.operators.stats import box_stats, suppress_dominant
@@ -300,11 +300,6 @@ def raw_duplicate_profile(m: RestaurantModel) -> DataFrame:
                          (F.col("rows") - F.col("_distinct_rows")).alias("exact_duplicate_rows"))
 
 
-def stage_one_null_profile(m: RestaurantModel) -> DataFrame:
-    tables = {k: v for k, v in m.stage_one().items() if k in R.PRIMARY_KEYS and k != "Food_type"}
-    return union_all([null_profile(df, name) for name, df in tables.items()])
-
-
 def linkage_summary(m: RestaurantModel) -> DataFrame:
     keys_a, keys_b = m.scoped_a, m.scoped_b
     parts = [

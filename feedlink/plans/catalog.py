@@ -130,7 +130,7 @@ def orphan_dishes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).cleaning_report()
+    return K.cleaning_report(_model(spark, root).profiles())
 
 
 def remap_report(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +173,7 @@ def renumber_feedback_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return Q.stage_one_null_profile(_model(spark, root))
+    return K.null_report(_model(spark, root).profiles())
 
 
 def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,14 @@ food types that are 0 or dangling at the default member.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlink.operators.integrity import reference_status
-from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_incomplete_condition,
-                                           drop_referenced, keep_first, keep_referenced, union_all)
+from feedlink.operators.integrity import reference_status, table_profile
+from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_referenced, keep_first, keep_referenced,
+                                           union_all)
 from feedlink.plans import rules as R
 
 
@@ -55,34 +57,28 @@ def final_users(users: DataFrame) -> DataFrame:
     return drop_incomplete(users)
 
 
-def cleaning_report(stage_one: dict[str, DataFrame], food_types_named: DataFrame) -> DataFrame:
-    """Per keyed table: original_rows, null_dropped, duplicate_dropped, final_rows,
-    repeated_keys.
-
-    One keyed aggregate per table: rows are grouped by key with a completeness flag
-    (partial aggregation first), and a second, small aggregate over the keys gives all
-    five numbers."""
-    parts = []
-    for table, key in R.PRIMARY_KEYS.items():
-        if table == "Food_type":
-            df, complete = food_types_named, F.lit(True)
-        else:
-            df = stage_one[table]
-            cols = [c for c in df.columns if not c.startswith("_")]
-            complete = drop_incomplete_condition(df, cols)
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_all"), count_rows_if(complete).alias("_complete"))
-        parts.append(per_key.agg(
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("_all"), F.lit(0)).cast("long").alias("original_rows"),
-            F.coalesce(F.sum("_complete"), F.lit(0)).cast("long").alias("_complete"),
-            count_rows_if(F.col("_complete") > 0).alias("final_rows"),
-            count_rows_if(F.col("_complete") > 1).alias("repeated_keys")))
-    merged = union_all(parts)
-    return merged.select(
-        "table_name", "original_rows",
-        (F.col("original_rows") - F.col("_complete")).alias("null_dropped"),
-        (F.col("_complete") - F.col("final_rows")).alias("duplicate_dropped"),
-        "final_rows", "repeated_keys")
+def profile_tables(stage_one: Mapping[str, DataFrame], food_types_named: DataFrame) -> DataFrame:
+    """The profile of every keyed table, each read once: ``cleaning_report`` and ``null_report`` are views of it.
+
+    Food_type is exempt from the null drop."""
+    return union_all([table_profile(food_types_named if table == "Food_type" else stage_one[table], table, key,
+                                    may_hold_nulls=table == "Food_type") for table, key in R.PRIMARY_KEYS.items()])
+
+
+def cleaning_report(profiles: DataFrame) -> DataFrame:
+    """Per keyed table: original_rows, null_dropped, duplicate_dropped, final_rows, repeated_keys."""
+    return profiles.select(
+        "table_name", F.col("row_count").alias("original_rows"),
+        (F.col("row_count") - F.col("complete_rows")).alias("null_dropped"),
+        (F.col("complete_rows") - F.col("complete_keys")).alias("duplicate_dropped"),
+        F.col("complete_keys").alias("final_rows"), "repeated_keys")
+
+
+def null_report(profiles: DataFrame) -> DataFrame:
+    """Per column with nulls, Food_type's left out: null_count, and the table's rows before and after the null drop."""
+    columns = profiles.where("table_name <> 'Food_type'").select("*", F.inline("nulls")).where("null_count > 0")
+    return columns.select("table_name", "column_name", "null_count", F.col("row_count").alias("rows_before"),
+                          F.col("complete_rows").alias("rows_after"))
 
 
 def remap_report(pre_dishes: DataFrame, pre_reviews: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -176,8 +176,9 @@ def constrain_tables(spark: SparkSession, stage_one_dir: str, out_dir: str,
     out["Food_type"] = K.final_food_types(tables["Food_type"])
     out["Restaurant"] = K.repair_food_types(out["Restaurant"], out["Food_type"])
     counts = {name: save_table(table, dirs.get(name, out_dir), name) for name, table in out.items()}
-    write_csv(K.cleaning_report(tables, K.name_unknown_food_type(tables["Food_type"])), f"{out_dir}/_reports/cleaning_report",
-              order_col=None)
+    profiles = materialize(K.profile_tables(tables, K.name_unknown_food_type(tables["Food_type"])), "profiles")
+    for name, report in (("cleaning_report", K.cleaning_report(profiles)), ("null_profile", K.null_report(profiles))):
+        write_csv(report, f"{out_dir}/_reports/{name}", order_col=None)
     return counts
 
 

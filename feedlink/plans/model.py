@@ -255,10 +255,15 @@ class RestaurantModel:
         return self.final_tables_of_listings() | {
             "Dish": self.final_dishes, "Review": self.final_reviews, "User": self.final_users}
 
-    def cleaning_report(self) -> DataFrame:
-        stage = self.stage_one()
-        stage["District"] = self.districts
-        return K.cleaning_report(stage, self.food_types_named)
+    def store_listings(self) -> None:
+        """Compute the listings once and store them, for jobs that build several tables from them."""
+        for name in ("scoped_a", "scoped_b", "restaurants"):
+            setattr(self, name, materialize(getattr(self, name), name))
+
+    def profiles(self) -> DataFrame:
+        """Rows, nulls and repeated keys of every stage-one table."""
+        self.store_listings()
+        return K.profile_tables(self.stage_one(), self.food_types_named)
 
 
 __all__ = ["RestaurantModel", "read_raw_feeds", "clean_feeds", "CLEANED_NAMES"]

@@ -124,8 +124,8 @@ def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], store: str, del
 
     model = RestaurantModel(spark, {}, None)
     model.raw = {name: spark.read.parquet(f"{store}/feeds/{name}").drop("delivery") for name in REBUILT_FEEDS}
-    for name in ("scoped_a", "scoped_b", "restaurants", "final_restaurants"):  # several tables are built from each
-        setattr(model, name, materialize(getattr(model, name), name))
+    model.store_listings()
+    model.final_restaurants = materialize(model.final_restaurants, "final-restaurants")
     model.final_reviews = facts["Review"]  # for labels, which only ask whether a review exists
 
     places = materialize(restaurant_places(model.mapping, model.final_restaurants), "places")

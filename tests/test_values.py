@@ -239,8 +239,9 @@ def test_null_and_cleaning_reports(case):
         keys = Counter(r[columns.index(R.PRIMARY_KEYS[name])] for r in complete)
         cleaning.append((name, len(rows), len(rows) - len(complete), len(complete) - len(keys), len(keys),
                          sum(n > 1 for n in keys.values())))
-    assert multiset(spark_rows(Q.stage_one_null_profile(model))) == multiset(nulls)
-    assert multiset(spark_rows(model.cleaning_report())) == multiset(cleaning)
+    profiles = materialize(model.profiles(), "test")
+    assert multiset(spark_rows(K.null_report(profiles))) == multiset(nulls)
+    assert multiset(spark_rows(K.cleaning_report(profiles))) == multiset(cleaning)
 
 
 def test_simple_ratings_and_samples(spark, case):
