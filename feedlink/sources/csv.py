@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlink.sources.tables import ORD, split_order
+from feedlink.sources.tables import ORD, file_order, split_order
 
 # Quoted empty fields (`""`) are read as this marker and turned back into empty strings;
 # unquoted empty fields are nulls. Spark's reader otherwise makes both null.
@@ -91,41 +91,30 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, src:
 
 
 def file_encodings(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file`` and ``utf8`` (all lines valid UTF-8).
+    """One row per file under ``path``: ``file``, as named in ``_ord``, and ``utf8`` (all lines valid UTF-8).
 
     Lines are read as raw bytes, so no substitution hides an invalid sequence; the check
     is a distributed aggregate, one small row per file.
     """
     lines = spark.read.text(path)
-    return (lines.groupBy(F.col("_metadata.file_path").alias("file"))
-            .agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8")))
+    return lines.groupBy(file_order().alias("file")).agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
 
 
 def read_csv_fallback(spark: SparkSession, path: str, schema: T.StructType,
                       src: int = 0) -> DataFrame:
     """Read CSV files as UTF-8, or as Latin-1 when a file is not valid UTF-8 throughout.
 
-    The decision is made per whole file, never per line. Latin-1 maps every byte to a
-    character, so it cannot fail. The file list is one row per file, bounded by the
-    number of files, which is the only thing brought to the driver.
+    The decision is made per whole file, never per line. All files are read as Latin-1 first, which
+    maps every byte to a character of its own, so nothing is lost; the text of files that turn out to
+    be UTF-8 is then decoded again. The encodings are joined by file and never reach the driver.
     """
-    verdicts = file_encodings(spark, path).collect()
-    utf8_files = [r["file"] for r in verdicts if r["utf8"]]
-    latin_files = [r["file"] for r in verdicts if not r["utf8"]]
-    parts = []
-    if utf8_files:
-        parts.append(read_csv(spark, utf8_files, schema, src, "UTF-8")
-                     .withColumn("source_encoding", F.lit("UTF-8")))
-    if latin_files:
-        parts.append(read_csv(spark, latin_files, schema, src, "ISO-8859-1")
-                     .withColumn("source_encoding", F.lit("ISO-8859-1")))
-    if not parts:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("source_encoding", F.lit(None).cast("string"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = read_csv(spark, path, schema, src, "ISO-8859-1")
+    encodings = file_encodings(spark, path)
+    rows = rows.join(encodings, rows[ORD]["file"] == encodings["file"], "left")
+    decoded = {f.name: F.when(F.col("utf8"), F.decode(F.encode(f"`{f.name}`", "ISO-8859-1"), "UTF-8")).otherwise(F.col(f"`{f.name}`"))
+               for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns(decoded).select(
+        *[f"`{name}`" for name in schema.names], ORD, F.when(F.col("utf8"), "UTF-8").otherwise("ISO-8859-1").alias("source_encoding"))
 
 
 def read_catalog(spark: SparkSession, folder: str, schemas: dict[str, T.StructType],
