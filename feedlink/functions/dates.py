@@ -12,6 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlink.functions.values import map_lookup, strip_ws
+
 # Moment the feeds were collected; relative review times count back from it.
 DEFAULT_AS_OF = "2025-05-01 00:10:00"
 
@@ -123,3 +125,38 @@ def secondary_review_time(c: Column) -> Column:
 def review_date(c: Column) -> Column:
     """Typed date of a day/month/year review time; null when it is not a valid date."""
     return F.when(c.rlike(DAY_MONTH_YEAR), F.try_to_date(c, "d/M/yyyy"))
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december"]
+_CLOCK = r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?(\s*[ap]m)?"
+_GAP = r"[\s,-]+"
+# Pattern and the groups that hold day, month and year.
+FREE_LAYOUTS = [
+    (r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})$", (3, 2, 1)),
+    (rf"^([0-9]{{1,2}}){_GAP}([a-z]+){_GAP}([0-9]{{4}})$", (1, 2, 3)),
+    (rf"^([a-z]+){_GAP}([0-9]{{1,2}}){_GAP}([0-9]{{4}})$", (2, 1, 3)),
+    (rf"^([0-9]{{4}}){_GAP}([a-z]+){_GAP}([0-9]{{1,2}})$", (3, 2, 1)),
+]
+DAY_FIRST = (r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})$", (1, 2, 3))
+MONTH_FIRST = (DAY_FIRST[0], (2, 1, 3))
+
+
+def free_form_date(c: Column, month_first: bool = False) -> Column:
+    """Date of a text that is one date, alone or with a clock time before or after it; else null.
+
+    Dates are in digits, or have an English month name or its first three letters: `3 April 2024`,
+    `Apr 3, 2024`, `2024-Apr-03`. Years have four digits and case doesn't matter. Digits that could be
+    either are day/month, or month/day with ``month_first``. The clock time isn't checked.
+    """
+    text = F.lower(strip_ws(c))
+    alone = F.when(text.rlike(rf"^{_CLOCK}{_GAP}"), F.regexp_replace(text, rf"^{_CLOCK}{_GAP}", "")).otherwise(
+        F.regexp_replace(text, rf"{_GAP}{_CLOCK}$", ""))
+    numbers = {name: i for i, month in enumerate(MONTHS, 1) for name in (month, month[:3])}
+
+    def read(pattern: str, groups: tuple[int, int, int]) -> Column:
+        day, month, year = (F.regexp_extract(alone, pattern, group) for group in groups)
+        number = F.coalesce(map_lookup(numbers, month).cast("string"), month)
+        return F.when(alone.rlike(pattern), F.try_to_date(F.concat_ws("/", day, number, year), "d/M/yyyy"))
+
+    in_digits = [MONTH_FIRST, DAY_FIRST] if month_first else [DAY_FIRST]
+    return F.coalesce(*[read(*layout) for layout in in_digits + FREE_LAYOUTS])

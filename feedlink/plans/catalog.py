@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlink.operators.keys import sequential_ids
 from feedlink.plans import analytics as Q
+from feedlink.plans import cleaning as C
 from feedlink.plans import constraints as K
 from feedlink.plans import merge as M
 from feedlink.plans.model import RestaurantModel
@@ -152,6 +153,16 @@ def user_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return K.user_reference_check(m.final_reviews, m.final_users)
 
 
+def user_repair_list(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return K.user_repair_list(m.final_users, m.final_reviews, m.cleaned["reviews_a_cleaned"], m.cleaned["reviews_b_cleaned"])
+
+
+def recovered_review_dates(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return C.recovered_dates(m.raw["a_reviews"], m.raw["b_reviews"], m.as_of)
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return K.validation_summary(m.final_users, m.final_reviews)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlink.functions.dates import (DEFAULT_AS_OF, primary_review_time, review_date,
+from feedlink.functions.dates import (DEFAULT_AS_OF, free_form_date, primary_review_time, review_date,
                                       secondary_review_time)
 from feedlink.functions.values import map_lookup, namespace_id, strip_ws, to_count, to_number
 from feedlink.operators.keys import ids_by_first_seen, sequential_ids
@@ -171,6 +171,17 @@ def clean_secondary_reviews(raw: DataFrame) -> DataFrame:
     return _clean_reviews(raw, R.SECONDARY_USER_PREFIX, secondary_review_time(F.col("review_time")))
 
 
+def recovered_dates(raw_a: DataFrame, raw_b: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Reviews that cleaning leaves undated though they have a time, with the free-form date that it may hold."""
+    def undated(platform: str, raw: DataFrame, time: Column, month_first: bool) -> DataFrame:
+        return raw.where(F.col("review_time").isNotNull() & review_date(time).isNull()).select(
+            F.lit(platform).alias("platform"), "rating_id", "review_time",
+            free_form_date(F.col("review_time"), month_first).alias("recovered_date"))
+
+    return undated("A", raw_a, primary_review_time(F.col("review_time"), as_of), False).unionByName(
+        undated("B", raw_b, secondary_review_time(F.col("review_time")), True))
+
+
 def clean_primary_dishes(raw: DataFrame) -> DataFrame:
     """Platform A menu items: ids as text, numeric price."""
     return raw.select("dish_id", "item_name", "restaurant_id", "category_id", "category_name",

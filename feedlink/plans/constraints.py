@@ -12,10 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlink.functions.values import is_blank
 from feedlink.operators.integrity import reference_status, table_profile
 from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_referenced, keep_first, keep_referenced,
                                            union_all)
 from feedlink.plans import rules as R
+from feedlink.session import materialize
+from feedlink.sources.tables import ORD
 
 
 def name_unknown_food_type(food_types: DataFrame) -> DataFrame:
@@ -116,6 +119,21 @@ def user_reference_check(reviews: DataFrame, users: DataFrame) -> DataFrame:
     return reference_status(reviews.select("user_id"), users.select("user_id"), "user_id")
 
 
+def user_repair_list(users: DataFrame, reviews: DataFrame, clean_reviews_a: DataFrame, clean_reviews_b: DataFrame) -> DataFrame:
+    """Users that reviews name but User lacks (missing), without a review (unused) or without a name (unnamed).
+
+    Each has the first name that the cleaned reviews give, platform A's before B's, and its number of reviews."""
+    problems = user_reference_check(reviews, users).select(F.col("status").alias("problem"), "user_id").unionByName(
+        users.where(F.coalesce("user_name", F.lit("")) == "").select(F.lit("unnamed").alias("problem"), "user_id"))
+    problems = materialize(problems, "user-problems")
+    given = union_all([df.select("user_id", "user_name", ORD) for df in (clean_reviews_a, clean_reviews_b)])
+    names = (given.where(~is_blank("user_name")).join(problems.select("user_id"), "user_id", "left_semi")
+             .groupBy("user_id").agg(F.min_by("user_name", ORD).alias("suggested_name")))
+    counts = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    return problems.join(names, "user_id", "left").join(counts, "user_id", "left").select(
+        "problem", "user_id", "suggested_name", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"))
+
+
 def validation_summary(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """One verdict row; unused users never fail it, and nothing aborts."""
     names = user_name_check(users).select(
