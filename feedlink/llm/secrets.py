@@ -81,7 +81,11 @@ def nested_fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_key(data: bytes) -> bool:
-    """Whether bytes are an encoded key: a sequence that opens with a number or a sequence, or an OpenSSH key."""
+    """Whether bytes are an encoded private key.
+
+    Private keys hold an octet string after their version or algorithm, or a row of at least six numbers.
+    Public keys and certificates have a similar form, but a bit string or fewer numbers there.
+    """
     magic = b"openssh-key-v1\0"
     if data.startswith(magic):
         at = len(magic)
@@ -92,7 +96,9 @@ def is_key(data: bytes) -> bool:
         return False
     outer = nested_fields(data)
     inner = nested_fields(outer[0][1]) if outer and len(outer) == 1 else None
-    return bool(inner) and len(inner) >= 2 and inner[0][0] in (0x02, 0x30)
+    tags = [tag for tag, _ in inner or []]
+    number, octets, sequence = 0x02, 0x04, 0x30
+    return tags[:2] == [sequence, octets] or tags[:1] == [number] and (octets in tags[1:3] or tags[:6] == [number] * 6)
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:

@@ -121,6 +121,17 @@ def test_secrets():
     assert secrets.is_key(der) and not secrets.is_key(der[:-1]) and not secrets.is_key(der + b"x")
 
 
+def test_public_keys_are_no_secrets():
+    """Invented fields in the order in which keys and certificates hold them."""
+    field = lambda tag, *parts: bytes([tag, sum(map(len, parts))]) + b"".join(parts)
+    number, algorithm = field(2, bytes(5)), field(0x30, field(6, bytes(9)))
+    private = [[number, algorithm, field(4, bytes(32))], [number, field(4, bytes(32)), algorithm], [number] * 9,
+               [algorithm, field(4, bytes(40))]]
+    public = [[algorithm, field(3, bytes(40))], [field(2, bytes(40)), number], [field(0x30, bytes(20)), algorithm, field(3, bytes(30))]]
+    assert all(secrets.is_key(field(0x30, *fields)) for fields in private)
+    assert not any(secrets.is_key(field(0x30, *fields)) for fields in public)
+
+
 @pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\\\\n"])
 def test_keys_with_written_line_breaks(line_break):
     # An invented key without any secret in it.
