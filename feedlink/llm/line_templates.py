@@ -10,8 +10,8 @@ variable. Lines without a word, such as rules, brackets and numbers, are never d
 
 Licence notes, navigation and other boilerplate recur in documents that have nothing else
 in common. Copies of one document share most of their text instead, so they count as one
-family. Copies are told by min-hashes over the word pairs of the whole document: sharing a
-few lines doesn't make documents copies. All steps are built-in Spark expressions.
+family, also when there are thousands. Copies are told by min-hashes over the word pairs of
+the whole document: sharing a few lines doesn't make documents copies. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlink.operators.graph import link_components
 from feedlink.session import materialize
 
 LEADING = 3  # tokens that lead to a leaf
@@ -31,9 +32,9 @@ VARIABLE = [[sum(1 << i for i in chosen) for chosen in combinations(range(size),
             for size in range(FIELDS + 1)]
 LEAST_FAMILIES = 10  # unrelated documents that make a template recurring
 
-# Documents with four fifths of their word pairs in common nearly always share enough bands (94 %), those with half rarely (2 %).
-BANDS, BAND_SIZE = 16, 5
-SHARED_BANDS = 3
+# Copies with nine tenths of their word pairs in common always share a band, unrelated documents hardly ever.
+BANDS, BAND_SIZE = 12, 4
+ALIKE = 60  # percent of their word pairs together that copies share
 SAMPLED_PAIRS = 64  # about as many word pairs of a document are compared
 SAMPLE_RANGE = 1 << 20
 _SEEDED = random.Random(1)
@@ -44,25 +45,36 @@ DIGIT_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
 def document_bands(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``bands`` of its word pairs: hashes of which near copies have several in common."""
+    """``doc_id``, a sample of its word ``pairs``, and their ``bands``: min-hashes of which near copies share some."""
     # Exploding, unlike selecting, computes each array only once.
     words = documents.where("trim(text) <> ''").select("doc_id", F.explode(F.array(F.split("text", " "))).alias("words"))
     pairs = words.select("doc_id", F.explode(F.array(F.transform(
         "words", lambda word, i: F.xxhash64(word, F.get("words", i + 1))))).alias("pairs"))
     chosen = F.filter("pairs", lambda pair: pair.bitwiseAND(SAMPLE_RANGE - 1) * F.size("pairs") <= SAMPLED_PAIRS * SAMPLE_RANGE)
-    sampled = pairs.select("doc_id", F.explode(F.array(chosen)).alias("pairs"))
+    sampled = pairs.select("doc_id", F.explode(F.array(chosen)).alias("pairs")).where(F.size("pairs") > 0)
     orders = F.array(*[F.array(*map(F.lit, band)) for band in ORDERS])
-    return sampled.select("doc_id", F.transform(orders, lambda band, i: F.xxhash64(i, F.transform(
-        band, lambda order: F.array_min(F.transform("pairs", lambda pair: pair.bitwiseXOR(order)))))).alias("bands"))
+    return sampled.select("doc_id", F.transform("pairs", lambda pair: F.shiftright(pair, 32).cast("int")).alias("pairs"),
+                          F.transform(orders, lambda band, i: F.xxhash64(i, F.transform(band, lambda order: F.array_min(
+                              F.transform("pairs", lambda pair: pair.bitwiseXOR(order)))))).alias("bands"))
 
 
 def copy_families(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``family`` of documents that have near copies; the others are families of their own."""
-    bands = materialize(document_bands(documents), "document-bands").select("doc_id", F.explode("bands").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min(F.xxhash64("doc_id")).alias("family"), F.count("*").alias("documents"))
-              .where("documents > 1").select("band", "family"))
-    alike = bands.join(materialize(shared, "shared-bands"), "band").groupBy("doc_id", "family").count()
-    return alike.where(F.col("count") >= SHARED_BANDS).groupBy("doc_id").agg(F.min("family").alias("family"))
+    """``doc_id`` and ``family`` of documents that have near copies; the others are families of their own.
+
+    A shared band proposes a document as a copy of the first one with that band, and their
+    word pairs confirm it. What these links connect is one family, however large.
+    """
+    known = materialize(document_bands(documents), "document-bands")
+    bands = known.select("doc_id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    proposed = (bands.join(materialize(shared.drop("n"), "shared-bands"), "band").where("doc_id <> first")
+                .select("doc_id", "first").distinct())
+    pairs = known.select("doc_id", "pairs")
+    firsts = known.select(F.col("doc_id").alias("first"), F.col("pairs").alias("others"))
+    alike = 100 * F.size(F.array_intersect("pairs", "others")) >= ALIKE * F.size(F.array_union("pairs", "others"))
+    links = proposed.join(pairs, "doc_id").join(firsts, "first").where(alike)
+    return link_components(links, "doc_id", "first").select(F.col("node").alias("doc_id"),
+                                                            F.xxhash64("component").alias("family"))
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
@@ -111,21 +123,24 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents``, with recurring lines cut out of ``text``.
 
-    Two columns are added: ``n_lines`` before, and ``n_dropped``. Null and empty texts stay
-    as they are, and so do documents in which every line recurs: they are whole copies, not
-    documents with boilerplate. ``doc_id`` names a document, so it must not repeat.
+    Two columns are added, or replaced if they exist: ``n_lines`` before, and ``n_dropped``.
+    Null and empty texts stay as they are, and so do documents in which every line recurs:
+    they are whole copies, not documents with boilerplate. Texts may have any length, and an
+    empty table gives an empty one. ``doc_id`` names a document, so it must not repeat.
     """
     dropped = (recurring_lines(documents.select("doc_id", "text")).groupBy("doc_id")
-               .agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc_id", "_doc_id"))
-    lines = F.split("text", "\n")
+               .agg(F.collect_set("line").alias("dropped")))
+    # Packed into one column, the columns of the table can have any names.
+    joined = documents.select(F.struct("*").alias("row")).join(dropped, F.col("row.doc_id") == F.col("doc_id"), "left")
+    lines = F.split("row.text", "\n")
     filled = F.size(F.filter(lines, lambda line: F.trim(line) != ""))
-    joined = (documents.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
-              .withColumn("_dropped", F.when(F.size("_dropped") < filled, F.col("_dropped"))))
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    return joined.withColumns({
-        "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept),
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}).drop("_dropped", "_doc_id")
+    joined = joined.withColumn("dropped", F.when(F.size("dropped") < filled, F.col("dropped")))
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    results = {"text": F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept),
+               "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
+               "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")}
+    others = {name: F.col("row").getField(name) for name in documents.columns}
+    return joined.select(*[column.alias(name) for name, column in (others | results).items()])
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,6 +192,26 @@ def test_recurring_line_in_many_copies(spark):
     assert dropped(spark, [own_words(rng) + f"\n{notice}" * 7 for _ in range(12)]) == list(range(12))
 
 
+def test_many_near_copies_keep_their_lines(spark):
+    """Each copy has a few words of its own; a notice in unrelated documents goes all the same."""
+    rng = random.Random(8)
+    lines = [own_words(rng).split() for _ in range(20)]
+    copies = ["\n".join(" ".join(f"x{rng.random()}" if rng.random() < 0.01 else word for word in line) for line in lines)
+              for _ in range(1500)]
+    notice = "All rights to this page are reserved by its owner."
+    unrelated = ["\n".join([own_words(rng), notice, own_words(rng), own_words(rng)]) for _ in range(20)]
+    assert dropped(spark, copies + unrelated) == list(range(1500, 1520))
+
+
+def test_line_removal_with_clashing_names(spark):
+    """Columns named like the operator's own results and helpers."""
+    rows = [(i, f"{own_words(random.Random(i))}\nSee the terms of use below.", 7, [3], "r") for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, dropped array<int>, row string")
+    found = line_templates.drop_recurring_lines(table)
+    assert found.columns == [*table.columns, "n_dropped"]
+    assert {(r["n_lines"], *r["dropped"], r["row"], r["n_dropped"]) for r in found.collect()} == {(2, 3, "r", 1)}
+
+
 def test_several_templates_in_a_leaf(spark):
     rng = random.Random(6)
     notices = ["Licensed under the Apache License, Version 2.0."] * 18 + ["Licensed under the Mozilla Public License, 2.0."] * 12
