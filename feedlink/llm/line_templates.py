@@ -81,8 +81,10 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` number, ``leaf`` and ``fields`` of lines with a word."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.col("content").rlike(LETTER))
-    tokens = lines.select("doc_id", "line", "content", F.explode(F.array(F.split(
-        F.regexp_replace(F.trim("content"), DIGIT_TOKEN, "<*>"), r"\s+"))).alias("tokens"))
+    trimmed = F.trim("content")
+    # Few lines have digits, and the search for tokens with one is slow.
+    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, DIGIT_TOKEN, "<*>")).otherwise(trimmed)
+    tokens = lines.select("doc_id", "line", "content", F.explode(F.array(F.split(masked, r"\s+"))).alias("tokens"))
     count = F.size("tokens")
     rest = F.greatest(count - LEADING, F.lit(0))
     size = F.least(rest, F.lit(FIELDS))
