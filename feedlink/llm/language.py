@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
-FITTED_PER_LANGUAGE = 1500  # about as many labelled documents of each language are fitted
+FITTED_PER_LANGUAGE = 1500  # about as many different labelled texts of each language are fitted
 CALIBRATION_SHARE = 5  # every fifth of them only sets the temperature
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1  # learning rate and elastic net of the fit
 UNKNOWN = "und"
-STRANGER = 0.1  # by so much a text may be stranger than the held-back documents of a language
-LEAST_TAUGHT = 10  # with fewer documents of a language, any text may be in it
+STRANGER = 0.22  # by so much a text may be stranger than the typical held-back one
 
 # Odd multipliers that spread the n-grams of each length over the buckets.
 SPREAD = tuple(np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
@@ -124,29 +123,39 @@ def fit_temperature(scores: np.ndarray, languages: np.ndarray) -> float:
     return float(candidates[int(np.argmin(loss))])
 
 
-def chosen_documents(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
-    """About ``per_language`` documents of each language and their ``position``, by a hash of their text."""
+def text_counts(labelled: DataFrame) -> dict[str, tuple[int, int]]:
+    """By language, how many documents and about how many different texts there are."""
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.approx_count_distinct("text").alias("texts"))
+    return {row["lang"]: (row["documents"], row["texts"]) for row in counts.collect()}
+
+
+def chosen_texts(labelled: DataFrame, counts: dict[str, tuple[int, int]], per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of each language and their ``position``, by hash.
+
+    A text counts once, however many copies it has, so the sample stays bounded.
+    """
     buckets = 1_000_000
     position = F.pmod(F.xxhash64("text"), F.lit(buckets))
-    share = F.create_map(*[F.lit(x) for lang in sizes
-                           for x in (lang, min(buckets, round(buckets * per_language / sizes[lang])))])
-    return labelled.withColumn("position", position).where(F.col("position") < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for lang, (_, texts) in counts.items()
+                           for x in (lang, min(buckets, round(buckets * per_language / max(texts, 1))))])
+    return labelled.withColumn("position", position).where(F.col("position") < share[F.col("lang")]).distinct()
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows in which either is null are left out.
 
     Bucket frequencies come from all rows, the weights from about ``per_language``
-    documents of each language, chosen by a hash of their text and fitted in one task.
+    different texts of each language, chosen by hash and fitted in one task.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    counts = text_counts(labelled)
+    languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), 1.0)
-    idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(labelled))) + 1
+    total = sum(documents for documents, _ in counts.values())
+    idf = np.log((1 + total) / (1 + document_frequencies(labelled))) + 1
 
-    chosen = chosen_documents(labelled, sizes, per_language)
+    chosen = chosen_texts(labelled, counts, per_language)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((row["position"], row["text"], row["lang"]) for batch in batches for row in batch.to_pylist())
@@ -173,40 +182,43 @@ class Familiarity:
     """How rare each bucket is in each language (0 to 1), and how rare a text's n-grams may be on average."""
 
     rarity: np.ndarray
-    limits: np.ndarray
+    limit: float
 
     def knows(self, text: str) -> bool:
         """Whether a text's n-grams are common enough in at least one language."""
         counts = letter_counts(text)
-        return bool((self.rarity @ counts / counts.sum() <= self.limits).any())
+        return bool((self.rarity @ counts / max(counts.sum(), 1) <= self.limit).any())
 
 
 def fit_familiarity(labelled: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> Familiarity:
     """Learn from ``text`` and ``lang`` which texts are in none of the languages.
 
     The likeliest of a few languages always has a fair share, so a language model's score
-    can't tell. The limits come from documents that are held back.
+    can't tell. The limit is the same for all languages and comes from the middle one of the
+    held-back texts, so neither a wrong label nor a language with few documents moves it.
+    With fewer labelled texts than it takes to hold one back, every text counts as familiar.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return Familiarity(np.zeros((0, BUCKETS)), np.zeros(0))
+    counts = text_counts(labelled)
+    if not counts:
+        return Familiarity(np.zeros((0, BUCKETS)), 0.0)
 
     def fit(documents: pa.Table) -> pa.Table:
         texts = [row["text"] for row in sorted(documents.to_pylist(), key=lambda row: (row["position"], row["text"]))]
-        taught = [text for i, text in enumerate(texts) if i % CALIBRATION_SHARE]
+        taught = [text for i, text in enumerate(texts, 1) if i % CALIBRATION_SHARE]
         found = np.zeros(BUCKETS)
         for text in taught:
             found += letter_counts(text) > 0
         rarity = 1 - np.log1p(found) / np.log1p(max(len(taught), 1))
-        held_back = [counts @ rarity / counts.sum() for counts in map(letter_counts, texts[::CALIBRATION_SHARE])]
-        limit = max(held_back) + STRANGER if len(texts) >= LEAST_TAUGHT else 1.0
-        return pa.table({"rarity": [rarity.tobytes()], "limit": [float(limit)]})
+        held_back = [float(counts @ rarity / max(counts.sum(), 1))
+                     for counts in map(letter_counts, texts[CALIBRATION_SHARE - 1::CALIBRATION_SHARE])]
+        return pa.table({"rarity": [rarity.tobytes()], "held_back": pa.array([held_back], pa.list_(pa.float64()))})
 
-    chosen = chosen_documents(labelled, sizes, per_language)
-    rows = chosen.groupBy("lang").applyInArrow(fit, "rarity binary, limit double").collect()
+    chosen = chosen_texts(labelled, counts, per_language)
+    rows = chosen.groupBy("lang").applyInArrow(fit, "rarity binary, held_back array<double>").collect()
+    held_back = [value for row in rows for value in row["held_back"]]
     return Familiarity(np.array([np.frombuffer(row["rarity"]) for row in rows]).reshape(-1, BUCKETS),
-                       np.array([row["limit"] for row in rows]))
+                       float(np.median(held_back)) + STRANGER if held_back else 1.0)
 
 
 def is_familiar(text: Column | str, familiarity: Familiarity) -> Column:

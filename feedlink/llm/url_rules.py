@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlink.session import materialize
 
-TRAINING_ROWS = 50_000  # about as many labelled addresses, chosen by hash, are fitted
-SUFFIXES = 1000  # host suffixes with statistics of their own; the rest share the overall rate
+TRAINING_ROWS = 50_000  # about as many different labelled addresses, chosen by hash, are fitted
 SMOOTHING = 20.0  # labelled addresses at the overall rate that every suffix starts from
 
 
@@ -82,15 +81,16 @@ def lexical_features(pages: DataFrame) -> DataFrame:
 
 
 def with_suffix_rate(pages: DataFrame, rates: DataFrame, overall: float) -> DataFrame:
-    """Join the at most SUFFIXES rows of ``rates``; other suffixes get the overall rate."""
-    return (pages.join(F.broadcast(rates), "_suffix", "left")
+    """Join ``rates``; suffixes without one get the overall rate."""
+    return (pages.join(rates, "_suffix", "left")
             .withColumn("suffix_rate", F.coalesce("_rate", F.lit(overall))).drop("_rate"))
 
 
 def fit_trees(labelled: DataFrame, rows: int, total: int) -> Model:
-    """Boosted trees over about ``rows`` of the ``total`` labelled addresses, chosen by hash."""
+    """Boosted trees over about ``rows`` of the ``total`` different labelled addresses, chosen by hash."""
     buckets = 1_000_000
-    taken = labelled.where(F.pmod(F.xxhash64("_url"), F.lit(buckets)) < min(buckets, round(buckets * rows / total)))
+    chosen = F.pmod(F.xxhash64("_url"), F.lit(buckets)) < min(buckets, round(buckets * rows / max(total, 1)))
+    taken = labelled.where(chosen).dropDuplicates(["_url"])  # copies would all be chosen together
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(taken)
     sample = materialize(vectors.select("_features", "_label"), "url-labels")
     return GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxIter=12,
@@ -112,17 +112,19 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, training_rows: int
                                for field, name in (("rule", "address"), ("_ruled", "verdict"))})
     featured = lexical_features(ruled).withColumn("_label", (F.col("_ruled") == "block").cast("double"))
     labelled = featured.where("_label is not null")
-    blocked, total = labelled.agg(F.coalesce(F.sum("_label"), F.lit(0.0)), F.count("*")).first()
+    blocked, total, different = labelled.agg(F.coalesce(F.sum("_label"), F.lit(0.0)), F.count("*"),
+                                             F.approx_count_distinct("_url")).first()
     output = ("page_id", "host", "path", "rule")
     if blocked in (0, total):
         only = "block" if blocked else "allow"
         return featured.select(*output, F.coalesce("_ruled", F.lit(only)).alias("verdict"))
     overall = blocked / total
+    # Where all labels of a suffix agree, they tell about the rules for it, not about its other pages.
     rates = (labelled.groupBy("_suffix").agg(F.sum("_label").alias("_blocked"), F.count("*").alias("_n"))
-             .orderBy(F.desc("_n"), "_suffix").limit(SUFFIXES)
+             .where((F.col("_blocked") > 0) & (F.col("_blocked") < F.col("_n")))
              .select("_suffix", ((F.col("_blocked") + SMOOTHING * overall) / (F.col("_n") + SMOOTHING)).alias("_rate")))
     rates = materialize(rates, "url-suffixes")
-    trees = fit_trees(with_suffix_rate(labelled, rates, overall), training_rows, total)
+    trees = fit_trees(with_suffix_rate(labelled, rates, overall), training_rows, different)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     judged = trees.transform(vectors.transform(with_suffix_rate(featured, rates, overall)))
     learned = F.when(F.col("_prediction") == 1, "block").otherwise("allow")

@@ -239,6 +239,23 @@ def test_language_held_out_accuracy(spark, medium):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    rows = [("the same text again", "en")] * 1000 + [(f"text number {i}", "en") for i in range(2000)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    chosen = language.chosen_texts(labelled, language.text_counts(labelled), 300).collect()
+    assert 200 < len(chosen) < 400 and len({r["text"] for r in chosen}) == len(chosen)
+
+
+def test_odd_labels_do_not_make_strange_texts_familiar(spark, small):
+    """One document of a language of its own, and one whose label is made wrong for the test."""
+    rows = [(r["text"], r["lang"]) for r in spark.read.parquet(f"{small}/documents.parquet").orderBy("doc_id").collect()]
+    strange = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan."
+    for odd in ((rows[0][0], "xx"), ("Все люди рождаются свободными и равными в своем достоинстве.", "en")):
+        model = language.fit_familiarity(spark.createDataFrame([odd] + rows[1:], "text string, lang string"))
+        assert not model.knows(strange)
+        assert all(model.knows(text) for text, lang in rows if lang and text)
+
+
 def test_language_without_letters_or_labels(spark):
     model = language.LanguageModel([], None, None, 1.0)
     assert model.predict("text") == ("und", 0.0)

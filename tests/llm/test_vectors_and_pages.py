@@ -98,3 +98,11 @@ def test_trees_learn_from_labelled_pages(spark):
     urls += [f"http://else.com{long_path()}" for _ in range(10)] + [f"http://else.com/a{i}" for i in range(10)]
     verdicts = [r["verdict"] for r in url_rules.judge(pages(spark, urls), rules).orderBy("page_id").collect()]
     assert verdicts == ["block"] * 60 + ["allow"] * 60 + ["block"] * 10 + ["allow"] * 10
+
+
+def test_rules_of_a_suffix_do_not_decide_its_other_pages(spark):
+    """All labelled .net pages are blocked, by their path; a page like the allowed ones is no less allowed there."""
+    urls = [f"https://site{i}.net/es/{i}{i}/offer?id={i}&ref={i}" for i in range(60)]
+    urls += [f"https://site{i}.com/about" for i in range(60)] + [f"https://site{i}.net/about" for i in range(20)]
+    verdicts = [r["verdict"] for r in url_rules.judge(pages(spark, urls)).orderBy("page_id").collect()]
+    assert verdicts == ["block"] * 60 + ["allow"] * 80
