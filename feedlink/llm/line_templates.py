@@ -32,8 +32,8 @@ VARIABLE = [[sum(1 << i for i in chosen) for chosen in combinations(range(size),
             for size in range(FIELDS + 1)]
 LEAST_FAMILIES = 10  # unrelated documents that make a template recurring
 
-# Copies with nine tenths of their word pairs in common always share a band, unrelated documents hardly ever.
-BANDS, BAND_SIZE = 12, 4
+# Copies with four fifths of their word pairs in common nearly always share a band (99.9 %). Others may too; their word pairs tell.
+BANDS, BAND_SIZE = 10, 3
 ALIKE = 60  # percent of their word pairs together that copies share
 SAMPLED_PAIRS = 64  # about as many word pairs of a document are compared
 SAMPLE_RANGE = 1 << 20
