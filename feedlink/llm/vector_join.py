@@ -5,6 +5,10 @@ too. Vectors are sorted by their cells in a grid of that width over the leading
 directions and cut into blocks of bounded size. Intervals of the sequence are then joined
 recursively, from the whole down to single blocks, skipping every pair of intervals whose
 bounding boxes are farther apart. Only pairs of blocks that remain are compared.
+
+Consecutive blocks travel together as a tile, so each vector is sent once per tile and not once
+per block. There are about ``TILES`` tiles, so the data sent grows with the rows, until tiles reach
+the size that a task should hold.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from feedlink.session import materialize
 DIRECTIONS = 6  # leading principal directions of the grid
 BLOCK_ROWS = 4096
 FAN_OUT = 8  # intervals that form one interval of the next level
+TILES = 16  # aimed at, for enough pairs of them to share out
+TILE_BLOCKS = 32  # at most: two tiles of 64 dimensions take 140 MB
 SLAB_ROWS = 512  # rows of a block compared at once
 DOUBT = 1e-5  # single-precision products this near to the threshold are computed again
 
@@ -64,15 +70,19 @@ def grid_blocks(distinct: DataFrame, width: float, block_rows: int = BLOCK_ROWS)
     return materialize(blocks, "vector-blocks")
 
 
+def merge_boxes(boxes: DataFrame, number: str, size: int, directions: int) -> DataFrame:
+    """Bounding boxes of every ``size`` consecutive ones."""
+    bounds = lambda extreme, column: F.array(*[extreme(F.col(column)[i]) for i in range(directions)]).alias(column)
+    return boxes.groupBy(F.floor(F.col(number) / size).alias(number)).agg(bounds(F.min, "low"), bounds(F.max, "high"))
+
+
 def near_blocks(boxes: DataFrame, width: float) -> DataFrame:
     """Pairs ``(a, b)`` of blocks, a <= b, that are not provably farther apart than ``width``."""
     levels = [boxes.select(F.col("block").alias("id"), "low", "high")]
     directions, last = boxes.agg(F.coalesce(F.max(F.size("low")), F.lit(0)), F.coalesce(F.max("block"), F.lit(0))).first()
-    bounds = lambda extreme, column: F.array(*[extreme(F.col(column)[i]) for i in range(directions)])
     while last > 0:
         last //= FAN_OUT
-        levels.append(levels[-1].groupBy(F.floor(F.col("id") / FAN_OUT).alias("id"))
-                      .agg(bounds(F.min, "low").alias("low"), bounds(F.max, "high").alias("high")))
+        levels.append(merge_boxes(levels[-1], "id", FAN_OUT, directions))
     pairs = levels.pop().select(F.col("id").alias("a"), F.col("id").alias("b"))
     for level in reversed(levels):
         parts = level.select(F.floor(F.col("id") / FAN_OUT).alias("parent"), F.struct("id", "low", "high").alias("box"))
@@ -89,15 +99,21 @@ def near_blocks(boxes: DataFrame, width: float) -> DataFrame:
 
 
 def linked_slabs(a: np.ndarray, b: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """First row and link matrix of slabs of ``a`` against ``b``, decided in double precision."""
+    """First row and link matrix of slabs of ``a`` against ``b`` that may hold links, decided in double precision."""
     a32, b32 = a.astype(np.float32), b.astype(np.float32).T
     for start in range(0, len(a), SLAB_ROWS):
         near = a32[start:start + SLAB_ROWS] @ b32
-        links = near >= threshold
-        for i, j in zip(*np.nonzero(np.abs(near - threshold) < DOUBT)):
+        if same:
+            rows = np.arange(len(near))
+            near[rows, start + rows] = -1
+        if near.max() < threshold - DOUBT:
+            continue
+        links = near >= threshold - DOUBT
+        i, j = np.nonzero(links)
+        doubtful = near[i, j] < threshold + DOUBT
+        for i, j in zip(i[doubtful], j[doubtful]):
             links[i, j] = a[start + i] @ b[j] >= threshold
         if same:
-            rows = np.arange(len(links))
             links[rows, start + rows] = False
         yield start, links
 
@@ -119,27 +135,64 @@ def spanning_links(links: np.ndarray) -> Iterator[tuple[int, bool, int]]:
             yield from ((root, False, int(i)) for i in rows)
 
 
-def compare_blocks(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """Per vector its number of links in this pair of blocks, and links that span its components."""
-    ids, copies, units = [], [], []
-    for side in (left, right):
-        row = side.to_pylist()[0]
-        ids.append(np.frombuffer(row["ids"], np.int64))
-        copies.append(np.frombuffer(row["copies"], np.int64))
-        units.append(np.frombuffer(row["units"]).reshape(len(ids[-1]), -1))
-    same = left.column("a")[0] == left.column("b")[0]
-    links = np.zeros((len(ids[0]), len(ids[1])), bool)
-    for start, slab in linked_slabs(*units, threshold, same):
-        links[start:start + len(slab)] = slab
-    counts = [(ids[0], links @ copies[1])] + ([] if same else [(ids[1], copies[0] @ links)])
-    vec_ids = [x[n > 0] for x, n in counts]
-    numbers = [n[n > 0] for _, n in counts]
-    spanning = [(ids[0][root], ids[int(is_column)][member]) for root, is_column, member in spanning_links(links)]
-    members = np.array(spanning, np.int64).reshape(-1, 2)
-    return pa.table({
-        "vec_id": np.concatenate([*vec_ids, members[:, 0]]),
-        "links": np.concatenate([*numbers, np.zeros(len(members), np.int64)]).astype(np.int64),
-        "linked_to": pa.concat_arrays([pa.nulls(sum(map(len, vec_ids)), pa.int64()), pa.array(members[:, 1])])})
+def read_blocks(tile: pa.Table) -> list[tuple[np.ndarray, ...]]:
+    """Ids, copies, unit vectors and bounding box of each block of a tile, in grid order."""
+    tile = tile.sort_by("block")
+    blocks = []
+    for i in range(len(tile)):
+        ids, copies, units = (np.frombuffer(tile.column(name)[i].as_buffer(), dtype)
+                              for name, dtype in (("ids", np.int64), ("copies", np.int64), ("units", np.float64)))
+        low, high = (np.array(tile.column(name)[i].as_py()) for name in ("low", "high"))
+        blocks.append((ids, copies, units.reshape(len(ids), -1), low, high))
+    return blocks
+
+
+def join_groups(groups: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """``groups`` names a member of each row's group; returned with the groups of linked rows joined."""
+    def first(i: int) -> int:
+        while groups[i] != i:
+            i = groups[i]
+        return i
+
+    for i, j in links[groups[links[:, 0]] != groups[links[:, 1]]]:
+        i, j = first(i), first(j)
+        groups[max(i, j)] = min(i, j)
+    while (groups[groups] != groups).any():
+        groups = groups[groups]
+    return groups
+
+
+def compare_tiles(left: pa.Table, right: pa.Table, threshold: float, width: float) -> pa.Table:
+    """Per vector its number of links in this pair of tiles, and a vector that it is connected with.
+
+    Without ``right``, the tile is compared with itself."""
+    same = len(right) == 0
+    sides = [read_blocks(left)] if same else [read_blocks(left), read_blocks(right)]
+    blocks = [block for side in sides for block in side]
+    ids = np.concatenate([block[0] for block in blocks])
+    starts = np.cumsum([0] + [len(block[0]) for block in blocks])
+    counts, groups = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for x, (_, copies, units, low, high) in enumerate(blocks[:len(sides[0])]):
+        for y in range(x if same else len(sides[0]), len(blocks)):
+            _, other_copies, other_units, other_low, other_high = blocks[y]
+            apart = np.maximum(np.maximum(low - other_high, other_low - high), 0)
+            if apart @ apart > width * width * (1 + 1e-9):
+                continue
+            links = np.zeros((len(units), len(other_units)), bool)
+            for start, slab in linked_slabs(units, other_units, threshold, x == y):
+                links[start:start + len(slab)] = slab
+            if not links.any():
+                continue
+            rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
+            found = links[np.ix_(rows, columns)]
+            counts[starts[x] + rows] += found @ other_copies[columns]
+            if x != y:
+                counts[starts[y] + columns] += copies[rows] @ found
+            spanning = np.array([(starts[x] + root, starts[y if is_column else x] + member)
+                                 for root, is_column, member in spanning_links(links)])
+            groups = join_groups(groups, spanning)
+    linked = counts > 0
+    return pa.table({"vec_id": ids[linked], "links": counts[linked], "linked_to": ids[groups[linked]]})
 
 
 def link_vectors(embeddings: DataFrame, threshold: float = 0.9, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -158,16 +211,19 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, block_rows: int
     distinct = materialize(units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
                            "distinct-vectors")
     blocks = grid_blocks(distinct, width, block_rows)
-    pairs = materialize(near_blocks(blocks.select("block", "low", "high"), width), "near-blocks")
-    data = blocks.select("block", "ids", "copies", "units")
-    left, right = (pairs.join(data, F.col(side) == F.col("block")).select("a", "b", "ids", "copies", "units")
-                   .toDF("a", "b", "ids", "copies", "units") for side in ("a", "b"))
+    number, directions = blocks.agg(F.count("*"), F.coalesce(F.max(F.size("low")), F.lit(0))).first()
+    tile_blocks = min(max(math.ceil(number / TILES), 1), TILE_BLOCKS)
+    tiles = merge_boxes(blocks.select("block", "low", "high"), "block", tile_blocks, directions)
+    pairs = materialize(near_blocks(tiles, width), "near-tiles")
+    data = blocks.withColumn("tile", F.floor(F.col("block") / tile_blocks))
+    left, right = (chosen.join(data, F.col(side) == F.col("tile")).toDF(*pairs.columns, *data.columns)
+                   for side, chosen in (("a", pairs), ("b", pairs.where("a <> b"))))
     found = (left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))
-             .applyInArrow(lambda x, y: compare_blocks(x, y, threshold), PAIR_SCHEMA))
+             .applyInArrow(lambda x, y: compare_tiles(x, y, threshold, width), PAIR_SCHEMA))
     found = materialize(found, "vector-links")
 
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    components = link_components(found.where("linked_to is not null"), "vec_id", "linked_to")
+    components = link_components(found.where("linked_to <> vec_id"), "vec_id", "linked_to")
     classes = (distinct.join(counts, "vec_id", "left")
                .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
                .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),

@@ -36,6 +36,17 @@ def test_vector_join(spark, vectors):
     assert sorted(map(tuple, rows)) == want + [(len(links) + i, 0, len(links) + i) for i in range(len(ODD))]
 
 
+def test_vector_join_in_tiles(spark, vectors, monkeypatch):
+    """Many blocks form few tiles, and the links are those of a single block."""
+    compared = []
+    near_blocks = vector_join.near_blocks
+    monkeypatch.setattr(vector_join, "near_blocks", lambda boxes, width: compared.append(boxes.count()) or near_blocks(boxes, width))
+    monkeypatch.setattr(vector_join, "TILES", 4)
+    rows, whole = (sorted(map(tuple, vector_join.link_vectors(frame(spark, vectors), block_rows=size).collect()))
+                   for size in (10, 4096))
+    assert compared == [4, 1] and rows == whole
+
+
 def test_vector_search(spark, vectors):
     found = vector_search.nearest_neighbours(frame(spark, vectors + ODD), "vec_id % 20 = 0", 20).collect()
     table, hits = np.array(vectors), 0
