@@ -1,7 +1,7 @@
 """Whole jobs: cleaning, integration (stages one to seven), CSV round trip.
 
-Every table is written as headed UTF-8 CSV. Those that a later stage reads are stored as typed
-rows with their order as well (``feedlink.sources.stored``), so no stage sorts a table or parses
+Every result is written as headed UTF-8 CSV. Tables that a later stage reads are stored as typed
+rows with their order (``feedlink.sources.stored``), those that no one else needs only so. Thus no stage sorts a table or parses
 CSV. Rows are counted while they are written. The seven-stage run records a marker per finished
 stage, with the row counts of its final tables; a restarted run skips finished stages and
 overwrites every output of the stage that was interrupted, so nothing is appended twice.
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.functions.values import ends_with_float_suffix
 from feedlink.operators.integrity import reference_counts
-from feedlink.operators.relational import (count_rows_if, drop_referenced, keep_referenced, rank_top, remap_key,
-                                           union_all)
+from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_later_copies, drop_referenced,
+                                           keep_referenced, rank_top, remap_key, union_all)
 from feedlink.plans import constraints as K
 from feedlink.plans.integration import (feedback_labels, link_restaurants, primary_dishes, primary_reviews, refused_ids,
                                         require_integer_ids)
@@ -31,7 +31,7 @@ from feedlink.plans.model import CLEANED_NAMES, RestaurantModel, clean_feeds, re
 from feedlink.session import materialize, scratch_dir
 from feedlink.sources.csv import read_catalog, read_csv, read_exported_csv, write_csv
 from feedlink.sources.files import folder_bytes, path_exists, read_note, write_note
-from feedlink.sources.stored import load_table, save_table
+from feedlink.sources.stored import has_rows, load_table, save_table
 from feedlink.sources.tables import CLEANED_RANK, CLEANED_SCHEMAS, FEED_RANK, ORD, RAW_SCHEMAS, public, read_feed
 
 S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
@@ -66,6 +66,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
                                        ("rating_id", S)),
 }
 KEYED_TABLES = ["City", "Platform", "Food_type", "District", "Restaurant", "Dish", "Review", "User", "Temp"]
+LARGE_TABLES = ["Dish", "Review", "User"]
 SIDE_OUTPUTS = ["duplicate_restaurant_mapping", "flagged_b_restaurants"]
 FINAL_TABLES = ["City", "Platform", "District", "Food_type", "Restaurant", "Dish", "Review", "User", "Temp",
                 "Feedback_label", "rejected_feedback_label", "duplicate_restaurant_mapping",
@@ -88,10 +89,13 @@ def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str,
 CLEANED_FEEDS = ["a_restaurants", "b_restaurants", "a_reviews", "b_reviews", "a_dishes", "b_dishes"]
 
 
-def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Read the six raw feeds, write the six cleaned tables, return their row counts."""
+def clean_source_feeds(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF,
+                       as_csv: bool = True) -> DataFrame:
+    """Read the six raw feeds, write the six cleaned tables, return their row counts.
+
+    Without ``as_csv`` the tables are stored for the integration only."""
     cleaned = clean_feeds(read_raw_feeds(spark, root), as_of)
-    return row_counts(spark, {name: save_table(cleaned[name], out_dir, name) for name in CLEANED_NAMES})
+    return row_counts(spark, {name: save_table(cleaned[name], out_dir, name, as_csv) for name in CLEANED_NAMES})
 
 
 def clean_exported_feeds(spark: SparkSession, csv_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -129,12 +133,13 @@ def merge_sources(spark: SparkSession, cleaned: Mapping[str, DataFrame], out_dir
 
 # ---- stage one ------------------------------------------------------------------------
 def build_tables(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
-                 table_dirs: Mapping[str, str] | None = None, strict: bool = False) -> dict[str, int]:
+                 table_dirs: Mapping[str, str] | None = None, strict: bool = False, as_csv: bool = True) -> dict[str, int]:
     """Stage one: link duplicates once, build and write the eleven tables; return their row counts.
 
     The mapping is written first and read back, so dishes, reviews and Temp reuse one
     materialised linkage instead of recomputing it. ``table_dirs`` sends chosen tables to another
-    folder (the final one) instead of ``out_dir``, so no table is copied later. With ``strict``,
+    folder (the final one) instead of ``out_dir``, so no table is copied later; without ``as_csv``,
+    only these are written as CSV. With ``strict``,
     nothing is written but a list of refused rows if a restaurant id of a platform A listing or
     review can't become an integer."""
     dirs = table_dirs or {}
@@ -146,7 +151,7 @@ def build_tables(spark: SparkSession, cleaned_dir: str, categories: DataFrame, o
     def save(name: str, table: DataFrame) -> int:
         if name in KEYED_TABLES and ORD not in table.columns:  # dimensions numbered without gaps or repeats
             table = table.withColumn(ORD, F.col(PRIMARY_KEYS[name]))
-        return save_table(table, dirs.get(name, out_dir), name)
+        return save_table(table, dirs.get(name, out_dir), name, as_csv or name in dirs)
 
     mapping = "duplicate_restaurant_mapping"
     counts = {mapping: save(mapping, link_restaurants(model.scoped_a, model.scoped_b))}
@@ -158,24 +163,27 @@ def build_tables(spark: SparkSession, cleaned_dir: str, categories: DataFrame, o
 
 
 def integrate_sources(spark: SparkSession, cleaned_dir: str, categories: DataFrame, out_dir: str,
-                      strict: bool = False) -> DataFrame:
+                      strict: bool = False, as_csv: bool = True) -> DataFrame:
     """Stage one as a job of its own; returns one row per written table with its row count."""
-    return row_counts(spark, build_tables(spark, cleaned_dir, categories, out_dir, strict=strict))
+    return row_counts(spark, build_tables(spark, cleaned_dir, categories, out_dir, strict=strict, as_csv=as_csv))
 
 
 # ---- stage two ------------------------------------------------------------------------
 def constrain_tables(spark: SparkSession, stage_one_dir: str, out_dir: str,
-                     table_dirs: Mapping[str, str] | None = None) -> dict[str, int]:
+                     table_dirs: Mapping[str, str] | None = None, as_csv: bool = True) -> dict[str, int]:
     """Stage two: unknown food type, null drop, keep-first per key, food-type repair.
 
     Rewrites the nine keyed tables (to ``out_dir``, or the folder ``table_dirs`` names for
-    a table), writes the cleaning report and returns the tables' row counts."""
+    a table; without ``as_csv``, only these as CSV), writes the cleaning report and returns the
+    tables' row counts. Rows of the large tables are not moved to find repeated keys."""
     dirs = table_dirs or {}
     tables = read_tables(spark, stage_one_dir, KEYED_TABLES)
-    out = {name: K.complete_unique(tables[name], PRIMARY_KEYS[name]) for name in KEYED_TABLES if name != "Food_type"}
+    out = {name: drop_later_copies(drop_incomplete(tables[name]), PRIMARY_KEYS[name])
+           if name in LARGE_TABLES and has_rows(spark, stage_one_dir, name) else K.complete_unique(tables[name], PRIMARY_KEYS[name])
+           for name in KEYED_TABLES if name != "Food_type"}
     out["Food_type"] = K.final_food_types(tables["Food_type"])
     out["Restaurant"] = K.repair_food_types(out["Restaurant"], out["Food_type"])
-    counts = {name: save_table(table, dirs.get(name, out_dir), name) for name, table in out.items()}
+    counts = {name: save_table(table, dirs.get(name, out_dir), name, as_csv or name in dirs) for name, table in out.items()}
     profiles = materialize(K.profile_tables(tables, K.name_unknown_food_type(tables["Food_type"])), "profiles")
     for name, report in (("cleaning_report", K.cleaning_report(profiles)), ("null_profile", K.null_report(profiles))):
         write_csv(report, f"{out_dir}/_reports/{name}", order_col=None)
@@ -210,14 +218,14 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
 
     def stage1():
         categories = read_feed(spark, raw_root, "a_restaurant_categories")
-        counts = build_tables(spark, cleaned_dir, categories, s1, dict.fromkeys(SIDE_OUTPUTS, final), strict)
+        counts = build_tables(spark, cleaned_dir, categories, s1, dict.fromkeys(SIDE_OUTPUTS, final), strict, as_csv=False)
         write_csv(read_csv(spark, f"{s1}/_reports/remap_report", _remap_schema(), with_order=False),
                   f"{reports}/remap_report", order_col=None)
         return {name: counts[name] for name in SIDE_OUTPUTS}
 
     def stage2():
         to_final = [name for name in KEYED_TABLES if name != "Dish"]
-        counts = constrain_tables(spark, s1, s2, dict.fromkeys(to_final, final))
+        counts = constrain_tables(spark, s1, s2, dict.fromkeys(to_final, final), as_csv=False)
         write_csv(_cleaning_report(spark, s2), f"{reports}/cleaning_report", order_col=None)
         return {name: counts[name] for name in to_final}
 
@@ -233,7 +241,7 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         changed = dish.agg(count_rows_if(ends_with_float_suffix("dish_id")).alias("dish_ids_changed"),
                            count_rows_if(ends_with_float_suffix("category_id")).alias("category_ids_changed"))
         write_csv(changed, f"{reports}/dish_id_fixes", order_col=None)
-        save_table(fix_dish_ids(dish), s4, "Dish")
+        save_table(fix_dish_ids(dish), s4, "Dish", as_csv=False)
         return {}
 
     def stage5():
@@ -410,7 +418,7 @@ def apply_mapping_query(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_references_query(spark: SparkSession, root: str) -> DataFrame:
     cleaned_dir, out_dir = scratch_dir(spark, "cleaned"), scratch_dir(spark, "integration")
-    clean_source_feeds(spark, root, cleaned_dir)
+    clean_source_feeds(spark, root, cleaned_dir, as_csv=False)
     run_integration(spark, cleaned_dir, root, out_dir)
     return audit_references(spark, f"{out_dir}/final")
 

@@ -77,5 +77,5 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

@@ -42,6 +42,13 @@ def test_stored_rows_keep_their_order_however_they_are_split(spark, tmp_path):
     assert sorted(map(repr, map(tuple, as_csv.collect()))) == sorted(map(repr, rows))
 
 
+def test_tables_between_steps_are_stored_once(spark, tmp_path):
+    table = ordered(spark, [(1, "a"), (2, "b"), (1, "c")], "id long, text string")
+    assert save_table(table, str(tmp_path), "t", as_csv=False) == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["_rows"]
+    assert {tuple(r) for r in public(keep_first(load_table(spark, str(tmp_path), "t", table.schema), ["id"])).collect()} == {(1, "a"), (2, "b")}
+
+
 def test_integral_values_are_truncated(spark):
     df = spark.createDataFrame([("12.9999999",), ("-3.9",), ("5.0",), ("9007199254740993",), ("x",)], "v string")
     assert [r[0] for r in df.select(to_integral("v")).collect()] == [12, -3, 5, 9007199254740993, None]
