@@ -375,7 +375,7 @@ def clean_source_feeds_query(spark: SparkSession, root: str) -> DataFrame:
 
 def integrate_sources_query(spark: SparkSession, root: str) -> DataFrame:
     cleaned_dir = scratch_dir(spark, "cleaned")
-    clean_source_feeds(spark, root, cleaned_dir)
+    clean_source_feeds(spark, root, cleaned_dir, as_csv=False)
     return integrate_sources(spark, cleaned_dir, read_feed(spark, root, "a_restaurant_categories"),
                              scratch_dir(spark, "stage1"))
 
@@ -383,8 +383,8 @@ def integrate_sources_query(spark: SparkSession, root: str) -> DataFrame:
 def enforce_constraints_query(spark: SparkSession, root: str) -> DataFrame:
     cleaned_dir = scratch_dir(spark, "cleaned")
     stage_one = scratch_dir(spark, "stage1")
-    clean_source_feeds(spark, root, cleaned_dir)
-    integrate_sources(spark, cleaned_dir, read_feed(spark, root, "a_restaurant_categories"), stage_one)
+    clean_source_feeds(spark, root, cleaned_dir, as_csv=False)
+    integrate_sources(spark, cleaned_dir, read_feed(spark, root, "a_restaurant_categories"), stage_one, as_csv=False)
     return enforce_constraints(spark, stage_one, scratch_dir(spark, "stage2"))
 
 
