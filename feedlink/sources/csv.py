@@ -31,7 +31,7 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, keep_empty_strings: bool = True,
-              order_col: str | None = ORD) -> int:
+              order_col: str | None = ORD, compression: str = "none") -> int:
     """Overwrite ``path`` with ``df`` as headed UTF-8 CSV; return the number of rows, counted while writing.
 
     When ``order_col`` is a column of ``df`` the rows are range-partitioned and sorted by
@@ -48,7 +48,7 @@ def write_csv(df: DataFrame, path: str, keep_empty_strings: bool = True,
     writer = (out.write.mode("overwrite")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
-              .option("lineSep", "\n"))
+              .option("lineSep", "\n").option("compression", compression))
     for key, value in _COMMON.items():
         writer = writer.option(key, value)
     if not keep_empty_strings:
