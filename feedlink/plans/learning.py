@@ -33,23 +33,38 @@ _PREPARE = (
     f"rating / CASE WHEN startswith(rating_id, '{R.SECONDARY_REVIEW_PREFIX}') THEN 10.0 ELSE 5.0 END AS _stars, "
     + ", ".join(f"CAST(coalesce({_STARS5} = {k}, false) AS DOUBLE) AS _star{k}" for k in _STAR_BUCKETS)
     + " FROM __THIS__")
+_STAR_COLUMNS = ["_stars", "_is_b"] + [f"_star{k}" for k in _STAR_BUCKETS]
 
 
-def _feature_stages() -> list:
+def _count_stages() -> list:
+    """From a review to its word and bigram counts, ``_counts``, and its stars. Nothing here is learned."""
     return [
         SQLTransformer(statement=_PREPARE),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"(?U)[^\w]+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_bigrams"),
         HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=HASH_FEATURES),
         HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=HASH_FEATURES),
-        IDF(inputCol="_tf1", outputCol="_idf1", minDocFreq=2),
-        IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=2),
-        VectorAssembler(inputCols=["_idf1", "_idf2", "_stars", "_is_b"] + [f"_star{k}" for k in _STAR_BUCKETS],
-                        outputCol="features",
-                        handleInvalid="keep"),
+        VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_counts"),
     ]
 
 
+def _weight_stages() -> list:
+    return [
+        IDF(inputCol="_counts", outputCol="_weights", minDocFreq=2),
+        VectorAssembler(inputCols=["_weights", *_STAR_COLUMNS], outputCol="features", handleInvalid="keep"),
+    ]
+
+
+def fit_on_reviews(train: DataFrame, target: str, learner) -> PipelineModel:
+    """Fit ``learner`` to ``target``; the result takes reviews as they are.
+
+    Fitting reads its examples several times, so their texts are split and counted once and the counts stored."""
+    counting = PipelineModel(stages=_count_stages())
+    counted = materialize(counting.transform(train).select("_counts", *_STAR_COLUMNS, target), "term-counts")
+    fitted = Pipeline(stages=_weight_stages() + [learner]).fit(counted)
+    return PipelineModel(stages=counting.stages + fitted.stages)
+
+
 def held_out(rating_id_col: str = "rating_id"):
     """Reviews whose numeric id (digits after the prefix) ends in 0 or 1."""
     digits = F.regexp_extract(F.col(rating_id_col), r"([0-9]+)$", 1)
@@ -74,7 +89,7 @@ def train_label_classifier(train: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="label", outputCol="_y").fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="_y", predictionCol="_pred",
                             maxIter=40, regParam=0.3, family="multinomial")
-    fitted = Pipeline(stages=_feature_stages() + [lr]).fit(indexer.transform(train))
+    fitted = fit_on_reviews(indexer.transform(train), "_y", lr)
     decode = IndexToString(inputCol="_pred", outputCol="predicted", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages + [decode])
 
@@ -82,7 +97,7 @@ def train_label_classifier(train: DataFrame) -> PipelineModel:
 def train_score_regressor(train: DataFrame) -> PipelineModel:
     lr = LinearRegression(featuresCol="features", labelCol="rating_label", predictionCol="predicted",
                           maxIter=40, regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=_feature_stages() + [lr]).fit(train)
+    return fit_on_reviews(train, "rating_label", lr)
 
 
 def sentiment_label_classifier(m: RestaurantModel, model_path: str | None = None) -> DataFrame:
@@ -115,4 +130,5 @@ def sentiment_label_classifier_query(spark: SparkSession, root: str) -> DataFram
 
 def re_rating_regressor_query(spark: SparkSession, root: str) -> DataFrame:
     m = RestaurantModel.from_feeds(spark, root)
+    m.store("reviews")
     return re_rating_regressor(m, scratch_dir(spark, "re_rating_model"))

@@ -257,7 +257,11 @@ class RestaurantModel:
 
     def store_listings(self) -> None:
         """Compute the listings once and store them, for jobs that build several tables from them."""
-        for name in ("scoped_a", "scoped_b", "restaurants"):
+        self.store("scoped_a", "scoped_b", "restaurants")
+
+    def store(self, *names: str) -> None:
+        """Compute tables once, in this order, and store them, for jobs that read them several times."""
+        for name in names:
             setattr(self, name, materialize(getattr(self, name), name))
 
     def profiles(self) -> DataFrame:

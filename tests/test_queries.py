@@ -242,6 +242,21 @@ def test_learned_jobs_beat_naive_baselines(spark, odd):
     assert errors["mae"] < errors["base"]
 
 
+def test_fitting_reads_each_text_once(spark):
+    from feedlink.plans import learning as L
+    read = spark.sparkContext.accumulator(0)
+
+    def text(number):
+        read.add(1)
+        return f"good food {number % 3}"  # made up for the test
+
+    train = spark.range(30).select(F.concat(F.lit("BR_"), "id").alias("rating_id"), F.udf(text)("id").alias("feedback"),
+                                   (F.col("id") % 5 + 1.0).alias("rating"), (F.col("id") % 3 + 1.0).alias("rating_label"))
+    model = L.train_score_regressor(train)
+    assert read.value == 30
+    assert model.transform(train).where("predicted IS NOT NULL").count() == 30
+
+
 def test_written_label_tables_match_batch(spark, odd, tmp_path):
     """Half of the reviews come before the labels and half after; whole rows of both tables are compared."""
     model, folders = RestaurantModel.from_feeds(spark, odd), S.StreamFolders(str(tmp_path))
