@@ -125,6 +125,7 @@ def classifier_accuracy(predictions: DataFrame) -> DataFrame:
 
 def sentiment_label_classifier_query(spark: SparkSession, root: str) -> DataFrame:
     m = RestaurantModel.from_feeds(spark, root)
+    m.store("reviews")
     return sentiment_label_classifier(m, scratch_dir(spark, "sentiment_label_model"))
 
 
