@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlink.functions.dates import DEFAULT_AS_OF
-from feedlink.operators.relational import drop_incomplete, keep_first, union_all
+from feedlink.operators.relational import drop_incomplete, drop_later_copies, union_all
 from feedlink.plans import integration as I
 from feedlink.plans.jobs import TABLE_SCHEMAS
 from feedlink.plans.model import RestaurantModel, clean_feeds
@@ -45,12 +45,13 @@ def delivered_facts(feeds: Mapping[str, DataFrame], as_of: str) -> dict[str, Dat
     cleaned = clean_feeds(feeds, as_of)
     reviews_a, reviews_b = cleaned["reviews_a_cleaned"], cleaned["reviews_b_cleaned"]
     facts = {
-        "Review": drop_incomplete(union_all([I.primary_reviews(reviews_a), I.secondary_reviews(reviews_b)])),
-        "Dish": drop_incomplete(union_all([I.primary_dishes(cleaned["dishes_a_cleaned"]),
-                                           I.secondary_dishes(cleaned["dishes_b_cleaned"])])),
-        "User": I.build_users(reviews_a, reviews_b).where("user_id IS NOT NULL"),
+        "Review": union_all([I.primary_reviews(reviews_a), I.secondary_reviews(reviews_b)]),
+        "Dish": union_all([I.primary_dishes(cleaned["dishes_a_cleaned"]), I.secondary_dishes(cleaned["dishes_b_cleaned"])]),
     }
-    return {name: keep_first(df, [FACT_KEYS[name]]) for name, df in facts.items()}
+    # Stored first, so that each row is cleaned once and wide rows stay where they are while repeated keys are found.
+    first = {name: drop_later_copies(drop_incomplete(materialize(df, f"delivered-{name}")), FACT_KEYS[name])
+             for name, df in facts.items()}
+    return first | {"User": I.build_users(reviews_a, reviews_b).where("user_id IS NOT NULL")}
 
 
 def bucket_of(restaurant_id: str) -> Column:

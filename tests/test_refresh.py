@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.operators.changes import apply_changes, change_set
 from feedlink.plans.change_sets import TABLES, apply_change_sets, save_change_sets
 from feedlink.plans.model import FEED_NAMES, RestaurantModel
-from feedlink.plans.refresh import refresh, refreshed_table
+from feedlink.plans.refresh import delivered_facts, refresh, refreshed_table
 from feedlink.sources.tables import public, read_feed
 from test_bruteforce import multiset, spark_rows
 
@@ -75,3 +76,14 @@ def test_change_sets_of_final_tables(spark, odd, tmp_path):
         r = counts[name]
         assert r["inserted"] + r["changed"] + r["unchanged"] == len(want)
         assert r["deleted"] + r["changed"] + r["unchanged"] == stored[name].count()
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_reviews_of_a_delivery_are_cleaned_once(spark, odd):
+    """What follows reads stored rows, so no review time is parsed again."""
+    feeds = {name: read_feed(spark, odd, name) for name in FEED_NAMES}
+    assert "gettimestamp" in plan_of(RestaurantModel.from_frames(spark, feeds).reviews)
+    assert "gettimestamp" not in plan_of(delivered_facts(feeds, DEFAULT_AS_OF)["Review"])
