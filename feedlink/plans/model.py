@@ -264,6 +264,11 @@ class RestaurantModel:
         for name in names:
             setattr(self, name, materialize(getattr(self, name), name))
 
+    def store_shared(self) -> None:
+        """Store every table that several final ones are built from, for jobs that need them all."""
+        self.store_listings()
+        self.store("final_restaurants", "dishes", "reviews")
+
     def profiles(self) -> DataFrame:
         """Rows, nulls and repeated keys of every stage-one table."""
         self.store_listings()

@@ -87,3 +87,10 @@ def test_reviews_of_a_delivery_are_cleaned_once(spark, odd):
     feeds = {name: read_feed(spark, odd, name) for name in FEED_NAMES}
     assert "gettimestamp" in plan_of(RestaurantModel.from_frames(spark, feeds).reviews)
     assert "gettimestamp" not in plan_of(delivered_facts(feeds, DEFAULT_AS_OF)["Review"])
+
+
+def test_shared_tables_are_computed_once(spark, odd):
+    model = RestaurantModel.from_feeds(spark, odd)
+    model.store_shared()
+    for name, table in model.final_tables().items():
+        assert "gettimestamp" not in plan_of(table), name
