@@ -103,6 +103,25 @@ def drop_referenced(child: DataFrame, parent: DataFrame, child_key: str,
     return child.join(keys, child[child_key] == keys["_ref_key"], "left_anti")
 
 
+def split_by_missing_keys(child: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``keep_referenced`` and ``drop_referenced`` for many child rows per key.
+
+    The keys that the parent lacks are found from keys alone and stored. While that table is small
+    enough to broadcast, the child's rows are not moved, however large the parent is."""
+    keys = child.select(key).distinct()
+    missing = materialize(drop_referenced(keys, parent, key).withColumnRenamed(key, "_key"), "missing-keys")
+    is_missing = child[key].eqNullSafe(missing["_key"])
+    return child.join(missing, is_missing, "left_anti"), child.join(missing, is_missing, "left_semi")
+
+
+def split_referenced(child: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``keep_referenced`` and ``drop_referenced`` for few child rows per key: one join, stored for both sides."""
+    keys = parent.select(F.col(key).alias("_ref_key")).where(F.col("_ref_key").isNotNull()).distinct()
+    joined = materialize(child.join(keys, child[key] == keys["_ref_key"], "left")
+                         .withColumn("_known", F.col("_ref_key").isNotNull()).drop("_ref_key"), "references")
+    return joined.where("_known").drop("_known"), joined.where("NOT _known").drop("_known")
+
+
 def remap_key(df: DataFrame, col: str, mapping: DataFrame, from_col: str, to_col: str) -> DataFrame:
     """Replace ``col`` by ``mapping.to_col`` where it equals ``mapping.from_col``; others unchanged.
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlink.functions.values import is_blank
 from feedlink.operators.integrity import reference_status, table_profile
-from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_referenced, keep_first, keep_referenced,
-                                           union_all)
+from feedlink.operators.relational import count_rows_if, drop_incomplete, keep_first, split_referenced, union_all
 from feedlink.plans import rules as R
 from feedlink.session import materialize
 from feedlink.sources.tables import ORD
@@ -152,4 +151,4 @@ def validation_summary(users: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def split_labels(labels: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) labels by whether their review id exists in Review."""
-    return (keep_referenced(labels, reviews, "rating_id"), drop_referenced(labels, reviews, "rating_id"))
+    return split_referenced(labels, reviews, "rating_id")

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from feedlink.functions.dates import DEFAULT_AS_OF
 from feedlink.functions.values import ends_with_float_suffix
 from feedlink.operators.integrity import reference_counts
-from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_later_copies, drop_referenced,
-                                           keep_referenced, rank_top, remap_key, union_all)
+from feedlink.operators.relational import (count_rows_if, drop_incomplete, drop_later_copies, rank_top, remap_key,
+                                           split_by_missing_keys, union_all)
 from feedlink.plans import constraints as K
 from feedlink.plans.integration import (feedback_labels, link_restaurants, primary_dishes, primary_reviews, refused_ids,
                                         require_integer_ids)
@@ -64,6 +64,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "Feedback_label": _schema(("feedback_label_id", L), ("label", S), ("rating_label", D), ("rating_id", S)),
     "rejected_feedback_label": _schema(("feedback_label_id", L), ("label", S), ("rating_label", D),
                                        ("rating_id", S)),
+    "Review_keys": _schema(("rating_id", S), ("restaurant_id", S), ("user_id", S)),
 }
 KEYED_TABLES = ["City", "Platform", "Food_type", "District", "Restaurant", "Dish", "Review", "User", "Temp"]
 LARGE_TABLES = ["Dish", "Review", "User"]
@@ -175,15 +176,25 @@ def constrain_tables(spark: SparkSession, stage_one_dir: str, out_dir: str,
 
     Rewrites the nine keyed tables (to ``out_dir``, or the folder ``table_dirs`` names for
     a table; without ``as_csv``, only these as CSV), writes the cleaning report and returns the
-    tables' row counts. Rows of the large tables are not moved to find repeated keys."""
+    tables' row counts. Rows of the large tables are not moved to find repeated keys. Where Review
+    is written as CSV, only its keys are stored as typed rows too (``Review_keys`` in ``out_dir``),
+    as the checks that follow need no texts."""
     dirs = table_dirs or {}
+
+    def save(name: str, table: DataFrame) -> int:
+        to_csv = as_csv or name in dirs
+        if name != "Review" or not to_csv:
+            return save_table(table, dirs.get(name, out_dir), name, to_csv)
+        save_table(table.select(*TABLE_SCHEMAS["Review_keys"].names), out_dir, "Review_keys", as_csv=False)
+        return write_csv(table, f"{dirs.get(name, out_dir)}/{name}", order_col=None)
+
     tables = read_tables(spark, stage_one_dir, KEYED_TABLES)
     out = {name: drop_later_copies(drop_incomplete(tables[name]), PRIMARY_KEYS[name])
            if name in LARGE_TABLES and has_rows(spark, stage_one_dir, name) else K.complete_unique(tables[name], PRIMARY_KEYS[name])
            for name in KEYED_TABLES if name != "Food_type"}
     out["Food_type"] = K.final_food_types(tables["Food_type"])
     out["Restaurant"] = K.repair_food_types(out["Restaurant"], out["Food_type"])
-    counts = {name: save_table(table, dirs.get(name, out_dir), name, as_csv or name in dirs) for name, table in out.items()}
+    counts = {name: save(name, table) for name, table in out.items()}
     profiles = materialize(K.profile_tables(tables, K.name_unknown_food_type(tables["Food_type"])), "profiles")
     for name, report in (("cleaning_report", K.cleaning_report(profiles)), ("null_profile", K.null_report(profiles))):
         write_csv(report, f"{out_dir}/_reports/{name}", order_col=None)
@@ -230,9 +241,9 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
         return {name: counts[name] for name in to_final}
 
     def stage3():
-        dish = read_tables(spark, s2, ["Dish"])["Dish"]
-        t = read_tables(spark, final, ["Review", "duplicate_restaurant_mapping"])
-        write_csv(K.residual_mapped_keys(dish, t["Review"], t["duplicate_restaurant_mapping"]),
+        t = read_tables(spark, s2, ["Dish", "Review_keys"])
+        mapping = read_tables(spark, final, ["duplicate_restaurant_mapping"])["duplicate_restaurant_mapping"]
+        write_csv(K.residual_mapped_keys(t["Dish"], t["Review_keys"], mapping),
                   f"{reports}/residual_mapped_keys", order_col=None)
         return {}
 
@@ -247,23 +258,23 @@ def run_integration(spark: SparkSession, cleaned_dir: str, raw_root: str, out_di
     def stage5():
         dish = read_tables(spark, s4, ["Dish"])["Dish"]
         restaurants = read_tables(spark, final, ["Restaurant"])["Restaurant"]
-        kept = write_csv(keep_referenced(dish, restaurants, "restaurant_id"), f"{final}/Dish", order_col=None)
-        removed = write_csv(drop_referenced(dish, restaurants, "restaurant_id"), f"{reports}/orphan_dishes", order_col=None)
+        with_restaurant, orphans = split_by_missing_keys(dish, restaurants, "restaurant_id")
+        kept = write_csv(with_restaurant, f"{final}/Dish", order_col=None)
+        removed = write_csv(orphans, f"{reports}/orphan_dishes", order_col=None)
         write_csv(kept_and_removed_counts(spark, "Dish", kept, removed), f"{reports}/removed_dishes", order_col=None)
         return {"Dish": kept}
 
     def stage6():
-        t = read_tables(spark, final, ["User", "Review"])
-        write_csv(K.user_reference_check(t["Review"], t["User"]), f"{reports}/user_reference_check",
-                  order_col=None)
-        write_csv(K.validation_summary(t["User"], t["Review"]), f"{reports}/validation_summary", order_col=None)
+        users, reviews = read_tables(spark, final, ["User"])["User"], read_tables(spark, s2, ["Review_keys"])["Review_keys"]
+        write_csv(K.user_reference_check(reviews, users), f"{reports}/user_reference_check", order_col=None)
+        write_csv(K.validation_summary(users, reviews), f"{reports}/validation_summary", order_col=None)
         return {}
 
     def stage7():
         if not all(path_exists(spark, f"{raw_root}/{n}.parquet") for n in ("a_sentiment", "b_sentiment")):
             return {}
         labels = feedback_labels(read_feed(spark, raw_root, "a_sentiment"), read_feed(spark, raw_root, "b_sentiment"))
-        accepted, rejected = K.split_labels(labels, read_tables(spark, final, ["Review"])["Review"])
+        accepted, rejected = K.split_labels(public(labels), read_tables(spark, s2, ["Review_keys"])["Review_keys"])
         counts = {name: write_csv(table, f"{final}/{name}", order_col=None)
                   for name, table in (("Feedback_label", accepted), ("rejected_feedback_label", rejected))}
         write_csv(kept_and_removed_counts(spark, "Feedback_label", *counts.values()), f"{reports}/removed_labels", order_col=None)

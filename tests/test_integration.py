@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlink.operators.graph import connected_components
 from feedlink.operators.keys import sequential_ids
-from feedlink.operators.relational import keep_first
+from feedlink.operators.relational import keep_first, split_by_missing_keys, split_referenced
 from feedlink.operators.stats import box_stats, suppress_dominant
 from feedlink.plans import cleaning as C
 from feedlink.plans import constraints as K
@@ -124,6 +124,34 @@ def test_label_split(spark):
     assert accepted.count() == 2 and rejected.count() == 1
 
 
+def test_splits_by_reference_keep_every_row_once(spark):
+    """Repeated keys on both sides and nulls: a null key is never known."""
+    child = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None), (6, "c"), (6, "c")], "id int, key string")
+    parent = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "key string")
+    for split in (split_by_missing_keys, split_referenced):
+        known, unknown = split(child, parent, "key")
+        assert known.columns == unknown.columns == ["id", "key"]
+        assert sorted(r["id"] for r in known.collect()) == [1, 2, 6, 6], split
+        assert sorted(r["id"] for r in unknown.collect()) == [3, 4, 5], split
+
+
+def test_rows_are_not_moved_to_a_large_parent(spark, tmp_path):
+    """A parent too large to broadcast doesn't make its child's rows shuffle if few keys are missing."""
+    spark.range(50_000).selectExpr("uuid() AS key").write.parquet(f"{tmp_path}/parent")
+    parent = spark.read.parquet(f"{tmp_path}/parent")
+    lost = spark.range(3).selectExpr("concat('lost', id) AS key")
+    parent.limit(20_000).unionByName(lost).selectExpr("key", "repeat(key, 9) AS text").write.parquet(f"{tmp_path}/child")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        sides = split_by_missing_keys(spark.read.parquet(f"{tmp_path}/child"), parent, "key")
+        assert [side.count() for side in sides] == [20_000, 3]
+        for side in sides:
+            assert "hashpartitioning" not in side._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_suppress_dominant(spark):
     def kept(unknown):
         df = spark.createDataFrame([("Unknown", unknown), ("Cơm", 10), ("Phở", 3)], "name string, n bigint")

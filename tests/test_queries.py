@@ -198,6 +198,7 @@ def test_staged_run_writes_the_final_tables(spark, small, tmp_path):
     jobs.clean_source_feeds(spark, small, cleaned)
     counts = {r["table_name"]: r["row_count"] for r in jobs.run_integration(spark, cleaned, small, out).collect()}
     assert not os.path.exists(f"{out}/stage1/Review") and os.path.exists(f"{out}/final/Review")
+    assert not os.path.exists(f"{out}/final/_rows/Review")  # final review texts are written once
     m = RestaurantModel.from_feeds(spark, small)
     expected = m.final_tables()
     assert set(counts) == set(expected)
